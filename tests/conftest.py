@@ -51,7 +51,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 12) if abs(v) >= 1e-3 else float(f"{v:.12e}")
+        return float(f"{v:.11g}") + 0.0
     return v
 
 

@@ -121,21 +121,15 @@ def normalized_next_word(model: DataFrame) -> DataFrame:
 def context_entropy(model: DataFrame) -> DataFrame:
     """``(w1, w2, n_next, entropy_bits)``; null entropy when the context's p sum is 0.
 
-    With ``S = sum(p)`` the entropy is ``log2 S - sum(p log2 p) / S``, so one
-    grouped pass gives it without joining the sums back to the rows.
+    The rows are normalised first (one join on the context), then
+    ``-sum(q log2 q)`` is taken per context; the join's output is already
+    partitioned by the context, so the second grouping adds no shuffle.
     """
-    plogp = F.when(F.col("p") > 0, F.col("p") * F.log2(F.col("p"))).otherwise(F.lit(0.0))
-    agg = model.groupBy(*CONTEXT).agg(
+    q = normalized_next_word(model)
+    term = F.when(F.col("q") > 0, F.col("q") * F.log2(F.col("q"))).otherwise(F.lit(0.0))
+    return q.groupBy(*CONTEXT).agg(
         F.count(F.lit(1)).alias("n_next"),
-        F.sum("p").alias("_s"),
-        F.sum(plogp).alias("_plogp"),
-    )
-    h = F.log2(F.col("_s")) - F.col("_plogp") / F.col("_s")
-    return agg.select(
-        "w1",
-        "w2",
-        "n_next",
-        F.when(F.col("_s") > 0, F.greatest(h, F.lit(0.0))).alias("entropy_bits"),
+        F.when(F.max("q").isNotNull(), F.greatest(-F.sum(term), F.lit(0.0))).alias("entropy_bits"),
     )
 
 
