@@ -14,20 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ZERO = F.lit(0).cast("bigint")
+
+def zero() -> F.Column:
+    """A bigint 0, for sums over no rows."""
+    return F.lit(0).cast("bigint")
 
 
 def half_counts(split: DataFrame) -> DataFrame:
     """``(ngram, c0, c1)``: summed count of each n-gram in each half, 0 when absent."""
     return split.groupBy("ngram").agg(
-        F.coalesce(F.sum(F.when(F.col("half") == 0, F.col("cnt"))), ZERO).alias("c0"),
-        F.coalesce(F.sum(F.when(F.col("half") == 1, F.col("cnt"))), ZERO).alias("c1"),
+        F.coalesce(F.sum(F.when(F.col("half") == 0, F.col("cnt"))), zero()).alias("c0"),
+        F.coalesce(F.sum(F.when(F.col("half") == 1, F.col("cnt"))), zero()).alias("c1"),
     )
 
 
 def corpus_total(halves: DataFrame) -> DataFrame:
     """One row, ``n_total``: occurrences over all n-grams; 0 on empty input."""
-    return halves.agg(F.coalesce(F.sum(F.col("c0") + F.col("c1")), ZERO).alias("n_total"))
+    return halves.agg(F.coalesce(F.sum(F.col("c0") + F.col("c1")), zero()).alias("n_total"))
 
 
 def corpus_total_from_classes(stats: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def corpus_total_from_classes(stats: DataFrame) -> DataFrame:
     Each half's total is the sum of ``r * N_r`` over its classes, so this
     equals :func:`corpus_total` while reading only the small class table.
     """
-    return stats.agg(F.coalesce(F.sum(F.col("r") * F.col("n_r")), ZERO).alias("n_total"))
+    return stats.agg(F.coalesce(F.sum(F.col("r") * F.col("n_r")), zero()).alias("n_total"))
 
 
 def total_frequency(halves: DataFrame) -> DataFrame:

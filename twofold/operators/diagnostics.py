@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from twofold.operators.context import extract_context
 
-ZERO = F.lit(0).cast("bigint")
+
+def zero() -> F.Column:
+    """A bigint 0, for sums over no rows."""
+    return F.lit(0).cast("bigint")
 
 
 def model_summary(scored: DataFrame, probs: DataFrame, n_total: int) -> DataFrame:
@@ -56,8 +59,8 @@ def frequent_ngrams_top(scored: DataFrame, top: int = 100) -> DataFrame:
 def half_balance_check(halves: DataFrame, stats: DataFrame) -> DataFrame:
     """One row per half: its total, class mass, held-out mass, the other half's total, ok."""
     totals = halves.agg(
-        F.coalesce(F.sum("c0"), ZERO).alias("t0"),
-        F.coalesce(F.sum("c1"), ZERO).alias("t1"),
+        F.coalesce(F.sum("c0"), zero()).alias("t0"),
+        F.coalesce(F.sum("c1"), zero()).alias("t1"),
     )
     per = stats.groupBy("half").agg(
         F.sum(F.col("r") * F.col("n_r")).alias("class_mass"),
@@ -69,8 +72,8 @@ def half_balance_check(halves: DataFrame, stats: DataFrame) -> DataFrame:
     rows = halves_df.join(F.broadcast(per), "half", "left").select(
         "half",
         F.when(F.col("half") == 0, t0).otherwise(t1).alias("half_total"),
-        F.coalesce("class_mass", ZERO).alias("class_mass"),
-        F.coalesce("held_out", ZERO).alias("held_out"),
+        F.coalesce("class_mass", zero()).alias("class_mass"),
+        F.coalesce("held_out", zero()).alias("held_out"),
         F.when(F.col("half") == 0, t1).otherwise(t0).alias("other_total"),
     )
     return rows.withColumn(

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from twofold.functions.text import has_line_break, has_tab, word_count
 from twofold.sources.records import invalid_reason, is_valid
 
-ZERO = F.lit(0).cast("bigint")
+
+def zero() -> F.Column:
+    """A bigint 0, for sums over no rows."""
+    return F.lit(0).cast("bigint")
 
 
 def _n(cond) -> F.Column:
@@ -44,7 +47,7 @@ def record_quality_report(records: DataFrame) -> DataFrame:
         F.sum("negative_count").alias("negative_count"),
         F.sum("zero_count").alias("zero_count"),
         F.sum("valid").alias("valid"),
-        F.coalesce(F.sum("count_sum"), ZERO).alias("count_sum"),
+        F.coalesce(F.sum("count_sum"), zero()).alias("count_sum"),
     )
 
 
