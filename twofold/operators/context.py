@@ -75,6 +75,17 @@ def top_k_continuations(model: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def join_requests(requests: DataFrame, best: DataFrame) -> DataFrame:
+    """``(request_id, rank, ngram, p)`` from requests and ranked rows ``(w1, w2, rank, ngram, p)``.
+
+    Each request keeps the rows of its context with ``rank <= k``; a request
+    with none (no ``w2``, ``k = 0``, unknown context) gives one row of nulls.
+    """
+    req = requests.select("request_id", "w1", "w2", "k")
+    cond = (req["w1"] == best["w1"]) & (req["w2"] == best["w2"]) & (best["rank"] <= req["k"])
+    return req.join(best, cond, "left").select(req["request_id"], best["rank"], best["ngram"], best["p"])
+
+
 def answer_context_requests(requests: DataFrame, model: DataFrame, max_k: int | None = None) -> DataFrame:
     """``(request_id, rank, ngram, p)``: each request's ``k`` best continuations.
 
@@ -86,10 +97,7 @@ def answer_context_requests(requests: DataFrame, model: DataFrame, max_k: int |
     """
     if max_k is None:
         max_k = requests.agg(F.max("k")).first()[0] or 0
-    best = top_k_continuations(model, int(max_k))
-    req = requests.select("request_id", "w1", "w2", "k")
-    cond = (req["w1"] == best["w1"]) & (req["w2"] == best["w2"]) & (best["rank"] <= req["k"])
-    return req.join(best, cond, "left").select(req["request_id"], best["rank"], best["ngram"], best["p"])
+    return join_requests(requests, top_k_continuations(model, int(max_k)))
 
 
 def context_summary(model: DataFrame) -> DataFrame:

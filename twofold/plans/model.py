@@ -84,9 +84,15 @@ def stages_from_halves(
     estimator: str = POOLED,
     half: int = 0,
     keep_mode: str = "checkpoint",
+    halves_stored: bool = False,
 ) -> ModelStages:
-    """Estimate and score from half counts ``(ngram, c0, c1)``."""
-    halves = keep(halves, keep_mode)
+    """Estimate and score from half counts ``(ngram, c0, c1)``.
+
+    ``halves_stored`` says the half counts are already a stored table (read
+    from files), so they are not kept a second time.
+    """
+    if not halves_stored:
+        halves = keep(halves, keep_mode)
     stats = keep(class_stats(unpivot_halves(halves)), keep_mode)
     n_total = int(corpus_total_from_classes(stats).first()[0])
     probs = class_probabilities(stats, n_total, estimator, half)
