@@ -7,12 +7,13 @@ same tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from twofold.operators import counts, estimate
+from twofold.operators import compat, counts, estimate
 from twofold.operators import context as ctx_ops
 from twofold.operators import split as split_ops
 from twofold.plans import tables
-from twofold.plans.model import HELD_OUT, POOLED, build_stages
+from twofold.plans.model import HELD_OUT, POOLED, build_stages, keep
 from twofold.sources.documents import extract_ngrams
 from twofold.sources.lines import parse_ngram_records
 from twofold.sources.records import valid_records
@@ -252,3 +253,15 @@ def build_model_from_lines(spark: SparkSession, root: str) -> DataFrame:
     split = split_ops.split_halves_positional(parse_ngram_records(tables.lines(spark, root)))
     return build_stages(split).model()
 
+
+
+def reference_compatible_model(spark: SparkSession, root: str, last_half: int = 1) -> DataFrame:
+    """The original job's output lines from raw counted lines, quirks included.
+
+    ``(sort_key, ngram, p, line)`` in the original's output order; ``line``
+    is the text it writes.  See :mod:`twofold.operators.compat`.
+    """
+    halves = keep(compat.wrapped_half_counts(compat.packed_counts(tables.lines(spark, root))))
+    n_total = halves.agg(F.coalesce(F.sum("n_part"), F.lit(0).cast("bigint"))).scalar()
+    probs = compat.last_half_probs(compat.wrapped_class_stats(halves), n_total, last_half)
+    return compat.sorted_output_lines(compat.join_by_boxed_key(halves, probs))
