@@ -70,6 +70,7 @@ CASES = {
     "half_balance_check": (cq.half_balance_check, cq.HALF_BALANCE_CHECK_SQL),
     "model_for_year_range": (cq.model_for_year_range, cq.MODEL_FOR_YEAR_RANGE_SQL),
     "held_out_evaluation": (cq.held_out_evaluation, cq.HELD_OUT_EVALUATION_SQL),
+    "daily_model_snapshots": (cq.daily_model_snapshots, cq.DAILY_MODEL_SNAPSHOTS_SQL),
 }
 
 
@@ -79,3 +80,15 @@ def test_query_matches_sql(spark, name, folder):
     query, sql = CASES[name]
     root = sf_dir(folder)
     assert_same_rows(query(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_last_daily_snapshot_is_the_whole_model(spark, folder):
+    root = sf_dir(folder)
+    last = cq.daily_model_snapshots(spark, root).orderBy("day").collect()[-1]
+    whole = cq.model_summary(spark, root).collect()[0]
+    for name in whole.asDict():
+        if name == "p_sum":
+            assert last[name] == pytest.approx(whole[name], rel=1e-12)
+        else:
+            assert last[name] == whole[name], name

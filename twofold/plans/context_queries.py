@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.operators import context as ctx_ops
-from twofold.operators import diagnostics, sketches
+from twofold.operators import diagnostics, sketches, snapshots
 from twofold.operators.counts import total_frequency
 from twofold.operators.estimate import held_out_estimate
 from twofold.operators.split import split_halves_by_id
@@ -267,3 +267,69 @@ def sampled_model_estimate(spark: SparkSession, root: str, fraction: float = 0.2
 def held_out_half_estimates(spark: SparkSession, root: str) -> DataFrame:
     stages = _stages(spark, root)
     return held_out_estimate(stages.stats, stages.n_total)
+
+
+DAILY_MODEL_SNAPSHOTS_SQL = r"""
+WITH days AS (
+  SELECT DISTINCT CAST(timezone('UTC', loaded_at) AS DATE) AS day FROM ngram_records
+),
+valid AS (
+  SELECT ngram, match_count AS cnt, CAST(((record_id % 2) + 2) % 2 AS INTEGER) AS half,
+         CAST(timezone('UTC', loaded_at) AS DATE) AS day
+  FROM ngram_records
+  WHERE ngram IS NOT NULL AND match_count IS NOT NULL AND match_count >= 0
+),
+halves AS (
+  SELECT d.day AS snap, v.ngram,
+         CAST(COALESCE(SUM(CASE WHEN v.half = 0 THEN v.cnt END), 0) AS BIGINT) AS c0,
+         CAST(COALESCE(SUM(CASE WHEN v.half = 1 THEN v.cnt END), 0) AS BIGINT) AS c1
+  FROM days d JOIN valid v ON v.day <= d.day
+  GROUP BY d.day, v.ngram
+),
+total AS (SELECT snap, CAST(SUM(c0 + c1) AS BIGINT) AS n_total FROM halves GROUP BY snap),
+unpivoted AS (
+  SELECT snap, 0 AS half, c0 AS r, c1 AS other FROM halves WHERE c0 <> 0
+  UNION ALL
+  SELECT snap, 1 AS half, c1 AS r, c0 AS other FROM halves WHERE c1 <> 0
+),
+pooled AS (SELECT snap, r, SUM(other) AS t_r, COUNT(*) AS n_r FROM unpivoted GROUP BY snap, r),
+probs AS (
+  SELECT p.snap, p.r, CASE WHEN t.n_total = 0 THEN 0.0
+                      ELSE (CAST(p.t_r AS DOUBLE) / CAST(p.n_r AS DOUBLE)) / CAST(t.n_total AS DOUBLE) END AS p
+  FROM pooled p JOIN total t USING (snap)
+),
+mrows AS (
+  SELECT h.snap, h.c0 + h.c1 AS r, pr.p, pr.r IS NOT NULL AS has_class
+  FROM halves h LEFT JOIN probs pr ON pr.snap = h.snap AND pr.r = h.c0 + h.c1
+  WHERE len(string_split(rtrim(h.ngram, ' '), ' ')) >= 2
+),
+summary AS (
+  SELECT snap, CAST(COUNT(*) AS BIGINT) AS model_rows,
+         CAST(COUNT(*) FILTER (WHERE r = 1) AS BIGINT) AS rows_r1, max(r) AS max_r,
+         CAST(COUNT(*) FILTER (WHERE NOT has_class) AS BIGINT) AS unclassed_rows,
+         CAST(COUNT(*) FILTER (WHERE has_class AND p = 0.0) AS BIGINT) AS zero_class_rows,
+         COALESCE(SUM(p), 0.0) AS p_sum
+  FROM mrows GROUP BY snap
+)
+SELECT d.day, COALESCE(t.n_total, 0) AS n_total, COALESCE(s.model_rows, 0) AS model_rows,
+       COALESCE(s.rows_r1, 0) AS rows_r1,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM probs pr WHERE pr.snap = d.day) AS classes,
+       s.max_r, COALESCE(s.unclassed_rows, 0) AS unclassed_rows,
+       COALESCE(s.zero_class_rows, 0) AS zero_class_rows, COALESCE(s.p_sum, 0.0) AS p_sum
+FROM days d LEFT JOIN total t ON t.snap = d.day LEFT JOIN summary s ON s.snap = d.day"""
+
+
+def daily_model_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Day by day, the summary of the model built from every record loaded so far."""
+    records = tables.records(spark, root)
+    return snapshots.daily_model_summaries(records, _dated_split(records))
+
+
+def _dated_split(records: DataFrame) -> DataFrame:
+    valid = valid_records(records)
+    return valid.select(
+        "ngram",
+        F.col("match_count").alias("cnt"),
+        F.pmod(F.col("record_id"), F.lit(2)).cast("int").alias("half"),
+        snapshots.utc_day(F.col("loaded_at")).alias("day"),
+    )
