@@ -4,11 +4,14 @@ The model lists, for each context ``(w1, w2)``, its continuations from most
 to least probable.  Order is by bytes (Spark's binary collation): ``w1``,
 ``w2`` ascending, ``p`` descending, ties broken by the n-gram.
 
-Per-context totals (counts, sums, best row) are computed with grouped
-aggregates, which Spark pre-aggregates in each map task, so a context with
-a huge number of continuations never reaches one task as raw rows.  Top-k
-lookups filter a ``row_number`` window, which Spark turns into a group limit
-applied before the shuffle as well as after it.
+A single context may hold a large share of all rows, so no operator here
+gathers a whole context into one task.  Per-context totals (counts, sums,
+best row) are grouped aggregates, pre-aggregated in each map task.  Totals
+are joined back to the rows with hot contexts broadcast.  Full ranks come
+from global positions in the range-partitioned sort.  Top-k lookups filter
+a ``row_number`` window, which Spark turns into a group limit applied
+before the shuffle as well as after it, so a context reaches its final
+task as at most k rows per map task.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twofold.functions.text import context_parts
+from twofold.sources.model_text import number_rows
 
 CONTEXT = ["w1", "w2"]
 
@@ -50,16 +54,52 @@ def sort_model(scored_with_context: DataFrame) -> DataFrame:
     return scored_with_context.orderBy(F.col("w1").asc(), F.col("w2").asc(), *_context_order())
 
 
+# A context is hot when it holds more than 1/(HOT_FACTOR * shuffle partitions)
+# of all rows.  Row counts add up to the total, so there are at most
+# HOT_FACTOR * partitions hot contexts: a table of them is small enough to
+# broadcast, and no cold context fills more than a fraction of one task.
+HOT_FACTOR = 4
+
+
+def join_per_context(rows: DataFrame, per_context: DataFrame, count_col: str, hot_factor: int = HOT_FACTOR) -> DataFrame:
+    """Inner-join a one-row-per-context table onto ``rows`` on ``(w1, w2)`` without skew.
+
+    ``per_context`` carries ``count_col``, the context's number of rows in
+    ``rows``.  Hot contexts (see ``HOT_FACTOR``) are joined by broadcast,
+    so their rows stay where they are; the others by a shuffle join in
+    which no key holds more than a fraction of one task's share.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = per_context.agg(F.coalesce(F.sum(count_col), F.lit(0)).cast("double")).scalar()
+    is_hot = F.col(count_col).cast("double") * F.lit(float(hot_factor * parts)) > total
+    hot = per_context.where(is_hot).withColumn("_hot", F.lit(True))
+    cold = per_context.where(~is_hot)
+    marked = rows.join(F.broadcast(hot), CONTEXT, "left")
+    cols = [c for c in per_context.columns if c not in CONTEXT]
+    hot_rows = marked.where(F.col("_hot").isNotNull()).drop("_hot")
+    cold_rows = marked.where(F.col("_hot").isNull()).drop("_hot", *cols).join(cold, CONTEXT)
+    return hot_rows.unionByName(cold_rows)
+
+
 def rank_in_context(model: DataFrame) -> DataFrame:
-    """``model`` plus ``rank``: 1-based position inside its context."""
-    w = Window.partitionBy(*CONTEXT).orderBy(*_context_order())
-    return model.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    """``model`` plus ``rank`` (1-based place inside its context) and ``position`` (in the whole model).
+
+    The model is sorted once by the range partitioner, which cuts even the
+    largest context across tasks, and every row is numbered by its global
+    position.  A row's rank is its position minus its context's first
+    position, plus one; the first positions are a grouped minimum joined
+    back by :func:`join_per_context`.  No task ever holds a whole context.
+    """
+    numbered = number_rows(sort_model(model))
+    starts = numbered.groupBy(*CONTEXT).agg(F.min("position").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    joined = join_per_context(numbered, starts, "_n")
+    return joined.withColumn("rank", (F.col("position") - F.col("_start") + 1).cast("bigint")).drop("_start", "_n")
 
 
 def order_model(scored: DataFrame) -> DataFrame:
     """``(ngram, w1, w2, p, rank)`` for every n-gram of two or more words, in model order."""
     ranked = rank_in_context(extract_context(scored).select("ngram", "w1", "w2", "p"))
-    return sort_model(ranked)
+    return ranked.orderBy("position").select("ngram", "w1", "w2", "p", "rank")
 
 
 def top_k_continuations(model: DataFrame, k: int = 5) -> DataFrame:
@@ -75,15 +115,40 @@ def top_k_continuations(model: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def join_requests(requests: DataFrame, best: DataFrame) -> DataFrame:
+# Largest table of hot-context rows broadcast to the request side.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_requests(requests: DataFrame, best: DataFrame, max_k: int | None = None) -> DataFrame:
     """``(request_id, rank, ngram, p)`` from requests and ranked rows ``(w1, w2, rank, ngram, p)``.
 
     Each request keeps the rows of its context with ``rank <= k``; a request
     with none (no ``w2``, ``k = 0``, unknown context) gives one row of nulls.
+
+    When ``best`` holds at most ``max_k`` rows per context, contexts that
+    many requests ask for are answered by a broadcast of their rows (at
+    most ``max_k`` each, and few such contexts), so their requests stay in
+    place instead of meeting in one task; the rest use a shuffle join.
     """
     req = requests.select("request_id", "w1", "w2", "k")
-    cond = (req["w1"] == best["w1"]) & (req["w2"] == best["w2"]) & (best["rank"] <= req["k"])
-    return req.join(best, cond, "left").select(req["request_id"], best["rank"], best["ngram"], best["p"])
+    best = best.select("w1", "w2", "rank", "ngram", "p")
+
+    def lookup(left: DataFrame, right: DataFrame) -> DataFrame:
+        cond = (left["w1"] == right["w1"]) & (left["w2"] == right["w2"]) & (right["rank"] <= left["k"])
+        return left.join(right, cond, "left").select(left["request_id"], right["rank"], right["ngram"], right["p"])
+
+    parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if max_k is None or max_k * HOT_FACTOR * parts > MAX_BROADCAST_ROWS:
+        return lookup(req, best)
+    per_context = req.groupBy(*CONTEXT).agg(F.count(F.lit(1)).alias("_n"))
+    total = per_context.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("double")).scalar()
+    hot = per_context.where(F.col("_n").cast("double") * F.lit(float(HOT_FACTOR * parts)) > total)
+    hot = hot.select(*CONTEXT, F.lit(True).alias("_hot"))
+    marked = req.join(F.broadcast(hot), CONTEXT, "left")
+    hot_best = best.join(F.broadcast(hot.select(*CONTEXT)), CONTEXT, "left_semi")
+    hot_req = marked.where(F.col("_hot").isNotNull()).drop("_hot")
+    cold_req = marked.where(F.col("_hot").isNull()).drop("_hot")
+    return lookup(hot_req, F.broadcast(hot_best)).unionByName(lookup(cold_req, best))
 
 
 def answer_context_requests(requests: DataFrame, model: DataFrame, max_k: int | None = None) -> DataFrame:
@@ -97,7 +162,7 @@ def answer_context_requests(requests: DataFrame, model: DataFrame, max_k: int |
     """
     if max_k is None:
         max_k = requests.agg(F.max("k")).first()[0] or 0
-    return join_requests(requests, top_k_continuations(model, int(max_k)))
+    return join_requests(requests, top_k_continuations(model, int(max_k)), int(max_k))
 
 
 def context_summary(model: DataFrame) -> DataFrame:
@@ -115,9 +180,15 @@ def _context_totals(model: DataFrame) -> DataFrame:
 
 
 def normalized_next_word(model: DataFrame) -> DataFrame:
-    """``(ngram, w1, w2, p, q)``: ``q = p / sum(p)`` in the context; null when the sum is 0."""
+    """``(ngram, w1, w2, p, q)``: ``q = p / sum(p)`` in the context; null when the sum is 0.
+
+    The per-context sums are pre-aggregated and joined back with
+    :func:`join_per_context`, so a context with most of the rows is not
+    gathered into one task.
+    """
     totals = _context_totals(model)
-    return model.select("ngram", "w1", "w2", "p").join(totals, CONTEXT).select(
+    rows = model.select("ngram", "w1", "w2", "p")
+    return join_per_context(rows, totals, "n_next").select(
         "ngram",
         "w1",
         "w2",
@@ -129,9 +200,9 @@ def normalized_next_word(model: DataFrame) -> DataFrame:
 def context_entropy(model: DataFrame) -> DataFrame:
     """``(w1, w2, n_next, entropy_bits)``; null entropy when the context's p sum is 0.
 
-    The rows are normalised first (one join on the context), then
-    ``-sum(q log2 q)`` is taken per context; the join's output is already
-    partitioned by the context, so the second grouping adds no shuffle.
+    The rows are normalised first, then ``-sum(q log2 q)`` is taken per
+    context by a grouped sum, which Spark combines in each task before the
+    shuffle.
     """
     q = normalized_next_word(model)
     term = F.when(F.col("q") > 0, F.col("q") * F.log2(F.col("q"))).otherwise(F.lit(0.0))

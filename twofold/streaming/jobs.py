@@ -168,7 +168,7 @@ def start_answer_requests(
     largest ``k`` and joins on the context.
     """
     spark = requests.sparkSession
-    ranked = materialize(rank_in_context(model.select("ngram", "w1", "w2", "p")))
+    ranked = materialize(rank_in_context(model.select("ngram", "w1", "w2", "p")).drop("position"))
     table = VersionedTable(spark, out)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
@@ -176,6 +176,6 @@ def start_answer_requests(
             return
         max_k = batch.agg(F.max("k")).first()[0] or 0
         best = ranked.where(F.col("rank") <= F.lit(int(max_k)))
-        table.publish(join_requests(batch, best), batch_id)
+        table.publish(join_requests(batch, best, int(max_k)), batch_id)
 
     return _start(requests, checkpoint, answer, "append", trigger, "answer_requests")
