@@ -16,7 +16,7 @@ from twofold.plans.model import POOLED, build_stages, stages_from_halves
 from twofold.plans.model_queries import RECORD_CHAIN_SQL, VALID_RECORDS_SQL
 from twofold.session import scratch_path
 from twofold.sources import stage as stage_src
-from twofold.sources.model_text import model_lines
+from twofold.sources.model_text import write_model_tsv as write_model_text
 from twofold.sources.records import valid_records
 
 # --- DuckDB statements of the stage readers -------------------------------
@@ -260,10 +260,14 @@ def write_stage_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return stage_src.read_stage_text(spark, path, stage_src.HALF_COUNTS)
 
 
-def write_model_tsv(spark: SparkSession, root: str) -> DataFrame:
-    """The model's text lines with their 1-based positions."""
+def write_model_tsv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the model as text lines to a new folder; return the lines with their 1-based positions.
+
+    ``path`` defaults to a new folder under the checkpoint folder.  N-grams
+    that a text line cannot hold are left out (see ``ModelText.rejected``).
+    """
     model = build_stages(split_halves_by_id(valid_records(tables.records(spark, root))), POOLED).model()
-    return model_lines(model).lines
+    return write_model_text(model, path or scratch_path(spark, "model-tsv")).lines
 
 
 def model_diff_runs(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
