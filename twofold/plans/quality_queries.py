@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twofold.operators import counts, quality
 from twofold.operators.split import split_halves_by_id
-from twofold.plans import tables
+from twofold.plans import table_jobs, tables
 from twofold.plans.model_queries import PARSED_LINES_SQL, RECORD_CHAIN_SQL, VALID_RECORDS_SQL
+from twofold.session import scratch_path
 from twofold.sources import lines as line_src
 from twofold.sources import records as record_src
 
@@ -94,7 +95,8 @@ def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_records(spark: SparkSession, root: str) -> DataFrame:
-    return quality.dedupe_records(tables.records(spark, root))
+    """One copy of every stored record, written to a new table and read back."""
+    return table_jobs.dedupe_records_job(tables.records(spark, root), scratch_path(spark, "deduped-records"))
 
 
 def shard_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -123,9 +125,11 @@ def read_record_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_ngram_records(spark: SparkSession, root: str) -> DataFrame:
-    """Typed records from raw lines in drop mode."""
-    return line_src.parse_ngram_records(tables.lines(spark, root), line_src.DROP)
+    """Typed records from raw lines in drop mode; the bad lines go to a quarantine table."""
+    base = scratch_path(spark, "parsed-lines")
+    return table_jobs.parse_lines_job(tables.lines(spark, root), f"{base}/records", f"{base}/quarantine", line_src.DROP)
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    return line_src.quarantine_bad_lines(tables.lines(spark, root))
+    """Unparsable raw lines with their reason, stored as a table of their own and read back."""
+    return table_jobs.quarantine_lines_job(tables.lines(spark, root), scratch_path(spark, "quarantine"))

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from twofold.operators import counts, stage_model
 from twofold.operators.split import split_halves_by_id
-from twofold.plans import tables
+from twofold.plans import table_jobs, tables
 from twofold.plans.model import POOLED, build_stages, stages_from_halves
 from twofold.plans.model_queries import RECORD_CHAIN_SQL, VALID_RECORDS_SQL
 from twofold.session import scratch_path
 from twofold.sources import stage as stage_src
 from twofold.sources.model_text import write_model_tsv as write_model_text
 from twofold.sources.records import valid_records
+from twofold.streaming.versioned import VersionedTable
 
 # --- DuckDB statements of the stage readers -------------------------------
 
@@ -208,24 +209,25 @@ def _record_halves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_halves_job(spark: SparkSession, root: str) -> DataFrame:
-    """Half counts with N repeated on every row."""
-    halves = _record_halves(spark, root)
-    return halves.withColumn("n_total", counts.corpus_total(halves).scalar())
+    """First stage: half counts and N stored as stage tables; rows with N repeated on each."""
+    return table_jobs.count_halves_stage(_record_halves(spark, root), scratch_path(spark, "count-halves"))
 
 
 def estimate_classes_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Middle stage from a run's stored half counts: class statistics and probabilities, stored."""
     lines = tables.stage_lines(spark, root)
     run = run_id if run_id is not None else stage_model.first_run(lines)
-    _, classes = stage_model.estimate_classes(stage_model.run_entries(lines, run))
-    return classes.select("r", "t_r", "n_r", "p")
+    entries = stage_model.run_entries(lines, run)
+    return table_jobs.estimate_classes_stage(entries, scratch_path(spark, "estimate-classes"))
 
 
 def score_and_order_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Last stages from a run's stored half counts and class probabilities: scores and model text, stored."""
     lines = tables.stage_lines(spark, root)
     run = run_id if run_id is not None else stage_model.first_run(lines)
     entries = stage_model.run_entries(lines, run)
     probs = stage_model.stored_class_probs(lines, run)
-    return stage_model.ordered_entries(stage_model.score_entries(entries, probs))
+    return table_jobs.score_and_order_stage(entries, probs, scratch_path(spark, "score-and-order"))
 
 
 def resume_model_from_stage(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -239,7 +241,10 @@ def resume_model_from_stage(spark: SparkSession, root: str, run_id: str | None =
 def incremental_half_counts_merge(spark: SparkSession, root: str, run_id: str | None = None, cutoff=None) -> DataFrame:
     """A run's stored half counts plus the records loaded since ``cutoff``.
 
-    The default cutoff is the start of the last UTC day that has loads.
+    The run's half counts are stored as version 0 of a versioned table and
+    the new records' half counts merged in as version 1, in one commit;
+    merging batch 1 again would find it done and add nothing.  The default
+    cutoff is the start of the last UTC day that has loads.
     """
     lines = tables.stage_lines(spark, root)
     run = run_id if run_id is not None else stage_model.first_run(lines)
@@ -250,7 +255,9 @@ def incremental_half_counts_merge(spark: SparkSession, root: str, run_id: str |
         cut = F.lit(cutoff).cast("timestamp")
     new = counts.half_counts(split_halves_by_id(valid_records(records.where(F.col("loaded_at") >= cut))))
     prior = stage_model.run_entries(lines, run).select("ngram", "c0", "c1")
-    return stage_model.merge_half_counts(prior, new)
+    stored = VersionedTable(spark, scratch_path(spark, "stored-half-counts"))
+    table_jobs.merge_half_counts_batch(stored, 0, prior)
+    return table_jobs.merge_half_counts_batch(stored, 1, new)
 
 
 def write_stage_round_trip(spark: SparkSession, root: str) -> DataFrame:
