@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.text import context_parts, has_line_break, java_double_text, tab_fields
+from twofold.operators.estimate import attach_probability
 
 # Java's Integer.parseInt on ASCII input: an optional sign, then digits.
 JAVA_INT_PATTERN = r"^[+-]?[0-9]+$"
@@ -93,25 +94,27 @@ def _java_divide(num: Column, den: Column) -> Column:
 
 
 def last_half_probs(stats: DataFrame, n_total: Column, last_half: int = 1) -> DataFrame:
-    """``(r, p, p_text)``: per class, ``T/N_r/N`` of ``last_half`` when both halves have it."""
+    """``(r, p)``: per class, ``T/N_r/N`` of ``last_half`` when both halves have it."""
     pick = F.max_by(F.struct("t_r", "n_r"), F.when(F.col("half") == last_half, 1).otherwise(0))
     chosen = stats.groupBy("r").agg(pick.alias("s"))
     t, n = F.col("s.t_r").cast("double"), F.col("s.n_r").cast("double")
     p = F.when(n == 0, F.lit(0.0)).otherwise(_java_divide(t / n, n_total.cast("double")))
-    return chosen.select("r", p.alias("p")).withColumn("p_text", java_double_text("p"))
+    return chosen.select("r", p.alias("p"))
 
 
 def join_by_boxed_key(halves: DataFrame, probs: DataFrame) -> DataFrame:
     """``(ngram, p_text)``: each n-gram's class score, looked up by ``c0 + c1``.
 
     The lookup only succeeds inside the boxed-``Long`` cache; elsewhere, and
-    for counts without a class, the score is ``0.0``.  The class table has
-    one row per distinct count and is broadcast.
+    for counts without a class, the score is ``0.0``.  The class table is
+    joined as in the default model: broadcast when its row count allows,
+    else salted, so the crowded class r = 1 never lands in one task.
     """
-    r = (F.col("c0") + F.col("c1")).alias("r")
+    freq = halves.select("ngram", (F.col("c0") + F.col("c1")).alias("r"))
+    scored = attach_probability(freq, probs)
     in_cache = F.col("r").between(BOXED_CACHE_LOW, BOXED_CACHE_HIGH)
-    joined = halves.select("ngram", r).join(F.broadcast(probs.select("r", "p_text")), "r", "left")
-    return joined.select("ngram", F.when(in_cache & F.col("p_text").isNotNull(), F.col("p_text")).otherwise(F.lit("0.0")).alias("p_text"))
+    p = F.when(in_cache, F.col("p")).otherwise(F.lit(0.0))
+    return scored.select("ngram", java_double_text(p).alias("p_text"))
 
 
 def sorted_output_lines(scored: DataFrame) -> DataFrame:
