@@ -56,9 +56,9 @@ def _is_finite(p: Column) -> Column:
     return ~F.isnan(p) & (F.abs(p) != F.lit(float("inf")))
 
 
-def parse_layout(lines: DataFrame, layout: str, line_col: str = "line") -> DataFrame:
-    """Every line with ``ok`` (well formed) and the typed fields of ``layout``."""
-    f = _fields(F.col(line_col))
+def parse_layout_columns(line: Column, layout: str) -> tuple[Column, list[Column]]:
+    """``(ok, typed fields)`` of a line in ``layout``; ``ok`` is never null."""
+    f = _fields(line)
     one_tab = F.size(f) == 2
     head, tail = F.get(f, 0), F.get(f, 1)
     if layout == HALF_COUNTS:
@@ -92,8 +92,13 @@ def parse_layout(lines: DataFrame, layout: str, line_col: str = "line") -> DataF
         cols = [head.alias("ngram"), p.alias("p")]
     else:
         raise ValueError(f"unknown layout {layout!r}; use one of {LAYOUTS}")
-    keep = [c for c in lines.columns]
-    return lines.select(*keep, F.coalesce(ok, F.lit(False)).alias("ok"), *cols)
+    return F.coalesce(ok, F.lit(False)), cols
+
+
+def parse_layout(lines: DataFrame, layout: str, line_col: str = "line") -> DataFrame:
+    """Every line with ``ok`` (well formed) and the typed fields of ``layout``."""
+    ok, cols = parse_layout_columns(F.col(line_col), layout)
+    return lines.select(*lines.columns, ok.alias("ok"), *cols)
 
 
 def _layout_columns(layout: str) -> list[str]:
@@ -127,50 +132,38 @@ def malformed_per_run(stage_lines: DataFrame, layout: str) -> DataFrame:
     return parsed.groupBy("run_id").agg(F.count(F.when(~F.col("ok"), F.lit(1))).alias("malformed"))
 
 
+def _layout_ok(line: Column, layout: str) -> Column:
+    """Whether ``line`` is well formed in ``layout`` (never null)."""
+    return parse_layout_columns(line, layout)[0]
+
+
+def _non_finite(line: Column) -> Column:
+    """A well-formed score field that holds NaN or an infinity."""
+    f = _fields(line)
+    tail = F.get(f, 1)
+    return F.coalesce((F.size(f) == 2) & _java_double(tail) & ~_is_finite(tail.try_cast("double")), F.lit(False))
+
+
 def validate_stage_lines(stage_lines: DataFrame) -> DataFrame:
-    """Per ``(run_id, layout)``: positions, repeated rows, malformed and non-finite positions."""
-    rows = stage_lines.groupBy("run_id", "layout").agg(F.count(F.lit(1)).alias("_rows"))
-    checked = []
-    for layout in LAYOUTS:
-        parsed = parse_layout(stage_positions(stage_lines, layout), layout)
-        if layout in (CLASS_PROBS, SCORED):
-            f = _fields(F.col("line"))
-            tail = F.get(f, 1)
-            p = tail.try_cast("double")
-            non_finite = (F.size(f) == 2) & _java_double(tail) & ~_is_finite(p)
-        else:
-            non_finite = F.lit(False)
-        checked.append(
-            parsed.select(
-                "run_id",
-                "layout",
-                (~F.col("ok")).alias("_bad"),
-                F.coalesce(non_finite, F.lit(False)).alias("_nf"),
-            )
-        )
-    union = checked[0]
-    for other in checked[1:]:
-        union = union.unionByName(other)
-    per = union.groupBy("run_id", "layout").agg(
-        F.count(F.lit(1)).alias("positions"),
-        F.count(F.when(F.col("_bad"), F.lit(1))).alias("malformed"),
-        F.count(F.when(F.col("_nf"), F.lit(1))).alias("non_finite"),
-    )
-    other_layouts = (
-        stage_lines.where(~F.col("layout").isin(*LAYOUTS))
-        .dropDuplicates(["run_id", "layout", "part_file", "line_no"])
-        .groupBy("run_id", "layout")
-        .agg(F.count(F.lit(1)).alias("positions"))
-        .select("run_id", "layout", "positions", F.lit(0).cast("bigint").alias("malformed"), F.lit(0).cast("bigint").alias("non_finite"))
+    """Per ``(run_id, layout)``: positions, repeated rows, malformed and non-finite positions.
+
+    One scan: rows are first collapsed to one per position (a re-listed
+    file repeats whole rows), then counted per run and layout.  Layouts
+    other than the four known ones are counted but not checked.
+    """
+    per_position = stage_lines.groupBy("run_id", "layout", "part_file", "line_no").agg(
+        F.count(F.lit(1)).alias("_copies"), F.first("line").alias("line")
     )
-    per = per.unionByName(other_layouts)
-    return per.join(rows, ["run_id", "layout"]).select(
-        "run_id",
-        "layout",
-        "positions",
-        (F.col("_rows") - F.col("positions")).alias("repeated"),
-        "malformed",
-        "non_finite",
+    line = F.col("line")
+    ok = F.lit(True)
+    for layout in reversed(LAYOUTS):
+        ok = F.when(F.col("layout") == layout, _layout_ok(line, layout)).otherwise(ok)
+    non_finite = F.col("layout").isin(CLASS_PROBS, SCORED) & _non_finite(line)
+    return per_position.groupBy("run_id", "layout").agg(
+        F.count(F.lit(1)).alias("positions"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("repeated"),
+        F.count(F.when(~ok, F.lit(1))).alias("malformed"),
+        F.count(F.when(non_finite, F.lit(1))).alias("non_finite"),
     )
 
 
