@@ -119,7 +119,7 @@ def spark_lines(spark, rows):
     return [(r.sort_key, r.ngram, r.line) for r in out.collect()]
 
 
-# Made-up counted lines, each exercising one behaviour of the original job.
+# Made-up counted lines, each exercising one behaviour of the legacy job.
 ODD_LINES = [
     "a b c\t2000\t3\t1",
     "a b c\t2001\t1\t1",
@@ -169,5 +169,5 @@ def test_compat_query_matches_brute_force(spark, folder):
     root = sf_dir(folder)
     table = pq.read_table(f"{root}/record_lines.parquet", columns=["shard", "line_no", "line"]).to_pylist()
     want = brute_force([(r["line_no"], r["line"]) for r in table])
-    got = [(r.sort_key, r.ngram, r.line) for r in mq.reference_compatible_model(spark, root).collect()]
+    got = [(r.sort_key, r.ngram, r.line) for r in mq.legacy_compatible_model(spark, root).collect()]
     assert got == want

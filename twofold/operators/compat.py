@@ -1,7 +1,7 @@
-"""The original five-job output, reproduced with its quirks.
+"""The legacy five-job Hadoop pipeline's output, reproduced with its quirks.
 
-The default model fixes the original job's defects; this module keeps them,
-for users who must match files the original produced:
+The default model fixes the legacy job's defects; this module keeps them,
+for users who must match files the legacy job produced:
 
 * counts are parsed as Java ``int`` (an optional sign, ASCII digits, 32-bit
   range), so negative counts pass and every per-n-gram and per-class sum
@@ -18,9 +18,9 @@ for users who must match files the original produced:
   ``1-p`` printed the Java way, and each output line is the n-gram and its
   score text re-split on the two characters ``/t``.
 
-Lines the original job cannot get through (fewer than three fields, a count
+Lines the legacy job cannot get through (fewer than three fields, a count
 that is not a Java int, an n-gram holding a line break that would split the
-text stages) are left out here; the original stops at them.
+text stages) are left out here; the legacy job stops at them.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def packed_counts(lines: DataFrame) -> DataFrame:
     """``(ngram, a, b)`` per readable line: its contribution to half 0 and half 1.
 
     The count text is packed with a zero for the other half and re-split on
-    ``:`` exactly as the original mapper and reducer do.
+    ``:`` exactly as the legacy mapper and reducer do.
     """
     f = tab_fields("line")
     packed = F.when(
@@ -120,7 +120,7 @@ def join_by_boxed_key(halves: DataFrame, probs: DataFrame) -> DataFrame:
 def sorted_output_lines(scored: DataFrame) -> DataFrame:
     """``(sort_key, ngram, p, line)`` of n-grams with two or more words, in output order.
 
-    ``line`` is what the original writes: the scored line re-split on ``/t``,
+    ``line`` is what the legacy job writes: the scored line re-split on ``/t``,
     the first piece, TAB, the second piece.
     """
     w = context_parts("ngram")

@@ -2,7 +2,7 @@
 
 Each record goes to one half with its whole count.  Splitting by the parity
 of a stable id makes the split independent of file layout and partitioning.
-The positional split follows the original counter, which alternated by the
+The positional split follows the legacy job's counter, which alternated by the
 line's place in its shard file; it depends on how the data was laid out.
 
 Never split on a hash of the n-gram: every n-gram would fall into a single

@@ -2,7 +2,7 @@
 
 A run's half-count file may list the same n-gram text on several lines (a
 re-listed part file, or two reducers); each distinct line position is one
-entry.  Class statistics count entries, exactly as the original job counted
+entry.  Class statistics count entries, exactly as the legacy job counted
 the lines it read back.
 """
 

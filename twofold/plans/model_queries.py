@@ -255,10 +255,10 @@ def build_model_from_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def reference_compatible_model(spark: SparkSession, root: str, last_half: int = 1) -> DataFrame:
-    """The original job's output lines from raw counted lines, quirks included.
+def legacy_compatible_model(spark: SparkSession, root: str, last_half: int = 1) -> DataFrame:
+    """The legacy job's output lines from raw counted lines, quirks included.
 
-    ``(sort_key, ngram, p, line)`` in the original's output order; ``line``
+    ``(sort_key, ngram, p, line)`` in the legacy job's output order; ``line``
     is the text it writes.  See :mod:`twofold.operators.compat`.
     """
     halves = keep(compat.wrapped_half_counts(compat.packed_counts(tables.lines(spark, root))))
