@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_distinct_ngrams(valid: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """``(distinct_estimate, exact_known)`` by HyperLogLog++ with relative error ``rsd``.
+def approx_distinct_ngrams(valid: DataFrame, rsd: float = 0.007) -> DataFrame:
+    """``(distinct_estimate, exact_known)`` by HyperLogLog++.
 
-    At ``rsd = 0.005`` the standard error is 0.5%, so a 3% bound holds with
-    six standard errors of margin.
+    Spark picks 2^p registers with p = ceil(2 log2(1.106 / rsd)); the default
+    gives p = 15, a standard error of 1.04 / sqrt(2^15) = 0.57%, so a 3%
+    bound holds with over five standard errors of margin.  One more bit of
+    precision would halve the error but double the per-row cost.
     """
     return valid.agg(F.approx_count_distinct("ngram", rsd).cast("double").alias("distinct_estimate")).withColumn(
         "exact_known", F.lit(False)
