@@ -52,26 +52,39 @@ def wrap_int32(x: Column) -> Column:
 
 
 def packed_counts(lines: DataFrame) -> DataFrame:
-    """``(ngram, a, b)`` per readable line: its contribution to half 0 and half 1.
+    """``(ngram, a, b)`` per line: its contribution to half 0 and half 1.
 
     The count text is packed with a zero for the other half and re-split on
-    ``:`` exactly as the legacy mapper and reducer do.
+    ``:`` exactly as the legacy mapper and reducer do.  ``a`` and ``b`` are
+    null on a line the legacy job cannot read.  Such lines are marked, not
+    filtered, so that the parsing expressions are evaluated once per line:
+    a filter here would be pushed below the projection and repeat them.
     """
     f = tab_fields("line")
     packed = F.when(
         F.pmod(F.col("line_no"), F.lit(2)) == 0, F.concat(F.get(f, 2), F.lit(":0"))
     ).otherwise(F.concat(F.lit("0:"), F.get(f, 2)))
     parts = F.split(packed, ":", -1)
-    return (
-        lines.where(F.size(f) >= 3)
-        .select(F.get(f, 0).alias("ngram"), java_int(F.get(parts, 0)).alias("a"), java_int(F.get(parts, 1)).alias("b"))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull() & ~has_line_break("ngram"))
+    fields = lines.select(
+        F.get(f, 0).alias("ngram"),
+        java_int(F.get(parts, 0)).alias("_a"),
+        java_int(F.get(parts, 1)).alias("_b"),
+        (F.size(f) >= 3).alias("_fields_ok"),
     )
+    usable = F.col("_fields_ok") & F.col("_a").isNotNull() & F.col("_b").isNotNull() & ~has_line_break("ngram")
+    return fields.select("ngram", F.when(usable, F.col("_a")).alias("a"), F.when(usable, F.col("_b")).alias("b"))
 
 
 def wrapped_half_counts(packed: DataFrame) -> DataFrame:
-    """``(ngram, c0, c1, n_part)``: 32-bit wrapped half sums and the n-gram's share of N."""
-    sums = packed.groupBy("ngram").agg(F.sum("a").alias("s0"), F.sum("b").alias("s1"))
+    """``(ngram, c0, c1, n_part)``: 32-bit wrapped half sums and the n-gram's share of N.
+
+    N-grams with no readable line are dropped after the aggregation.
+    """
+    sums = (
+        packed.groupBy("ngram")
+        .agg(F.sum("a").alias("s0"), F.sum("b").alias("s1"), F.count("a").alias("_used"))
+        .where(F.col("_used") > 0)
+    )
     c0, c1 = wrap_int32(F.col("s0")), wrap_int32(F.col("s1"))
     return sums.select("ngram", c0.alias("c0"), c1.alias("c1")).withColumn(
         "n_part", wrap_int32(F.col("c0") + F.col("c1"))
