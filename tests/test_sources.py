@@ -5,7 +5,7 @@ import tempfile
 
 from tests.conftest import sf_dir
 from twofold.sources.lines import parse_ngram_records, read_record_lines
-from twofold.sources.sequence import read_sequencefile_values, write_sequencefile_lines
+from twofold.sources.sequence import read_sequencefile_values
 from twofold.sources.stage import read_stage_text, write_stage
 
 
@@ -16,7 +16,8 @@ def fresh(name):
 def test_sequencefile_values_round_trip(spark):
     lines = read_record_lines(spark, f"{sf_dir('odd')}/record_lines.parquet")
     path = fresh("seq")
-    write_sequencefile_lines(lines, path)
+    # Counted shard files as SequenceFiles of (LongWritable id, Text line).
+    lines.select("line_id", "line").rdd.map(lambda r: (int(r[0]), r[1])).saveAsSequenceFile(path)
     back = read_sequencefile_values(spark, path)
     assert sorted(r.value for r in back.collect()) == sorted(r.line for r in lines.collect())
 

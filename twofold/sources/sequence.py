@@ -18,10 +18,3 @@ def read_sequencefile_values(spark: SparkSession, path: str, min_partitions: int
     pairs = spark.sparkContext.sequenceFile(path, minSplits=min_partitions)
     return spark.createDataFrame(pairs.map(lambda kv: (kv[1],)), LINE_VALUE_SCHEMA)
 
-
-def write_sequencefile_lines(lines: DataFrame, path: str, key_col: str = "line_id", value_col: str = "line") -> None:
-    """Write ``(key, line)`` pairs as a SequenceFile of ``LongWritable`` keys and ``Text`` values.
-
-    ``path`` must not exist.
-    """
-    lines.select(key_col, value_col).rdd.map(lambda r: (int(r[0]), r[1])).saveAsSequenceFile(path)
