@@ -11,7 +11,9 @@ from twofold.operators import counts
 from twofold.operators.context import extract_context, sort_model
 from twofold.operators.estimate import held_out_estimate
 from twofold.operators.split import split_halves_by_id
+from tests.conftest import sf_dir
 from twofold.plans import jobs
+from twofold.plans import model_queries as mq
 from twofold.plans.model import build_model, build_stages, stages_from_halves
 from twofold.sources.records import RECORD_SCHEMA, valid_records
 
@@ -156,3 +158,15 @@ def test_class_statistics_balance(spark, rows):
         assert sum(r.t_r for r in stats if r.half == half) <= totals[1 - half]
     probs = build_stages(split_of(spark, records), keep_mode="none").probs.collect()
     assert all(0.0 <= r.p < 1.0 for r in probs)
+
+
+def test_lines_job_in_drop_mode_matches_the_lines_model(spark):
+    root = sf_dir("odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="twofold-test-"), "run")
+    report = jobs.run_lines_job(spark, f"{root}/record_lines.parquet", out, mode="drop")
+    assert report.rejected > 0
+    written = sorted((r.ngram, r.p) for r in jobs.read_model_text(spark, out).collect())
+    model = sorted((r.ngram, r.p) for r in mq.build_model_from_lines(spark, root).collect() if not any(ch in r.ngram for ch in "\t\n\r"))
+    assert written == model
+    with pytest.raises(Exception):
+        jobs.run_lines_job(spark, f"{root}/record_lines.parquet", os.path.join(out + "-strict"))

@@ -28,6 +28,21 @@ def half_counts(split: DataFrame) -> DataFrame:
     )
 
 
+def half_counts_of_marked(split: DataFrame) -> DataFrame:
+    """:func:`half_counts` over rows whose ``cnt`` is null when the row must not count.
+
+    N-grams without a counted row are left out after the aggregation.  This
+    lets a parser mark bad rows instead of filtering them: a filter on parsed
+    fields is pushed below the parsing projection, which then runs twice.
+    """
+    counted = split.groupBy("ngram").agg(
+        F.coalesce(F.sum(F.when(F.col("half") == 0, F.col("cnt"))), zero()).alias("c0"),
+        F.coalesce(F.sum(F.when(F.col("half") == 1, F.col("cnt"))), zero()).alias("c1"),
+        F.count("cnt").alias("_counted"),
+    )
+    return counted.where(F.col("_counted") > 0).select("ngram", "c0", "c1")
+
+
 def corpus_total(halves: DataFrame) -> DataFrame:
     """One row, ``n_total``: occurrences over all n-grams; 0 on empty input."""
     return halves.agg(F.coalesce(F.sum(F.col("c0") + F.col("c1")), zero()).alias("n_total"))

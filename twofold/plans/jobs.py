@@ -127,8 +127,11 @@ def run_lines_job(spark: SparkSession, input_path: str, output: str, mode: str =
     if mode == record_src.DROP:
         line_src.quarantine_bad_lines(raw).write.mode("error").parquet(f"{output}/rejected")
         report.rejected = spark.read.parquet(f"{output}/rejected").count()
-    parsed = line_src.parse_ngram_records(raw, mode)
-    halves_path = _write_counts_stage(store, counts.half_counts(split_halves_positional(parsed)))
+    if mode == record_src.DROP:
+        halves = counts.half_counts_of_marked(line_src.marked_line_split(raw))
+    else:
+        halves = counts.half_counts(split_halves_positional(line_src.parse_ngram_records(raw, mode)))
+    halves_path = _write_counts_stage(store, halves)
     return _finish(spark, store, halves_path, report)
 
 

@@ -13,9 +13,9 @@ from twofold.operators import compat, counts, estimate
 from twofold.operators import context as ctx_ops
 from twofold.operators import split as split_ops
 from twofold.plans import tables
-from twofold.plans.model import HELD_OUT, POOLED, build_stages, keep
+from twofold.plans.model import HELD_OUT, POOLED, build_stages, keep, stages_from_halves
 from twofold.sources.documents import extract_ngrams
-from twofold.sources.lines import parse_ngram_records
+from twofold.sources.lines import marked_line_split, parse_ngram_records
 from twofold.sources.records import valid_records
 
 # Shared SQL steps from counted records to scores, as DuckDB CTEs.
@@ -250,8 +250,8 @@ def build_model_from_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def build_model_from_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw counted lines in (drop mode, split by line position), ordered model out."""
-    split = split_ops.split_halves_positional(parse_ngram_records(tables.lines(spark, root)))
-    return build_stages(split).model()
+    halves = counts.half_counts_of_marked(marked_line_split(tables.lines(spark, root)))
+    return stages_from_halves(halves).model()
 
 
 

@@ -73,6 +73,20 @@ def parse_ngram_records(lines: DataFrame, mode: str = DROP) -> DataFrame:
     return typed.select("line_id", "shard", "line_no", "ngram", "cnt")
 
 
+def marked_line_split(lines: DataFrame) -> DataFrame:
+    """``(ngram, cnt, half)`` per line, half by line position; ``cnt`` is null on an invalid line.
+
+    For :func:`twofold.operators.counts.half_counts_of_marked`, which parses
+    every line once and drops n-grams that only invalid lines carry.
+    """
+    typed = classify_lines(lines)
+    return typed.select(
+        "ngram",
+        F.when(F.col("reason").isNull(), F.col("cnt")).alias("cnt"),
+        F.pmod(F.col("line_no"), F.lit(2)).cast("int").alias("half"),
+    )
+
+
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """The lines :func:`parse_ngram_records` leaves out, unchanged, with the reason."""
     return classify_lines(lines).where(F.col("reason").isNotNull()).select(
