@@ -170,3 +170,16 @@ def test_lines_job_in_drop_mode_matches_the_lines_model(spark):
     assert written == model
     with pytest.raises(Exception):
         jobs.run_lines_job(spark, f"{root}/record_lines.parquet", os.path.join(out + "-strict"))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a b c", "a b d", "b c d", "c d e"]), st.integers(0, 9), st.integers(0, 9)), max_size=12))
+def test_swapping_halves_leaves_the_pooled_estimate_unchanged(spark, rows):
+    halves = spark.createDataFrame(rows, "ngram string, c0 bigint, c1 bigint").groupBy("ngram").sum("c0", "c1")
+    halves = halves.toDF("ngram", "c0", "c1")
+    swapped = halves.select("ngram", halves["c1"].alias("c0"), halves["c0"].alias("c1"))
+    a = stages_from_halves(halves, keep_mode="none")
+    b = stages_from_halves(swapped, keep_mode="none")
+    assert sorted(tuple(r) for r in a.probs.collect()) == sorted(tuple(r) for r in b.probs.collect())
+    scored = a.scored.collect()
+    assert len(scored) == len({r.ngram for r in scored}) == halves.count()
