@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from twofold.operators.context import extract_context, order_model, sort_model
 from twofold.operators.counts import (
     class_stats,
-    corpus_total_from_classes,
     half_counts,
     pool_class_stats,
     total_frequency,
@@ -94,12 +93,15 @@ def stages_from_halves(
     if not halves_stored:
         halves = keep(halves, keep_mode)
     stats = keep(class_stats(unpivot_halves(halves)), keep_mode)
-    n_total = int(corpus_total_from_classes(stats).first()[0])
+    # N, and the class-table size for the join, in one pass over the small class table.
+    summary = stats.agg(
+        F.coalesce(F.sum(F.col("r") * F.col("n_r")), F.lit(0).cast("bigint")).alias("n_total"),
+        F.count_distinct("r").alias("pooled_rows"),
+        F.count(F.when(F.col("half") == half, F.lit(1))).alias("half_rows"),
+    ).first()
+    n_total = int(summary["n_total"])
     probs = class_probabilities(stats, n_total, estimator, half)
-    if estimator == POOLED:
-        class_rows = stats.select("r").distinct().count()
-    else:
-        class_rows = stats.where(F.col("half") == half).count()
+    class_rows = int(summary["pooled_rows"] if estimator == POOLED else summary["half_rows"])
     scored = attach_probability(total_frequency(halves), probs, class_rows=class_rows)
     return ModelStages(halves, stats, n_total, probs, class_rows, scored)
 
