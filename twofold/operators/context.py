@@ -130,8 +130,17 @@ def join_requests(requests: DataFrame, best: DataFrame, max_k: int | None = None
     most ``max_k`` each, and few such contexts), so their requests stay in
     place instead of meeting in one task; the rest use a shuffle join.
     """
-    req = requests.select("request_id", "w1", "w2", "k")
+    all_req = requests.select("request_id", "w1", "w2", "k")
     best = best.select("w1", "w2", "rank", "ngram", "p")
+    # Requests that can match nothing are answered without a join.
+    can_match = F.col("w1").isNotNull() & F.col("w2").isNotNull() & (F.col("k") > 0)
+    unanswered = all_req.where(~F.coalesce(can_match, F.lit(False))).select(
+        "request_id",
+        F.lit(None).cast("bigint").alias("rank"),
+        F.lit(None).cast("string").alias("ngram"),
+        F.lit(None).cast("double").alias("p"),
+    )
+    req = all_req.where(can_match)
 
     def lookup(left: DataFrame, right: DataFrame) -> DataFrame:
         cond = (left["w1"] == right["w1"]) & (left["w2"] == right["w2"]) & (right["rank"] <= left["k"])
@@ -139,7 +148,7 @@ def join_requests(requests: DataFrame, best: DataFrame, max_k: int | None = None
 
     parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if max_k is None or max_k * HOT_FACTOR * parts > MAX_BROADCAST_ROWS:
-        return lookup(req, best)
+        return lookup(req, best).unionByName(unanswered)
     per_context = req.groupBy(*CONTEXT).agg(F.count(F.lit(1)).alias("_n"))
     total = per_context.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("double")).scalar()
     hot = per_context.where(F.col("_n").cast("double") * F.lit(float(HOT_FACTOR * parts)) > total)
@@ -148,7 +157,8 @@ def join_requests(requests: DataFrame, best: DataFrame, max_k: int | None = None
     hot_best = best.join(F.broadcast(hot.select(*CONTEXT)), CONTEXT, "left_semi")
     hot_req = marked.where(F.col("_hot").isNotNull()).drop("_hot")
     cold_req = marked.where(F.col("_hot").isNull()).drop("_hot")
-    return lookup(hot_req, F.broadcast(hot_best)).unionByName(lookup(cold_req, best))
+    answered = lookup(hot_req, F.broadcast(hot_best)).unionByName(lookup(cold_req, best))
+    return answered.unionByName(unanswered)
 
 
 def answer_context_requests(requests: DataFrame, model: DataFrame, max_k: int | None = None) -> DataFrame:
