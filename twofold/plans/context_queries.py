@@ -158,7 +158,8 @@ def _stages(spark: SparkSession, root: str) -> ModelStages:
 
 
 def _model(spark: SparkSession, root: str) -> DataFrame:
-    return _stages(spark, root).model()
+    """The model rows without the global sort, which lookups and aggregates do not need."""
+    return _stages(spark, root).rows()
 
 
 def top_k_continuations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -183,7 +184,7 @@ def context_entropy(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_contexts(spark: SparkSession, root: str) -> DataFrame:
     stages = _stages(spark, root)
-    return ctx_ops.hot_contexts(stages.model(), total_frequency(stages.halves))
+    return ctx_ops.hot_contexts(stages.rows(), total_frequency(stages.halves))
 
 
 def model_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +219,7 @@ def held_out_evaluation(spark: SparkSession, root: str, split_year: int = 2000)
     meets the model as one row.
     """
     valid = _valid(spark, root)
-    model = build_stages(split_halves_by_id(valid.where(F.col("year") < split_year))).model()
+    model = build_stages(split_halves_by_id(valid.where(F.col("year") < split_year))).rows()
     test = (
         ctx_ops.extract_context(valid.where(F.col("year") >= split_year))
         .groupBy("ngram")

@@ -58,9 +58,13 @@ class ModelStages:
     class_rows: int
     scored: DataFrame
 
+    def rows(self) -> DataFrame:
+        """``(ngram, w1, w2, p)``, unordered: for lookups and per-context aggregates."""
+        return extract_context(self.scored).select(*MODEL_COLUMNS)
+
     def model(self) -> DataFrame:
         """``(ngram, w1, w2, p)`` in model order."""
-        return sort_model(extract_context(self.scored).select(*MODEL_COLUMNS))
+        return sort_model(self.rows())
 
     def ranked(self) -> DataFrame:
         """``(ngram, w1, w2, p, rank)`` in model order."""
