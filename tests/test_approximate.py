@@ -93,3 +93,21 @@ def test_model_text_files_read_back_in_order(spark, folder):
         assert ngram == r.ngram and float(p) == r.p and not math.isnan(float(p))
     with pytest.raises(Exception):
         sq.write_model_tsv(spark, root, out).count()
+
+
+def test_heavy_hitter_bounds_hold_when_counters_are_scarce(spark):
+    from twofold.operators.sketches import approx_heavy_hitters
+
+    # Made-up counts: a few heavy n-grams among thousands of light ones, over several tasks.
+    rows = [(f"w{i} x y", 1 + i % 3) for i in range(6000)]
+    rows += [("hot a b", 500)] * 20 + [("warm a b", 300)] * 10 + [("mild a b", 40)] * 10
+    valid = spark.createDataFrame(rows, "ngram string, match_count bigint").repartition(6)
+    k, share = 40, 0.02
+    n = sum(c for _, c in rows)
+    exact = {}
+    for g, c in rows:
+        exact[g] = exact.get(g, 0) + c
+    got = {r.ngram: r.r_estimate for r in approx_heavy_hitters(valid, share=share, counters=k).collect()}
+    assert {g for g, r in exact.items() if r >= share * n} <= set(got)
+    for g, est in got.items():
+        assert exact[g] - n / (k + 1) <= est <= exact[g]

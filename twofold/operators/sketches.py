@@ -47,29 +47,34 @@ def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
 
 def _partition_summary(k: int):
     def summarize(batches):
-        acc = None
+        parts, held = [], 0
+        acc = pd.Series(dtype="int64")
         for pdf in batches:
             part = pdf.groupby("ngram", sort=False)["match_count"].sum()
-            acc = part if acc is None else acc.add(part, fill_value=0)
-            if len(acc) > 4 * k:
-                acc = _misra_gries(acc, k)
-        if acc is not None and len(acc):
-            acc = _misra_gries(acc, k)
+            parts.append(part)
+            held += len(part)
+            if held > 4 * k:
+                acc = _misra_gries(pd.concat([acc, *parts]).groupby(level=0, sort=False).sum(), k)
+                parts, held = [], len(acc)
+        acc = _misra_gries(pd.concat([acc, *parts]).groupby(level=0, sort=False).sum(), k)
+        if len(acc):
             yield pd.DataFrame({"ngram": acc.index.astype(object), "cnt": acc.to_numpy().astype("int64")})
 
     return summarize
 
 
-def approx_heavy_hitters(valid: DataFrame, share: float = 0.001, counters: int = 50_000) -> DataFrame:
+def approx_heavy_hitters(valid: DataFrame, share: float = 0.001, counters: int = 20_000) -> DataFrame:
     """``(ngram, r_estimate)`` for n-grams holding at least ``share`` of the corpus.
 
     Each task summarises its records into at most ``counters`` Misra-Gries
     counters; the summaries are added n-gram by n-gram.  A merged estimate
-    lies in ``[r - N / (counters + 1), r]``, so with the default 50,000
-    counters the error is at most 0.00002 N.  An n-gram is reported when its
+    lies in ``[r - N / (counters + 1), r]``, so with the default 20,000
+    counters the error is at most 0.00005 N.  An n-gram is reported when its
     estimate reaches ``share * N`` minus that error: every n-gram at or above
-    the share is found, and none below 0.98 of it.  Only the summaries, not
-    the records, are shuffled.
+    the share is found, and none below 0.95 of it.  Per-batch sums are
+    buffered and compacted only when they hold more than 4 x counters
+    n-grams, so each row is aligned against the counters a bounded number
+    of times.  Only the summaries, not the records, are shuffled.
     """
     rows = valid.select("ngram", "match_count")
     total = rows.agg(F.coalesce(F.sum("match_count"), F.lit(0).cast("bigint"))).scalar()
