@@ -14,6 +14,8 @@ distinct count per day.
 Shuffles: one on ``(ngram, day)`` with map-side combining (a hot n-gram
 arrives as one partial row per task and day), one on ``ngram`` over the
 per-day rows for the running sum, and small ones over the class moves.
+The per-day states are checkpointed once, since both kinds of moves read
+them.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twofold.functions.text import word_count
+from twofold.session import materialize
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -125,7 +128,8 @@ def daily_model_summaries(records: DataFrame, split: DataFrame) -> DataFrame:
     """
     days = records.select(utc_day(F.col("loaded_at")).alias("day")).distinct()
     last_day = days.agg(F.max("day")).scalar()
-    states = daily_states(split)
+    # The per-day states feed both kinds of moves; keep them once in shared storage.
+    states = materialize(daily_states(split))
     classes = _spread(class_moves(states), ["half", "r"], {"n": "dn", "t": "dt"}, last_day)
     buckets = _spread(bucket_moves(states), ["r"], {"m": "dm"}, last_day)
 
