@@ -183,3 +183,9 @@ def test_swapping_halves_leaves_the_pooled_estimate_unchanged(spark, rows):
     assert sorted(tuple(r) for r in a.probs.collect()) == sorted(tuple(r) for r in b.probs.collect())
     scored = a.scored.collect()
     assert len(scored) == len({r.ngram for r in scored}) == halves.count()
+
+
+def test_count_overflow_fails_instead_of_wrapping(spark):
+    rows = [(0, "big x y", 2000, 9_000_000_000_000_000_000), (2, "big x y", 2001, 9_000_000_000_000_000_000)]
+    with pytest.raises(Exception, match="(?i)overflow"):
+        counts.half_counts(split_of(spark, rows)).collect()
