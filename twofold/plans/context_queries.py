@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from twofold.operators import context as ctx_ops
 from twofold.operators import diagnostics, sketches, snapshots
 from twofold.operators.counts import total_frequency
-from twofold.operators.estimate import held_out_estimate
 from twofold.operators.split import split_halves_by_id
 from twofold.plans import tables
 from twofold.plans.model import ModelStages, build_stages
@@ -265,11 +264,6 @@ def sampled_model_estimate(spark: SparkSession, root: str, fraction: float = 0.2
     return build_stages(split_halves_by_id(sample)).model()
 
 
-def held_out_half_estimates(spark: SparkSession, root: str) -> DataFrame:
-    stages = _stages(spark, root)
-    return held_out_estimate(stages.stats, stages.n_total)
-
-
 DAILY_MODEL_SNAPSHOTS_SQL = r"""
 WITH days AS (
   SELECT DISTINCT CAST(timezone('UTC', loaded_at) AS DATE) AS day FROM ngram_records

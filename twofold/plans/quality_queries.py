@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twofold.operators import counts, quality
 from twofold.operators.split import split_halves_by_id
 from twofold.plans import table_jobs, tables
-from twofold.plans.model_queries import PARSED_LINES_SQL, RECORD_CHAIN_SQL, VALID_RECORDS_SQL
+from twofold.plans.model_queries import PARSED_LINES_SQL, RECORD_CHAIN_SQL
 from twofold.session import scratch_path
 from twofold.sources import lines as line_src
 from twofold.sources import records as record_src
@@ -78,9 +78,6 @@ QUARANTINE_BAD_LINES_SQL = (
     "WITH " + PARSED_LINES_SQL + "\nSELECT line_id, shard, line_no, line, reason FROM classified WHERE reason IS NOT NULL"
 )
 
-SPLIT_CHECK_SQL = "WITH " + VALID_RECORDS_SQL + "\nSELECT COUNT(*) FROM valid"
-
-
 def validate_records(spark: SparkSession, root: str) -> DataFrame:
     """Invalid records with the first reason each fails (drop mode: listed, not raised)."""
     return record_src.validate_records(tables.records(spark, root))
