@@ -37,13 +37,16 @@ def test_class_join_is_broadcast_and_model_has_no_python(spark):
         assert python_node not in model
 
 
-def test_large_class_tables_fall_back_to_a_salted_join(spark):
+def test_large_class_tables_split_hot_classes_from_the_rest(spark):
     from twofold.operators.estimate import attach_probability
 
-    freq = spark.createDataFrame([("a b c", 1), ("a b d", 2), ("a b e", 7)], "ngram string, r bigint")
-    probs = spark.createDataFrame([(1, 0.5), (2, 0.25)], "r bigint, p double")
-    salted = attach_probability(freq, probs, class_rows=10, broadcast_rows=5, salt_buckets=4)
-    assert sorted(tuple(r) for r in salted.collect()) == [("a b c", 1, 0.5), ("a b d", 2, 0.25), ("a b e", 7, 0.0)]
+    # Made-up scores: most n-grams share r = 1 (a hot class), one r has no class.
+    rows = [(f"a b w{i}", 1) for i in range(200)] + [(f"c d w{i}", 2 + i % 30) for i in range(60)] + [("a b e", 700)]
+    freq = spark.createDataFrame(rows, "ngram string, r bigint")
+    probs = spark.createDataFrame([(r, 1.0 / (r + 1)) for r in range(1, 40)], "r bigint, p double")
+    split = attach_probability(freq, probs, class_rows=39, broadcast_rows=5)
+    want = sorted((g, r, 1.0 / (r + 1) if r < 40 else 0.0) for g, r in rows)
+    assert sorted(tuple(r) for r in split.collect()) == want
 
 
 def test_documents_query_plan_has_no_python(spark):

@@ -121,7 +121,7 @@ def join_by_boxed_key(halves: DataFrame, probs: DataFrame) -> DataFrame:
     The lookup only succeeds inside the boxed-``Long`` cache; elsewhere, and
     for counts without a class, the score is ``0.0``.  The class table is
     joined as in the default model: broadcast when its row count allows,
-    else salted, so the crowded class r = 1 never lands in one task.
+    else with the crowded classes (r = 1 above all) looked up by broadcast.
     """
     freq = halves.select("ngram", (F.col("c0") + F.col("c1")).alias("r"))
     scored = attach_probability(freq, probs)

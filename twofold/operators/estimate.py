@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 # The class table has one row per distinct positive count.  k distinct
 # positive counts add up to at least k(k+1)/2 <= N, so k < sqrt(2N): about
 # 1.4 million rows at N = 10^12.  Below this many rows it is broadcast to the
-# n-gram side; above it the join falls back to a salted shuffle join.
+# n-gram side; above it the join splits hot classes from the rest.
 BROADCAST_CLASS_ROWS = 2_000_000
-SALT_BUCKETS = 64
+# A class is hot when more than 1/(HOT_FACTOR * shuffle partitions) of the
+# n-grams have its count; there are at most HOT_FACTOR * partitions of them.
+HOT_FACTOR = 4
 
 
 def _n_total_column(n_total: DataFrame | Column | int) -> Column:
@@ -57,28 +59,37 @@ def attach_probability(
     probs: DataFrame,
     class_rows: int | None = None,
     broadcast_rows: int = BROADCAST_CLASS_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
+    hot_factor: int = HOT_FACTOR,
 ) -> DataFrame:
     """Every row of ``freq`` with ``p`` of the class equal to its ``r``, else 0.0.
 
     A many-to-one left join on ``r``: one output row per input row, and
     classes no n-gram matches give nothing.  Most n-grams share r = 1, so a
-    shuffle on r would put most of the corpus in one task.  The class table
-    is broadcast when it has at most ``broadcast_rows`` rows (``class_rows``
-    if the caller knows it, else counted here).  Beyond that the n-gram side
-    is salted by a hash of its text and the class table is copied once per
-    salt, so the hot class is spread over ``salt_buckets`` tasks.
+    plain shuffle on r would put most of the corpus in one task.  The class
+    table is broadcast when it has at most ``broadcast_rows`` rows
+    (``class_rows`` if the caller knows it, else counted here).  Beyond that
+    the counts that many n-grams share (hot, see ``HOT_FACTOR``; a bounded
+    number) are looked up in a broadcast table and the n-grams stay where
+    they are; only the other n-grams are shuffled on r, and no r holds more
+    than a fraction of one task's share of them.
     """
     probs = probs.select("r", "p")
     if class_rows is None:
         class_rows = probs.count()
+    cols = [c for c in freq.columns if c != "r"]
     if class_rows <= broadcast_rows:
         joined = freq.join(F.broadcast(probs), "r", "left")
-    else:
-        salted_probs = probs.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        salted = freq.withColumn("_salt", F.pmod(F.xxhash64("ngram"), F.lit(salt_buckets)).cast("int"))
-        joined = salted.join(salted_probs, ["r", "_salt"], "left").drop("_salt")
-    cols = [c for c in freq.columns if c != "r"]
+        return joined.select(*cols, "r", F.coalesce(F.col("p"), F.lit(0.0)).alias("p"))
+    parts = int(freq.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_r = freq.groupBy("r").agg(F.count(F.lit(1)).alias("_n"))
+    total = per_r.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("double")).scalar()
+    hot_r = per_r.where(F.col("_n").cast("double") * F.lit(float(hot_factor * parts)) > total).select("r")
+    hot_p = probs.join(F.broadcast(hot_r), "r")
+    hot = hot_r.join(hot_p, "r", "left").select("r", "p", F.lit(True).alias("_hot"))
+    marked = freq.join(F.broadcast(hot), "r", "left")
+    hot_rows = marked.where(F.col("_hot").isNotNull()).select(*cols, "r", "p")
+    cold = marked.where(F.col("_hot").isNull()).select(*cols, "r").join(probs, "r", "left")
+    joined = hot_rows.unionByName(cold.select(*cols, "r", "p"))
     return joined.select(*cols, "r", F.coalesce(F.col("p"), F.lit(0.0)).alias("p"))
 
 
