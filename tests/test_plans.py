@@ -52,3 +52,14 @@ def test_large_class_tables_split_hot_classes_from_the_rest(spark):
 def test_documents_query_plan_has_no_python(spark):
     text = plan_text(mq.extract_trigrams(spark, sf_dir("sf0.001")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_split_class_join_equals_broadcast_join_on_odd_rows(spark):
+    from twofold.operators.counts import total_frequency
+    from twofold.operators.estimate import attach_probability
+
+    stages = build_stages(split_halves_by_id(valid_records(tables.records(spark, sf_dir("odd")))))
+    freq = total_frequency(stages.halves)
+    broadcast = sorted(tuple(r) for r in attach_probability(freq, stages.probs).collect())
+    split = sorted(tuple(r) for r in attach_probability(freq, stages.probs, broadcast_rows=0).collect())
+    assert split == broadcast
