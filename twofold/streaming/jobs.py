@@ -52,6 +52,11 @@ def start_half_counts(records: DataFrame, out: str, checkpoint: str, trigger: di
     The per-n-gram sums live in the stream's state store; each batch
     publishes the complete table as a new version of ``out``.  The sums do
     not depend on how rows are cut into batches or on arrival order.
+
+    Every batch rewrites the whole table, so its cost grows with the number
+    of distinct n-grams, not with the batch.  For a very large corpus, run
+    it on a long trigger, or keep the counts with :func:`start_model_refresh`,
+    which merges each batch into the stored table.
     """
     spark = records.sparkSession
     use_rocksdb_state(spark)
