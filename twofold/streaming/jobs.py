@@ -55,8 +55,7 @@ def start_half_counts(records: DataFrame, out: str, checkpoint: str, trigger: di
 
     Every batch rewrites the whole table, so its cost grows with the number
     of distinct n-grams, not with the batch.  For a very large corpus, run
-    it on a long trigger, or keep the counts with :func:`start_model_refresh`,
-    which merges each batch into the stored table.
+    it on a long trigger so that each rewrite covers many arrivals.
     """
     spark = records.sparkSession
     use_rocksdb_state(spark)
