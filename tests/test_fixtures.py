@@ -189,3 +189,21 @@ def test_count_overflow_fails_instead_of_wrapping(spark):
     rows = [(0, "big x y", 2000, 9_000_000_000_000_000_000), (2, "big x y", 2001, 9_000_000_000_000_000_000)]
     with pytest.raises(Exception, match="(?i)overflow"):
         counts.half_counts(split_of(spark, rows)).collect()
+
+
+@pytest.mark.parametrize(
+    "folder, want",
+    [
+        ("sf0.001", (78_647, 64_870, 56_644, 21, 138, 32, 60, 0.155031)),
+        ("sf0.01", (388_173, 308_472, 262_775, 44, 708, 40, 72, 0.164187)),
+    ],
+)
+def test_document_model_health_figures(spark, folder, want):
+    from twofold.operators.diagnostics import model_summary
+    from twofold.sources.documents import extract_ngrams
+    from twofold.plans import tables
+
+    stages = build_stages(extract_ngrams(tables.documents(spark, sf_dir(folder))))
+    got = model_summary(stages.scored, stages.probs, stages.n_total).collect()[0]
+    assert tuple(got)[:7] == want[:7]
+    assert round(got.p_sum, 6) == want[7]
