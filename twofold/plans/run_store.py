@@ -31,16 +31,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it exists."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 class RunStore:
     """Stages of one model run under ``root``."""
 
