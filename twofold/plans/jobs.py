@@ -1,6 +1,6 @@
 """Runnable model jobs that read from and write to paths the caller chooses.
 
-    python -m twofold.plans.jobs records INPUT OUTPUT [--mode drop]
+    python -m twofold.plans.jobs records INPUT OUTPUT [--mode drop] [--estimator held_out --half 0]
     python -m twofold.plans.jobs lines INPUT OUTPUT [--mode drop]
     python -m twofold.plans.jobs documents INPUT OUTPUT
     python -m twofold.plans.jobs resume RUN_DIR
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from twofold.operators import counts
 from twofold.operators.split import split_halves_by_id, split_halves_positional
-from twofold.plans.model import POOLED, ModelStages, class_probabilities
+from twofold.plans.model import HELD_OUT, POOLED, ModelStages, class_probabilities
 from twofold.plans.run_store import RunStore, path_exists
 from twofold.operators.estimate import attach_probability
 from twofold.sources import lines as line_src
@@ -172,12 +172,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=["records", "lines", "documents", "resume"])
     parser.add_argument("paths", nargs="+", help="INPUT OUTPUT, or RUN_DIR for resume")
     parser.add_argument("--mode", choices=[record_src.STRICT, record_src.DROP], default=record_src.STRICT)
+    parser.add_argument("--estimator", choices=[POOLED, HELD_OUT], default=POOLED, help="records job only")
+    parser.add_argument("--half", type=int, choices=[0, 1], default=0, help="half trained on by the held-out estimator")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("twofold").getOrCreate()
     if args.job == "resume":
         report = resume_run(spark, args.paths[0])
     elif args.job == "records":
-        report = run_records_job(spark, args.paths[0], args.paths[1], args.mode)
+        report = run_records_job(spark, args.paths[0], args.paths[1], args.mode, args.estimator, args.half)
     elif args.job == "lines":
         report = run_lines_job(spark, args.paths[0], args.paths[1], args.mode)
     else:
