@@ -1 +1 @@
-"""Readers and writers: records, raw lines, stage files, documents, model text."""
+"""Readers and writers: records, raw lines, SequenceFiles, stage files, documents, model text."""
