@@ -207,3 +207,18 @@ def test_document_model_health_figures(spark, folder, want):
     got = model_summary(stages.scored, stages.probs, stages.n_total).collect()[0]
     assert tuple(got)[:7] == want[:7]
     assert round(got.p_sum, 6) == want[7]
+
+
+def test_resume_reuses_half_counts_and_supersedes_partial_stages(spark):
+    base = tempfile.mkdtemp(prefix="twofold-test-")
+    src = os.path.join(base, "records.parquet")
+    records_df(spark, GOLDEN).write.parquet(src)
+    out = os.path.join(base, "run")
+    jobs.run_records_job(spark, src, out)
+    first = sorted((r.ngram, r.p) for r in jobs.read_model_text(spark, out).collect())
+    # A stop during a later write leaves an attempt folder without its _SUCCESS marker.
+    os.makedirs(os.path.join(out, "model", "attempt=0001"))
+    report = jobs.resume_run(spark, out)
+    assert report.stages["half_counts"].endswith("half_counts/attempt=0000")
+    assert report.stages["model"].endswith("model/attempt=0002")
+    assert sorted((r.ngram, r.p) for r in jobs.read_model_text(spark, out).collect()) == first

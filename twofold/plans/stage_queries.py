@@ -185,7 +185,12 @@ FROM old o FULL OUTER JOIN model m ON o.ngram = m.ngram"""
 
 
 def scan_stage_half_counts(spark: SparkSession, root: str) -> DataFrame:
-    return stage_src.scan_stage(tables.stage_lines(spark, root), stage_src.HALF_COUNTS)
+    """Typed half-count lines of every run; the malformed count per run is stored beside them."""
+    lines = tables.stage_lines(spark, root)
+    table_jobs.write_new_table(
+        stage_src.malformed_per_run(lines, stage_src.HALF_COUNTS), scratch_path(spark, "half-counts-malformed")
+    )
+    return stage_src.scan_stage(lines, stage_src.HALF_COUNTS)
 
 
 def scan_stage_class_stats(spark: SparkSession, root: str) -> DataFrame:
