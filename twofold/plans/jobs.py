@@ -35,6 +35,7 @@ from twofold.operators import counts
 from twofold.operators.split import split_halves_by_id, split_halves_positional
 from twofold.plans.model import HELD_OUT, POOLED, ModelStages, class_probabilities
 from twofold.plans.run_store import RunStore, path_exists
+from twofold.operators.context import extract_context, sort_model
 from twofold.operators.estimate import attach_probability
 from twofold.sources import lines as line_src
 from twofold.sources import records as record_src
@@ -167,6 +168,21 @@ def read_model_text(spark: SparkSession, run: str) -> DataFrame:
     return spark.read.text(path).select(F.get(f, 0).alias("ngram"), F.get(f, 1).cast("double").alias("p"))
 
 
+def read_run_model(spark: SparkSession, run: str) -> DataFrame:
+    """``(ngram, w1, w2, p)`` in model order, from a finished run's stored half counts and class probabilities.
+
+    Unlike the model text, this keeps n-grams that a text line cannot hold.
+    """
+    store = RunStore(spark, run)
+    halves_path, probs_path = store.complete(HALF_COUNTS), store.complete(CLASS_PROBS)
+    if halves_path is None or probs_path is None:
+        raise FileNotFoundError(f"run {run} has no complete half counts and class probabilities")
+    halves = spark.read.parquet(halves_path)
+    probs = spark.read.parquet(probs_path)
+    scored = attach_probability(counts.total_frequency(halves), probs)
+    return sort_model(extract_context(scored).select("ngram", "w1", "w2", "p"))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m twofold.plans.jobs", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=["records", "lines", "documents", "resume"])
