@@ -222,3 +222,5 @@ def test_resume_reuses_half_counts_and_supersedes_partial_stages(spark):
     assert report.stages["half_counts"].endswith("half_counts/attempt=0000")
     assert report.stages["model"].endswith("model/attempt=0002")
     assert sorted((r.ngram, r.p) for r in jobs.read_model_text(spark, out).collect()) == first
+    stored = [(r.ngram, r.p) for r in jobs.read_run_model(spark, out).collect()]
+    assert sorted(stored) == first and stored[0] == ("a b d", 0.075)
