@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twofold.functions.text import context_parts
+from twofold.session import materialize
 from twofold.sources.model_text import number_rows
 
 CONTEXT = ["w1", "w2"]
@@ -149,6 +150,8 @@ def join_requests(requests: DataFrame, best: DataFrame, max_k: int | None = None
     parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if max_k is None or max_k * HOT_FACTOR * parts > MAX_BROADCAST_ROWS:
         return lookup(req, best).unionByName(unanswered)
+    # Both lookups read the ranked rows; compute them once.
+    best = materialize(best)
     per_context = req.groupBy(*CONTEXT).agg(F.count(F.lit(1)).alias("_n"))
     total = per_context.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("double")).scalar()
     hot = per_context.where(F.col("_n").cast("double") * F.lit(float(HOT_FACTOR * parts)) > total)
