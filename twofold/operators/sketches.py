@@ -1,7 +1,7 @@
 """One-pass approximate summaries of the corpus.
 
 All three are mergeable sketches that Spark combines per map task before
-the shuffle: HyperLogLog++ for distinct n-grams, Greenwald-Khanna quantiles
+the shuffle: HyperLogLog for distinct n-grams, Greenwald-Khanna quantiles
 for the count distribution, and Misra-Gries counters for heavy hitters.
 """
 
@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_distinct_ngrams(valid: DataFrame, rsd: float = 0.007) -> DataFrame:
-    """``(distinct_estimate, exact_known)`` by HyperLogLog++.
+def approx_distinct_ngrams(valid: DataFrame, lg_config_k: int = 17) -> DataFrame:
+    """``(distinct_estimate, exact_known)`` from a mergeable HyperLogLog sketch.
 
-    Spark picks 2^p registers with p = ceil(2 log2(1.106 / rsd)); the default
-    gives p = 15, a standard error of 1.04 / sqrt(2^15) = 0.57%, so a 3%
-    bound holds with over five standard errors of margin.  One more bit of
-    precision would halve the error but double the per-row cost.
+    Each task builds one Apache DataSketches HLL sketch of 2^lg_config_k
+    buckets (64 KiB at the default), and the sketches are unioned.  The
+    relative standard error is about 1.04 / sqrt(2^17) = 0.29%, so a 3%
+    bound holds with ten standard errors of margin.  The sketch is one
+    binary aggregation buffer, which makes it several times cheaper per row
+    than ``approx_count_distinct``, whose registers are separate buffer
+    fields.
     """
-    return valid.agg(F.approx_count_distinct("ngram", rsd).cast("double").alias("distinct_estimate")).withColumn(
+    sketch = F.hll_sketch_agg("ngram", lg_config_k)
+    return valid.agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_estimate")).withColumn(
         "exact_known", F.lit(False)
     )
 
