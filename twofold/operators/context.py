@@ -225,14 +225,16 @@ def context_entropy(model: DataFrame) -> DataFrame:
     )
 
 
-def hot_contexts(model: DataFrame, freq: DataFrame, top: int = 20) -> DataFrame:
-    """``(rank, w1, w2, n_next, occurrences)``: the contexts with the most continuations."""
-    per = (
-        model.select("ngram", "w1", "w2")
-        .join(freq.select("ngram", "r"), "ngram")
-        .groupBy(*CONTEXT)
-        .agg(F.count(F.lit(1)).alias("n_next"), F.sum("r").alias("occurrences"))
+def hot_contexts(model: DataFrame, freq: DataFrame | None = None, top: int = 20) -> DataFrame:
+    """``(rank, w1, w2, n_next, occurrences)``: the contexts with the most continuations.
+
+    ``model`` rows carry each n-gram's whole count ``r`` already (scored
+    rows with their context), or ``freq`` gives ``(ngram, r)`` to join in.
+    """
+    rows = model.select("w1", "w2", "r") if freq is None else model.select("ngram", "w1", "w2").join(
+        freq.select("ngram", "r"), "ngram"
     )
+    per = rows.groupBy(*CONTEXT).agg(F.count(F.lit(1)).alias("n_next"), F.sum("r").alias("occurrences"))
     w = Window.orderBy(F.col("n_next").desc(), F.col("w1").asc(), F.col("w2").asc())
     top_rows = per.orderBy(F.col("n_next").desc(), F.col("w1").asc(), F.col("w2").asc()).limit(top)
     return top_rows.withColumn("rank", F.row_number().over(w).cast("bigint")).select(

@@ -183,7 +183,7 @@ def context_entropy(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_contexts(spark: SparkSession, root: str) -> DataFrame:
     stages = _stages(spark, root)
-    return ctx_ops.hot_contexts(stages.rows(), total_frequency(stages.halves))
+    return ctx_ops.hot_contexts(ctx_ops.extract_context(stages.scored))
 
 
 def model_summary(spark: SparkSession, root: str) -> DataFrame:
