@@ -224,7 +224,7 @@ def held_out_evaluation(spark: SparkSession, root: str, split_year: int = 2000)
         .groupBy("ngram")
         .agg(F.sum("match_count").alias("occ"))
     )
-    joined = test.join(model.select("ngram", "p"), "ngram", "left")
+    joined = test.join(model.where(F.col("p") > 0).select("ngram", "p"), "ngram", "left")
     hit = F.col("p") > 0
     zero = F.lit(0).cast("bigint")
     return joined.agg(
