@@ -61,3 +61,12 @@ def test_requests_for_a_hot_context(spark):
     assert by_req[200] == [(None, None)] and by_req[201] == [(None, None)] and by_req[202] == [(None, None)]
     ranks = window_rank(model)
     assert all(ranks[ng] == rank for rows in by_req.values() for rank, ng in rows if ng is not None)
+
+
+def test_hot_contexts_with_counts_joined_or_carried(spark):
+    model = skewed_model(spark)
+    freq = model.select("ngram", (F.length("ngram") % 5 + 1).cast("bigint").alias("r"))
+    carried = model.join(freq, "ngram")
+    joined = [tuple(r) for r in ctx.hot_contexts(model, freq, top=3).collect()]
+    assert joined == [tuple(r) for r in ctx.hot_contexts(carried, top=3).collect()]
+    assert joined[0][:4] == (1, "of", "the", 300)
