@@ -7,7 +7,7 @@ with doubles compared to 11 significant digits.
 
 import pytest
 
-from tests.conftest import assert_same_rows, sf_dir
+from tests.conftest import _norm, assert_same_rows, sf_dir, sql_rows
 from twofold.plans import context_queries as cq
 from twofold.plans import model_queries as mq
 from twofold.plans import quality_queries as qq
@@ -92,3 +92,15 @@ def test_last_daily_snapshot_is_the_whole_model(spark, folder):
             assert last[name] == pytest.approx(whole[name], rel=1e-12)
         else:
             assert last[name] == whole[name], name
+
+
+def test_daily_snapshots_use_utc_days_in_any_session_zone(spark):
+    root = sf_dir("odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = cq.daily_model_snapshots(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = sql_rows(root, cq.DAILY_MODEL_SNAPSHOTS_SQL)
+    assert sorted((tuple(_norm(v) for v in r) for r in got), key=repr) == want
