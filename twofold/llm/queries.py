@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twofold.llm import chat, quality_rules, token_counts, token_files
+from twofold.llm import chat, quality_model, quality_rules, sentence_pieces, token_counts, token_files
 from twofold.llm.tokenizers import tokenizer_file
 from twofold.session import scratch_path
 
@@ -35,3 +35,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Every logged conversation that no longer one contains, rendered as training text."""
     return chat.format_conversations(spark.read.parquet(f"{root}/conversations.parquet"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, checked by decoding them."""
+    return sentence_pieces.encode_documents(documents(spark, root), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is of good quality, fitted on the labelled ones."""
+    return quality_model.score_quality(documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"), threshold=0.3)

@@ -29,8 +29,54 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
-class JsonEncoder:
-    """Encodes texts with a ``.json`` tokenizer file, each unit once while it is remembered."""
+class UnitEncoder:
+    """Encodes texts unit by unit and remembers the ids of each unit it has met.
+
+    A unit is a run of the bytes in ``space`` with the bytes up to the next run.
+    Subclasses encode units that were not met before.
+    """
+
+    space = SPACE
+
+    def __init__(self):
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = pd.Index(np.zeros(0, np.uint64))
+        self._ids = np.zeros(0, np.uint32)
+        self._sizes = np.zeros(0, np.int64)
+
+    def _encode_units(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        raise NotImplementedError
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a batch's texts in turn, and how many each text has."""
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
+        space = self.space[data]
+        begins = np.concatenate([[True], space[1:] & ~space[:-1]])
+        begins[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(begins)
+        ends = np.append(starts[1:], len(data))
+        codes, distinct = pd.factorize(segment_hashes(data, starts, ends))
+        if len(self._known) > KEPT_UNITS:
+            self._forget()
+        new = np.flatnonzero(self._known.get_indexer(distinct) < 0)
+        if len(new):
+            seen = np.zeros(len(distinct), np.int64)
+            seen[codes[::-1]] = np.arange(len(codes))[::-1]
+            raw = data.tobytes()
+            ids, sizes = self._encode_units([raw[a:b] for a, b in zip(starts[seen[new]], ends[seen[new]])])
+            self._known = self._known.append(pd.Index(distinct[new]))
+            self._ids, self._sizes = np.concatenate([self._ids, ids]), np.concatenate([self._sizes, sizes])
+        units = self._known.get_indexer(distinct)[codes]
+        used = self._sizes[units]
+        total = np.concatenate([[0], np.cumsum(used)])[np.searchsorted(starts, offsets)]
+        return self._ids[gather((np.cumsum(self._sizes) - self._sizes)[units], used)], np.diff(total)
+
+
+class JsonEncoder(UnitEncoder):
+    """Encodes texts with a ``.json`` tokenizer file."""
 
     def __init__(self, content: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -46,12 +92,7 @@ class JsonEncoder:
             names = self._model.get_vocab(with_added_tokens=True)
             self._widths = np.zeros(max(names.values()) + 1, np.int64)
             self._widths[list(names.values())] = [len(x) for x in names]
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known = pd.Index(np.zeros(0, np.uint64))
-        self._ids = np.zeros(0, np.uint32)
-        self._sizes = np.zeros(0, np.int64)
+        super().__init__()
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
@@ -61,47 +102,22 @@ class JsonEncoder:
             ids.append(np.fromiter((i for x in found for i in x), np.uint32, sizes[-1].sum()))
         return np.concatenate(ids), np.concatenate(sizes)
 
-    def _units(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of single units. Where token widths are known, many units share one call."""
-        if self._widths is None or not all(SPACE[u[0]] for u in units):
+    def _encode_units(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of single units. Where token widths are known, units that start with white space share calls."""
+        if self._widths is None:
             return self._plain([u.decode() for u in units])
-        ids, _ = self._plain([b"".join(units[i : i + 200]).decode() for i in range(0, len(units), 200)])
+        # A unit without leading white space would join the one before it, so it starts a call.
+        cuts = [i for i, u in enumerate(units) if not SPACE[u[0]] or i % 200 == 0] + [len(units)]
+        ids, _ = self._plain([b"".join(units[a:b]).decode() for a, b in zip(cuts, cuts[1:])])
         ends = np.cumsum(np.fromiter(map(len, units), np.int64, len(units)))
         last = np.searchsorted(np.cumsum(self._widths[ids]), ends) + 1
         return ids, np.diff(np.concatenate([[0], last]))
 
-    def _learn(self, hashes: np.ndarray, units: list[bytes]) -> None:
-        led = np.array([bool(SPACE[u[0]]) for u in units], bool)
-        for group in (led, ~led):
-            if group.any():
-                ids, sizes = self._units([u for u, held in zip(units, group) if held])
-                self._known = self._known.append(pd.Index(hashes[group]))
-                self._ids, self._sizes = np.concatenate([self._ids, ids]), np.concatenate([self._sizes, sizes])
-
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a batch's texts in turn, and how many each text has."""
         raw = data.tobytes()
         if UNCLEAR.search(raw):
             return self._plain([raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:])])
-        if not len(data):
-            return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
-        space = SPACE[data]
-        begins = np.concatenate([[True], space[1:] & ~space[:-1]])
-        begins[offsets[:-1][np.diff(offsets) > 0]] = True
-        starts = np.flatnonzero(begins)
-        ends = np.append(starts[1:], len(data))
-        codes, distinct = pd.factorize(segment_hashes(data, starts, ends))
-        if len(self._known) > KEPT_UNITS:
-            self._forget()
-        new = np.flatnonzero(self._known.get_indexer(distinct) < 0)
-        if len(new):
-            seen = np.zeros(len(distinct), np.int64)
-            seen[codes[::-1]] = np.arange(len(codes))[::-1]
-            self._learn(distinct[new], [raw[a:b] for a, b in zip(starts[seen[new]], ends[seen[new]])])
-        units = self._known.get_indexer(distinct)[codes]
-        used = self._sizes[units]
-        total = np.concatenate([[0], np.cumsum(used)])[np.searchsorted(starts, offsets)]
-        return self._ids[gather((np.cumsum(self._sizes) - self._sizes)[units], used)], np.diff(total)
+        return super().encode(data, offsets)
 
 
 class PieceEncoder:
