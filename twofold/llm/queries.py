@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twofold.llm import chat, quality_model, quality_rules, sentence_pieces, token_counts, token_files
+from twofold.llm import chat, jaccard_join, quality_model, quality_rules, sentence_pieces, token_counts, token_files
 from twofold.llm.tokenizers import tokenizer_file
 from twofold.session import scratch_path
 
@@ -13,6 +13,11 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.near_duplicates(documents(spark, root))
+
+
 def token_file_checksums(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files; return each one's place, size and checksum as read back."""
     path = scratch_path(spark, "token-files")
