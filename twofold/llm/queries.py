@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from twofold.llm import chat, jaccard_join, quality_model, quality_rules, sentence_pieces, token_counts, token_files
+from twofold.llm import chat, jaccard_join, quality_model, quality_rules, sentence_pieces, suffix_dedup, token_counts, token_files
 from twofold.llm.tokenizers import tokenizer_file
 from twofold.session import scratch_path
 
@@ -50,3 +51,9 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each document is of good quality, fitted on the labelled ones."""
     return quality_model.score_quality(documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"), threshold=0.3)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that appeared before."""
+    left = suffix_dedup.remove_repeats(documents(spark, root))
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
