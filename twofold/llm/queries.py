@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.llm import chat, jaccard_join, quality_model, quality_rules, sentence_pieces, suffix_dedup, token_counts, token_files
+from twofold.llm import (
+    chat,
+    decontamination,
+    html_text,
+    jaccard_join,
+    quality_model,
+    quality_rules,
+    sentence_pieces,
+    suffix_dedup,
+    token_counts,
+    token_files,
+)
 from twofold.llm.tokenizers import tokenizer_file
 from twofold.session import scratch_path
 
@@ -57,3 +68,13 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that appeared before."""
     left = suffix_dedup.remove_repeats(documents(spark, root))
     return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extract_text(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, exact or edited."""
+    return decontamination.find_leaks(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
