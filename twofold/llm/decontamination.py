@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from twofold.llm.text import LOWER, Words, chunks, gather, utf8, words
 
 WIDTH = 4
-RARE = 0.01  # a seed is rare in up to this share of the documents
+RARE = 0.01  # a seed is rare in up to this share of the documents, or in RARE_DOCS of them
+RARE_DOCS = 100
 LEAST_SEEDS = 3  # an item keeps so many of its rarest seeds even if none is rare
 SLACK = 16
 BLOCK_BYTES = 32 << 20
@@ -58,7 +59,7 @@ class Items:
         order = np.lexsort((count, self.owner))
         rank = np.zeros(len(order), np.int64)
         rank[order] = np.arange(len(order)) - np.searchsorted(self.owner[order], self.owner[order])
-        kept = (count <= RARE * docs) | (rank < LEAST_SEEDS)
+        kept = (count <= max(RARE_DOCS, RARE * docs)) | (rank < LEAST_SEEDS)
         self.seeds, self.owner, self.place = self.seeds[kept], self.owner[kept], self.place[kept]
 
 
