@@ -3,7 +3,11 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.conftest import sf_dir
+from twofold.sources import records, stage
 from twofold.sources.lines import parse_ngram_records, read_record_lines
 from twofold.sources.sequence import read_sequencefile_values
 from twofold.sources.stage import read_stage_text, write_stage
@@ -42,3 +46,21 @@ def test_strict_line_parsing_fails_on_a_bad_line(spark):
     else:
         raise AssertionError("strict parsing accepted a bad line")
     assert parse_ngram_records(df, mode="drop").count() == 0
+
+
+def test_numbers_followed_by_line_breaks_are_malformed(spark):
+    lines = [(1, "s", 0, "a b\t1990\t5\r\t1"), (2, "s", 1, "a b\t1990\t5\n\t1"), (3, "s", 2, "a b\t1990\t5\t1")]
+    table = spark.createDataFrame(lines, "line_id long, shard string, line_no long, line string")
+    assert [r.line_id for r in parse_ngram_records(table).collect()] == [3]
+    with pytest.raises(Exception, match="unparsable line"):
+        parse_ngram_records(table, "strict").count()
+    half_counts = spark.createDataFrame([("a b\t3:5\r",), ("a b\t3:5",)], "line string")
+    ok, _ = stage.parse_layout_columns(F.col("line"), stage.HALF_COUNTS)
+    assert [r.ok for r in half_counts.select(ok.alias("ok")).collect()] == [False, True]
+
+
+def test_strict_record_checks_fail_on_a_count(spark):
+    rows = spark.createDataFrame([(1, None, 2), (2, "a b", 3)], "record_id long, ngram string, match_count long")
+    for check in (records.valid_records, records.validate_records):
+        with pytest.raises(Exception, match="invalid record 1"):
+            check(rows, "strict").count()

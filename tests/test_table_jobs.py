@@ -6,7 +6,8 @@ import tempfile
 import pytest
 
 from tests.conftest import sf_dir
-from twofold.plans import table_jobs, tables
+from twofold.plans import jobs, table_jobs, tables
+from twofold.sources.records import RECORD_SCHEMA
 from twofold.streaming.versioned import VersionedTable
 
 
@@ -50,3 +51,17 @@ def test_table_jobs_refuse_existing_paths(spark):
     table_jobs.dedupe_records_job(records, f"{base}/deduped")
     with pytest.raises(FileExistsError):
         table_jobs.dedupe_records_job(records, f"{base}/deduped")
+
+
+def test_a_resumed_held_out_run_keeps_its_estimator(spark):
+    # The second n-gram cannot be written as a text line.
+    rows = [(i, g, 1990, c) for i, (g, c) in enumerate([("a b c", 3), ("a b c", 2), ("a b d", 1), ("a b d", 4), ("a b e", 2), ("x\ty z", 5)])]
+    source, run = fresh() + "/in", fresh() + "/run"
+    spark.createDataFrame([(i, "s", i, g, y, c, 1, None) for i, g, y, c in rows], RECORD_SCHEMA).write.parquet(source)
+    jobs.run_records_job(spark, source, run, estimator="held_out", half=1)
+    before = sorted(tuple(r) for r in jobs.read_model_text(spark, run).collect())
+    for _ in range(2):
+        assert jobs.resume_run(spark, run).unwritable == 1
+        assert sorted(tuple(r) for r in jobs.read_model_text(spark, run).collect()) == before
+    with pytest.raises(FileExistsError):
+        jobs.run_records_job(spark, source, run)

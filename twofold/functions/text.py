@@ -16,7 +16,7 @@ TOKEN_PATTERN = r"[^ \t\n\r]+"
 
 # A plain non-negative base-10 integer: ASCII digits only, no sign, space,
 # point or exponent.
-PLAIN_UINT_PATTERN = r"^[0-9]+$"
+PLAIN_UINT_PATTERN = r"\A[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +31,7 @@ def is_plain_uint64(text: Column | str) -> Column:
 
 def tab_fields(line: Column | str) -> Column:
     """Split a line on TAB and drop trailing empty fields (Java ``split``)."""
-    return F.split(F.regexp_replace(_col(line), r"\t+$", ""), "\t", -1)
+    return F.split(F.regexp_replace(_col(line), r"\t+\z", ""), "\t", -1)
 
 
 def context_parts(ngram: Column | str) -> Column:

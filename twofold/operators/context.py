@@ -148,13 +148,15 @@ def join_requests(requests: DataFrame, best: DataFrame, max_k: int | None = None
         return left.join(right, cond, "left").select(left["request_id"], right["rank"], right["ngram"], right["p"])
 
     parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if max_k is None or max_k * HOT_FACTOR * parts > MAX_BROADCAST_ROWS:
+    if max_k is None:
         return lookup(req, best).unionByName(unanswered)
-    # Both lookups read the ranked rows; compute them once.
-    best = materialize(best)
+    # Both lookups read the ranked rows of the requested contexts; compute them once.
+    best = materialize(best.join(req.select(*CONTEXT).distinct(), CONTEXT, "left_semi"))
+    # Contexts with over one in `shares` requests are hot, so there are fewer than `shares` of them.
+    shares = max(1, min(HOT_FACTOR * parts, MAX_BROADCAST_ROWS // max(1, max_k)))
     per_context = req.groupBy(*CONTEXT).agg(F.count(F.lit(1)).alias("_n"))
     total = per_context.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("double")).scalar()
-    hot = per_context.where(F.col("_n").cast("double") * F.lit(float(HOT_FACTOR * parts)) > total)
+    hot = per_context.where(F.col("_n").cast("double") * F.lit(float(shares)) > total)
     hot = hot.select(*CONTEXT, F.lit(True).alias("_hot"))
     marked = req.join(F.broadcast(hot), CONTEXT, "left")
     hot_best = best.join(F.broadcast(hot.select(*CONTEXT)), CONTEXT, "left_semi")

@@ -15,8 +15,9 @@ Each job writes a run folder (see :mod:`twofold.plans.run_store`):
     rejected      invalid records or lines with their reason (drop mode)
     unwritable    model rows whose n-gram holds a TAB or line break
 
-Every failure propagates to the caller.  The output folder must not exist:
-nothing is ever overwritten.  Strict mode (the default) fails on the first
+``settings.json`` keeps the estimator, so a resumed run ends as it began. Every
+failure propagates to the caller.  The output folder must not exist, unless its
+run stopped before the half counts were complete: no stage is ever overwritten.  Strict mode (the default) fails on the first
 invalid record; drop mode leaves invalid input out and writes it, with the
 reason, to ``rejected``.
 """
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from twofold.operators import counts
 from twofold.operators.split import split_halves_by_id, split_halves_positional
 from twofold.plans.model import HELD_OUT, POOLED, ModelStages, class_probabilities
-from twofold.plans.run_store import RunStore, path_exists
+from twofold.plans.run_store import RunStore, path_exists, read_text, write_text
 from twofold.operators.context import extract_context, sort_model
 from twofold.operators.estimate import attach_probability
 from twofold.sources import lines as line_src
@@ -47,6 +48,8 @@ TOTAL = "total"
 CLASS_STATS = "class_stats"
 CLASS_PROBS = "class_probs"
 MODEL = "model"
+REJECTED = "rejected"
+UNWRITABLE = "unwritable"
 STAGES = [HALF_COUNTS, TOTAL, CLASS_STATS, CLASS_PROBS, MODEL]
 
 
@@ -63,9 +66,20 @@ class JobReport:
         return json.dumps(self.__dict__, sort_keys=True)
 
 
-def _require_new(spark: SparkSession, path: str) -> None:
-    if path_exists(spark, path):
+def _start_run(spark: SparkSession, path: str, estimator: str, half: int) -> RunStore:
+    """The store of a new run, or of one that stopped before its half counts were complete."""
+    store = RunStore(spark, path)
+    settings = f"{path}/settings.json"
+    if path_exists(spark, path) and (store.complete(HALF_COUNTS) or not path_exists(spark, settings)):
         raise FileExistsError(f"output path already exists: {path}")
+    write_text(spark, settings, json.dumps({"estimator": estimator, "half": half}))
+    return store
+
+
+def _store_rejected(spark: SparkSession, store: RunStore, rows: DataFrame) -> int:
+    path = store.next_attempt(REJECTED)
+    rows.write.mode("error").parquet(path)
+    return spark.read.parquet(path).count()
 
 
 def _write_counts_stage(store: RunStore, halves: DataFrame) -> str:
@@ -95,7 +109,7 @@ def _finish(spark: SparkSession, store: RunStore, halves_path: str, report: JobR
     unwritable = text.rejected
     n_bad = unwritable.count()
     if n_bad:
-        unwritable.write.mode("error").parquet(f"{store.root}/unwritable")
+        unwritable.write.mode("error").parquet(store.next_attempt(UNWRITABLE))
     report.n_total = n_total
     report.classes = class_rows
     report.unwritable = n_bad
@@ -106,47 +120,43 @@ def _finish(spark: SparkSession, store: RunStore, halves_path: str, report: JobR
 def run_records_job(spark: SparkSession, input_path: str, output: str, mode: str = record_src.STRICT,
                     estimator: str = POOLED, half: int = 0) -> JobReport:
     """Counted records (parquet) in, a complete run folder out; split by ``record_id`` parity."""
-    _require_new(spark, output)
-    store = RunStore(spark, output)
+    store = _start_run(spark, output, estimator, half)
     report = JobReport(output)
     raw = record_src.read_ngram_records(spark, input_path)
     if mode == record_src.DROP:
-        rejected = record_src.validate_records(raw)
-        rejected.write.mode("error").parquet(f"{output}/rejected")
-        report.rejected = spark.read.parquet(f"{output}/rejected").count()
+        report.rejected = _store_rejected(spark, store, record_src.validate_records(raw))
     valid = record_src.valid_records(raw, mode)
     halves_path = _write_counts_stage(store, counts.half_counts(split_halves_by_id(valid)))
     return _finish(spark, store, halves_path, report, estimator, half)
 
 
-def run_lines_job(spark: SparkSession, input_path: str, output: str, mode: str = record_src.STRICT) -> JobReport:
+def run_lines_job(spark: SparkSession, input_path: str, output: str, mode: str = record_src.STRICT,
+                  estimator: str = POOLED, half: int = 0) -> JobReport:
     """Raw counted lines (parquet) in; split by the line's position in its shard."""
-    _require_new(spark, output)
-    store = RunStore(spark, output)
+    store = _start_run(spark, output, estimator, half)
     report = JobReport(output)
     raw = line_src.read_record_lines(spark, input_path)
     if mode == record_src.DROP:
-        line_src.quarantine_bad_lines(raw).write.mode("error").parquet(f"{output}/rejected")
-        report.rejected = spark.read.parquet(f"{output}/rejected").count()
+        report.rejected = _store_rejected(spark, store, line_src.quarantine_bad_lines(raw))
     if mode == record_src.DROP:
         halves = counts.half_counts_of_marked(line_src.marked_line_split(raw))
     else:
         halves = counts.half_counts(split_halves_positional(line_src.parse_ngram_records(raw, mode)))
     halves_path = _write_counts_stage(store, halves)
-    return _finish(spark, store, halves_path, report)
+    return _finish(spark, store, halves_path, report, estimator, half)
 
 
-def run_documents_job(spark: SparkSession, input_path: str, output: str, n: int = 3) -> JobReport:
+def run_documents_job(spark: SparkSession, input_path: str, output: str, n: int = 3,
+                      estimator: str = POOLED, half: int = 0) -> JobReport:
     """Documents (parquet with doc_id, text) in; word n-grams split by ``doc_id`` parity."""
-    _require_new(spark, output)
-    store = RunStore(spark, output)
+    store = _start_run(spark, output, estimator, half)
     docs = spark.read.parquet(input_path).select("doc_id", "text")
     halves_path = _write_counts_stage(store, counts.half_counts(extract_ngrams(docs, n)))
-    return _finish(spark, store, halves_path, JobReport(output))
+    return _finish(spark, store, halves_path, JobReport(output), estimator, half)
 
 
 def resume_run(spark: SparkSession, output: str) -> JobReport:
-    """Finish a stopped run from its written half counts, without reading the input again.
+    """Finish a stopped run from its written half counts, with its own estimator, without reading the input again.
 
     Stages after the half counts are written again as new attempts, so any
     partial output of the stopped run is superseded, not reused.
@@ -155,8 +165,9 @@ def resume_run(spark: SparkSession, output: str) -> JobReport:
     halves_path = store.complete(HALF_COUNTS)
     if halves_path is None:
         raise FileNotFoundError(f"run {output} has no complete half counts; start it again from the input")
-    report = JobReport(output)
-    return _finish(spark, store, halves_path, report)
+    path = f"{output}/settings.json"
+    settings = json.loads(read_text(spark, path)) if path_exists(spark, path) else {}
+    return _finish(spark, store, halves_path, JobReport(output), **settings)
 
 
 def read_model_text(spark: SparkSession, run: str) -> DataFrame:
@@ -188,7 +199,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=["records", "lines", "documents", "resume"])
     parser.add_argument("paths", nargs="+", help="INPUT OUTPUT, or RUN_DIR for resume")
     parser.add_argument("--mode", choices=[record_src.STRICT, record_src.DROP], default=record_src.STRICT)
-    parser.add_argument("--estimator", choices=[POOLED, HELD_OUT], default=POOLED, help="records job only")
+    parser.add_argument("--estimator", choices=[POOLED, HELD_OUT], default=POOLED, help="how classes get their probability")
     parser.add_argument("--half", type=int, choices=[0, 1], default=0, help="half trained on by the held-out estimator")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("twofold").getOrCreate()
@@ -197,9 +208,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "records":
         report = run_records_job(spark, args.paths[0], args.paths[1], args.mode, args.estimator, args.half)
     elif args.job == "lines":
-        report = run_lines_job(spark, args.paths[0], args.paths[1], args.mode)
+        report = run_lines_job(spark, args.paths[0], args.paths[1], args.mode, args.estimator, args.half)
     else:
-        report = run_documents_job(spark, args.paths[0], args.paths[1])
+        report = run_documents_job(spark, args.paths[0], args.paths[1], estimator=args.estimator, half=args.half)
     print(report.as_json())
     return 0
 

@@ -31,6 +31,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing an earlier one of that name."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 class RunStore:
     """Stages of one model run under ``root``."""
 

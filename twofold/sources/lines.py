@@ -65,7 +65,7 @@ def parse_ngram_records(lines: DataFrame, mode: str = DROP) -> DataFrame:
         fail = F.raise_error(
             F.concat(F.lit("unparsable line "), F.col("line_id").cast("string"), F.lit(": "), F.col("reason"))
         )
-        typed = typed.withColumn("cnt", F.when(F.col("reason").isNotNull(), fail.cast("bigint")).otherwise(F.col("cnt")))
+        typed = typed.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(fail.cast("boolean")))
     elif mode == DROP:
         typed = typed.where(F.col("reason").isNull())
     else:

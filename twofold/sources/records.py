@@ -58,11 +58,13 @@ def valid_records(records: DataFrame, mode: str = DROP) -> DataFrame:
         return records.where(is_valid())
     if mode != STRICT:
         raise ValueError(f"unknown mode {mode!r}; use 'strict' or 'drop'")
-    guard = F.when(
-        invalid_reason().isNotNull(),
-        F.raise_error(F.concat(F.lit("invalid record "), F.col("record_id").cast("string"), F.lit(": "), invalid_reason())),
-    )
-    return records.withColumn("match_count", F.coalesce(guard.cast("bigint"), F.col("match_count")))
+    return records.where(_no_error(invalid_reason()))
+
+
+def _no_error(reason: Column) -> Column:
+    """True, or a failure of the job where there is a reason. As a filter it cannot be pruned."""
+    message = F.concat(F.lit("invalid record "), F.coalesce(F.col("record_id").cast("string"), F.lit("")), F.lit(": "), reason)
+    return F.when(reason.isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
 
 
 def validate_records(records: DataFrame, mode: str = DROP) -> DataFrame:
@@ -72,10 +74,5 @@ def validate_records(records: DataFrame, mode: str = DROP) -> DataFrame:
     """
     bad = records.select("record_id", invalid_reason().alias("reason")).where(F.col("reason").isNotNull())
     if mode == STRICT:
-        return bad.select(
-            "record_id",
-            F.raise_error(F.concat(F.lit("invalid record "), F.col("record_id").cast("string"), F.lit(": "), F.col("reason")))
-            .cast("string")
-            .alias("reason"),
-        )
+        return bad.where(_no_error(F.col("reason")))
     return bad

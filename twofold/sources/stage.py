@@ -32,7 +32,7 @@ POSITION = ["run_id", "part_file", "line_no"]
 
 # A double as Java writes and reads it: optional sign, then NaN, Infinity,
 # or decimal digits with an optional point and exponent.
-JAVA_DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+JAVA_DOUBLE_PATTERN = r"\A[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
 def _fields(line: Column) -> Column:

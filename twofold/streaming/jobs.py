@@ -32,10 +32,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        try:
-            spark.conf.set(key, ROCKSDB)
-        except Exception:
-            pass
+        spark.conf.set(key, ROCKSDB)
 
 
 def _start(df: DataFrame, checkpoint: str, batch_fn, output_mode: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -59,7 +56,7 @@ def start_half_counts(records: DataFrame, out: str, checkpoint: str, trigger: di
     """
     spark = records.sparkSession
     use_rocksdb_state(spark)
-    table = VersionedTable(spark, out)
+    table = VersionedTable(spark, out, owner=checkpoint)
     halves = counts.half_counts(split_halves_by_id(record_src.valid_records(records)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +74,7 @@ def start_dedupe_records(records: DataFrame, out: str, checkpoint: str, trigger:
     """
     spark = records.sparkSession
     use_rocksdb_state(spark)
-    table = VersionedTable(spark, out)
+    table = VersionedTable(spark, out, owner=checkpoint)
     first = records.dropDuplicates(["record_id"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -89,8 +86,8 @@ def start_dedupe_records(records: DataFrame, out: str, checkpoint: str, trigger:
 def start_parse_lines(lines: DataFrame, out: str, quarantine: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Parse raw lines as they arrive: good records to ``out``, bad lines to ``quarantine``."""
     spark = lines.sparkSession
-    good_table = VersionedTable(spark, out)
-    bad_table = VersionedTable(spark, quarantine)
+    good_table = VersionedTable(spark, out, owner=checkpoint)
+    bad_table = VersionedTable(spark, quarantine, owner=checkpoint)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         classified = line_src.classify_lines(batch).persist()
@@ -121,7 +118,7 @@ def start_hourly_load_counts(records: DataFrame, out: str, checkpoint: str, trig
         F.coalesce(F.sum(F.when(valid, F.col("match_count"))), F.lit(0).cast("bigint")).alias("occurrences"),
     )
     out_df = hourly.select(F.col("w.start").alias("hour_start"), "rows", "valid_rows", "occurrences")
-    table = VersionedTable(records.sparkSession, out)
+    table = VersionedTable(records.sparkSession, out, owner=checkpoint)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.publish(batch, batch_id)
@@ -141,9 +138,9 @@ def start_model_refresh(
     published only after it is fully written.
     """
     spark = records.sparkSession
-    halves_table = VersionedTable(spark, f"{out}/half_counts")
-    model_table = VersionedTable(spark, f"{out}/model")
-    bad_table = VersionedTable(spark, quarantine or f"{out}/quarantine")
+    halves_table = VersionedTable(spark, f"{out}/half_counts", owner=checkpoint)
+    model_table = VersionedTable(spark, f"{out}/model", owner=checkpoint)
+    bad_table = VersionedTable(spark, quarantine or f"{out}/quarantine", owner=checkpoint)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         bad_table.publish(record_src.validate_records(batch), batch_id)
@@ -173,7 +170,7 @@ def start_answer_requests(
     """
     spark = requests.sparkSession
     ranked = materialize(rank_in_context(model.select("ngram", "w1", "w2", "p")).drop("position"))
-    table = VersionedTable(spark, out)
+    table = VersionedTable(spark, out, owner=checkpoint)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         if table.complete_path(batch_id) is not None:
