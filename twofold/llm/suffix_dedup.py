@@ -20,6 +20,7 @@ from functools import cmp_to_key
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +28,13 @@ from twofold.llm.text import chunks, mix, utf8
 from twofold.session import materialize
 
 LENGTH = 100
-SEED = 32
+SEED = 24
 PLACES = LENGTH - SEED + 1
+SLICE_BYTES = 1 << 20  # anchors are compared in slices of about so much text
+SETTLED = 255  # stands for the anchor of a stretch that appeared before
 BASE = 0x9E3779B97F4A7C15 | 1
 WORD = (1 << 64) - 1
-STRETCH = "key long, span long, doc_id long, start int, strings short, anchor short"
+STRETCH = "key long, span long, doc_id long, place long"
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -77,6 +80,15 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return rows, first - offsets[rows], last - first + 1, anchor[first] - first, value[anchor[first]], spans
 
 
+def _pack(start: np.ndarray, strings: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Where a stretch lies, in one number: start, number of strings, place of the anchor."""
+    return (start << 16) | (strings << 8) | anchor
+
+
+def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return place >> 16, (place >> 8) & 255, place & 255
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All stretches. A repeat within the batch is settled here and keeps no anchor to meet others by."""
     for batch in chunks(batches):
@@ -91,26 +103,24 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "key": route.view(np.int64),
                 "span": span.view(np.int64),
                 "doc_id": doc_id,
-                "start": start.astype(np.int32),
-                "strings": strings.astype(np.int16),
-                "anchor": np.where(again, -1, anchor).astype(np.int16),
+                "place": _pack(start, strings, np.where(again, SETTLED, anchor)),
             }
         )
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches that appeared before (anchor -1), and first ones that share their anchor with another."""
+    """Stretches that appeared before (marked as settled), and first ones that share their anchor with another."""
     read = [b for b in batches if b.num_rows]
     if not read:
         return
     table = {name: np.concatenate([b[name].to_numpy() for b in read]) for name in read[0].schema.names}
-    known = table["anchor"] < 0
+    known = table["place"] & 255 == SETTLED
     order = np.flatnonzero(~known)
-    order = order[np.lexsort([table[x][order] for x in ("start", "doc_id", "span", "key")])]
+    order = order[np.lexsort([table[x][order] for x in ("place", "doc_id", "span", "key")])]
     key, span = table["key"][order], table["span"][order]
     same_key = np.concatenate([[False], key[1:] == key[:-1], [False]])
     again = same_key[:-1] & np.concatenate([[False], span[1:] == span[:-1]])
-    table["anchor"][order[again]] = -1
+    table["place"][order[again]] |= SETTLED
     firsts, first_keys = order[~again], key[~again]
     beside = np.concatenate([[False], first_keys[1:] == first_keys[:-1], [False]])
     kept = np.concatenate([np.flatnonzero(known), order[again], firsts[beside[1:] | beside[:-1]]])
@@ -153,26 +163,35 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     read = [b for b in batches if b.num_rows]
     if not read:
         return
-    table = pa.Table.from_batches(read).sort_by([("key", "ascending"), ("doc_id", "ascending"), ("start", "ascending")])
-    key, doc_id, start, strings, anchor = (table[x].to_numpy().astype(np.int64) for x in ("key", "doc_id", "start", "strings", "anchor"))
+    table = pa.Table.from_batches(read).sort_by([("key", "ascending"), ("doc_id", "ascending"), ("place", "ascending")])
+    key, done = table["key"].to_numpy(), np.cumsum(pc.binary_length(table["piece"]).to_numpy())
+    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    cuts = starts[np.concatenate([[True], np.diff(done[starts] // SLICE_BYTES) > 0])].tolist()
+    for a, b in zip(cuts, [*cuts[1:], len(key)]):
+        yield _repeated_strings(table.slice(a, b - a))
+
+
+def _repeated_strings(table: pa.Table) -> pa.RecordBatch:
+    key, doc_id, place = (table[x].to_numpy() for x in ("key", "doc_id", "place"))
+    start, strings, anchor = _unpack(place)
     pieces = table["piece"].to_pylist()
     sizes = np.array([len(x) for x in pieces])
     at = np.cumsum(sizes) - sizes
     right, after = _sorted_depths(b"".join(pieces), (at + anchor).tolist(), (at + sizes).tolist(), key)
     left, before = _sorted_depths(b"".join(x[::-1] for x in pieces), (at + sizes - anchor).tolist(), (at + sizes).tolist(), key)
     found = []
-    for place in range(PLACES):
-        # Strings whose anchor lies `place` bytes in: equal up to the anchor and from it on.
-        held = np.flatnonzero((place <= anchor) & (place > anchor - strings))
+    for ahead_of in range(PLACES):
+        # Strings that start so many bytes ahead of the anchor: equal up to the anchor and from it on.
+        held = np.flatnonzero((ahead_of <= anchor) & (ahead_of > anchor - strings))
         ahead, behind = np.zeros(len(key), np.int64), np.zeros(len(key), np.int64)
-        ahead[right] = np.cumsum(after < LENGTH - place)
-        behind[left] = np.cumsum(before < place)
+        ahead[right] = np.cumsum(after < LENGTH - ahead_of)
+        behind[left] = np.cumsum(before < ahead_of)
         order = held[np.lexsort((held, behind[held], ahead[held]))]
         again = (ahead[order[1:]] == ahead[order[:-1]]) & (behind[order[1:]] == behind[order[:-1]])
         rows = order[1:][again]
-        found.append((doc_id[rows], start[rows] + anchor[rows] - place))
+        found.append((doc_id[rows], start[rows] + anchor[rows] - ahead_of))
     doc, first = (np.concatenate(x) for x in zip(*found))
-    yield pa.record_batch({"doc_id": doc, "first": first, "last": first + LENGTH})
+    return pa.record_batch({"doc_id": doc, "first": first, "last": first + LENGTH})
 
 
 def _slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,11 +201,11 @@ def _slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = batch["open"]
         rows = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
         held = lists.flatten()
-        start, strings = (held.field(x).to_numpy().astype(np.int64) for x in ("start", "strings"))
+        start, strings, _ = _unpack(held.field("place").to_numpy())
         first, raw = offsets[rows] + start, data.tobytes()
         pieces = [raw[a:b] for a, b in zip(first, first + strings + LENGTH - 1)]
-        columns = {x: held.field(x) for x in ("key", "start", "strings", "anchor")}
-        yield pa.record_batch(columns | {"doc_id": batch["doc_id"].take(pa.array(rows)), "piece": pa.array(pieces, pa.binary())})
+        columns = {"key": held.field("key"), "doc_id": batch["doc_id"].take(pa.array(rows)), "place": held.field("place")}
+        yield pa.record_batch(columns | {"piece": pa.array(pieces, pa.binary())})
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,9 +232,11 @@ def _ranges(docs: DataFrame) -> DataFrame:
     """One row per document with anything to remove: doc_id and the byte ranges, which may overlap."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     settled = materialize(docs.mapInArrow(_cut, STRETCH).repartition(parts, "key").mapInArrow(_settle, STRETCH))
-    whole = settled.where("anchor < 0").selectExpr("doc_id", "bigint(start) as first", f"bigint(start + strings + {LENGTH - 1}) as last")
-    opened = settled.where("anchor >= 0").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "strings", "anchor")).alias("open"))
-    pieces = docs.join(opened, "doc_id").mapInArrow(_slice, "key long, start int, strings short, anchor short, doc_id long, piece binary")
+    settled = settled.withColumn("known", F.col("place").bitwiseAND(255) == SETTLED)
+    first, strings = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(255)
+    whole = settled.where("known").select("doc_id", first.alias("first"), (first + strings + LENGTH - 1).alias("last"))
+    opened = settled.where("not known").groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("open"))
+    pieces = docs.join(opened, "doc_id").mapInArrow(_slice, "key long, doc_id long, place long, piece binary")
     partly = pieces.repartition(parts, "key").mapInArrow(_compare, "doc_id long, first long, last long")
     return whole.unionByName(partly).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
@@ -224,12 +245,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Every document without the bytes that appeared before.
 
     Texts are UTF-8 bytes and strings never cross documents; null counts as
-    empty. Strings are judged on the input, not on what is left. Needs doc_id,
-    which must be unique and not null, and text; other columns are ignored.
+    empty. Strings are judged on the input, not on what is left. Needs text
+    and a unique doc_id; rows without one have no place in the order and are left
+    out. Other columns are ignored.
     Returns doc_id, n_bytes, n_removed, spans (the maximal removed runs as
     [first, end]) and kept, the remaining bytes. These may end within a
     character, as a run can start or end in one.
     """
-    docs = docs.select("doc_id", "text")
+    # The same filter on both sides lets Spark shuffle the texts once for both joins.
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
     joined = docs.join(_ranges(docs), "doc_id", "left")
     return joined.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, spans array<array<long>>, kept binary")
