@@ -28,14 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.llm.components import components
-from twofold.llm.text import LOWER, chunks, mix, utf8, words
+from twofold.llm.text import LOWER, chunks, gather, mix, utf8, words
 from twofold.session import materialize
 
 WIDTH = 5
 #: Similarity as a fraction, so that comparisons stay in whole numbers.
 OVER, UNDER = 3, 4
 RADIUS = 1 - OVER / UNDER
-COMMON = 1000  # a shingle is common when one in so many documents, and at least 64, hold it
+COMMON = 2000  # a shingle is common when one in so many documents, and at least 64, hold it
 BLOCK_BYTES = 32 << 20
 PIVOTS = 64
 _TOP = np.uint64(1 << 63)
@@ -46,8 +46,9 @@ def _shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8(batch["text"])
     found = words(LOWER[data], offsets)
     rows, at, hashes = found.windows(WIDTH)
-    last = np.minimum(at + WIDTH, found.first[rows + 1]) - 1
-    length = np.minimum(found.ends[last] - found.starts[at], 255).astype(np.uint64)
+    letters = np.concatenate([[0], np.cumsum(found.ends - found.starts)])
+    length = letters[np.minimum(at + WIDTH, found.first[rows + 1])] - letters[at]
+    length = np.minimum(length, 255).astype(np.uint64)
     keys = ((np.uint64(255) - length) << np.uint64(55)) | (hashes >> np.uint64(9))
     return keys, np.searchsorted(rows, np.arange(len(offsets)))
 
@@ -116,18 +117,21 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     read = [b for b in batches if b.num_rows]
     if not read:
         return
-    key, kind, size = (np.concatenate([b[name].to_numpy() for b in read]) for name in ("key", "class", "size"))
+    key, kind, size, place = (np.concatenate([b[name].to_numpy() for b in read]) for name in ("key", "class", "size", "place"))
     order = np.lexsort((kind, size, key))
-    key, kind, size = key[order], kind[order], size[order]
+    key, kind, size, place = key[order], kind[order], size[order], place[order]
     new = np.concatenate([[True], (key[1:] != key[:-1]) | (kind[1:] != kind[:-1])])
-    key, kind, size = key[new], kind[new], size[new]
+    key, kind, size, left = key[new], kind[new], size[new], (size - place)[new]
     starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     ends = np.repeat(np.append(starts[1:], len(key)), np.diff(np.append(starts, len(key))))
     live, gap, found = np.arange(len(key)), 1, []
     while len(live):
         live = live[live + gap < ends[live]]
         live = live[size[live] * UNDER >= OVER * size[live + gap]]
-        found.append((kind[live], kind[live + gap], size[live], size[live + gap]))
+        # At the first shingle that two linked sets share, both still have room for the overlap they need.
+        needed = OVER * (size[live] + size[live + gap])
+        met = live[(OVER + UNDER) * np.minimum(left[live], left[live + gap]) >= needed]
+        found.append((kind[met], kind[met + gap], size[met], size[met + gap]))
         gap += 1
         if sum(len(x[0]) for x in found) > 1_000_000:
             yield _distinct_pairs(found)
@@ -247,23 +251,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             sets = list(_sets(batch, shared.value))
-            window = [x[: len(x) * (UNDER - OVER) // UNDER + 1].view(np.int64) for x in sets]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "size": np.array([len(x) for x in sets], np.int64),
                     "class": pa.array([_class_id(x) if len(x) else None for x in sets], pa.int64()),
-                    "keys": pa.array(window, pa.list_(pa.int64())),
                     "sketch": pa.array([_sketch(x) if len(x) else b"" for x in sets], pa.binary()),
                 }
             )
 
-    described = materialize(docs.mapInArrow(describe, "doc_id long, size long, class long, keys array<long>, sketch binary"))
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            sets = [x for x in _sets(batch, shared.value) if len(x)]
+            size = np.array([len(x) for x in sets], np.int64)
+            window = size * (UNDER - OVER) // UNDER + 1
+            keys = np.concatenate([np.zeros(0, np.uint64), *(x[:n] for x, n in zip(sets, window))]).view(np.int64)
+            kinds = np.array([_class_id(x) for x in sets], np.int64)
+            place = gather(np.zeros(len(sets), np.int64), window)
+            yield pa.record_batch({"key": keys, "class": np.repeat(kinds, window), "size": np.repeat(size, window), "place": place})
+
+    described = materialize(docs.mapInArrow(describe, "doc_id long, size long, class long, sketch binary"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    postings = described.select(F.explode("keys").alias("key"), "class", "size")
+    postings = docs.select("text").mapInArrow(post, "key long, class long, size long, place long")
     # Keys of common shingles are negative. Their few regions may hold a large part of all
     # documents, so they are not gathered: each member is tied to the region's first class.
-    crowded = postings.where("key < 0")
+    crowded = materialize(postings.where("key < 0").select("key", "class"))
     firsts = F.broadcast(crowded.groupBy("key").agg(F.min("class").alias("a")))
     tied = crowded.join(firsts, "key").where("a <> class").select("a", F.col("class").alias("b")).distinct()
     pairs = postings.where("key >= 0").repartition(parts, "key").mapInArrow(_meet, "a long, b long, size_a long, size_b long")
