@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ngram_records", "record_lines", "stage_lines", "context_requests", "documents"]
+TABLES = ["ngram_records", "record_lines", "stage_lines", "context_requests", "documents", "model_lines", "run_files"]
 
 
 @pytest.fixture(scope="session")

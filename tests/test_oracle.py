@@ -11,9 +11,13 @@ from tests.conftest import _norm, assert_same_rows, sf_dir, sql_rows
 from twofold.plans import context_queries as cq
 from twofold.plans import model_queries as mq
 from twofold.plans import quality_queries as qq
+from twofold.plans import run_queries as rq
 from twofold.plans import stage_queries as sq
 
 CASES = {
+    "run_stage_status": (rq.run_stage_status, rq.RUN_STAGE_STATUS_SQL),
+    "model_text_scan": (rq.model_text_scan, rq.MODEL_TEXT_SCAN_SQL),
+    "merge_runs_into_model": (rq.merge_runs_into_model, rq.MERGE_RUNS_SQL),
     "build_model": (mq.build_model, mq.BUILD_MODEL_SQL),
     "build_model_from_documents": (mq.build_model_from_documents, mq.BUILD_MODEL_FROM_DOCUMENTS_SQL),
     "build_model_from_lines": (mq.build_model_from_lines, mq.BUILD_MODEL_FROM_LINES_SQL),

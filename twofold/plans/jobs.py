@@ -42,6 +42,7 @@ from twofold.sources import lines as line_src
 from twofold.sources import records as record_src
 from twofold.sources.documents import extract_ngrams
 from twofold.sources.model_text import write_model_tsv
+from twofold.sources.stage import scan_stage
 
 HALF_COUNTS = "half_counts"
 TOTAL = "total"
@@ -155,6 +156,21 @@ def run_documents_job(spark: SparkSession, input_path: str, output: str, n: int
     return _finish(spark, store, halves_path, JobReport(output), estimator, half)
 
 
+def run_merge_job(spark: SparkSession, input_path: str, output: str, run_ids: list[str] | None = None) -> JobReport:
+    """Stage lines (parquet) of earlier runs in; their half counts are added up into a new run.
+
+    ``run_ids`` names the runs to merge, by default all. Malformed lines are left
+    out, and a sum that does not fit fails the job.
+    """
+    store = _start_run(spark, output, POOLED, 0)
+    lines = spark.read.parquet(input_path)
+    if run_ids is not None:
+        lines = lines.where(F.col("run_id").isin(run_ids))
+    entries = scan_stage(lines, HALF_COUNTS)
+    halves_path = _write_counts_stage(store, entries.groupBy("ngram").agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1")))
+    return _finish(spark, store, halves_path, JobReport(output))
+
+
 def resume_run(spark: SparkSession, output: str) -> JobReport:
     """Finish a stopped run from its written half counts, with its own estimator, without reading the input again.
 
