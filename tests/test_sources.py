@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 from twofold.sources import records, stage
 from twofold.sources.lines import parse_ngram_records, read_record_lines
-from twofold.sources.sequence import read_sequencefile_values
+from twofold.sources.sequence import read_sequencefile_lines, read_sequencefile_values
 from twofold.sources.stage import read_stage_text, write_stage
 
 
@@ -26,6 +26,18 @@ def test_sequencefile_values_round_trip(spark):
     assert sorted(r.value for r in back.collect()) == sorted(r.line for r in lines.collect())
 
 
+def test_sequencefile_positions_count_within_each_file_whatever_the_splits(spark):
+    path = fresh("seq")
+    # Large enough for several tasks to share each of the two files.
+    rows = spark.sparkContext.parallelize(range(60_000), 2).map(lambda i: (i, f"{i}\tsome words"))
+    rows.saveAsSequenceFile(path)
+    back = read_sequencefile_lines(spark, path)
+    assert back.rdd.getNumPartitions() > 2
+    places = back.select("line_no", F.split("line", "\t")[0].cast("long").alias("i"))
+    assert back.count() == 60_000
+    assert places.where("line_no <> i % 30000").count() == 0
+
+
 def test_half_count_stage_round_trip_keeps_odd_text(spark):
     # Made-up n-grams with separators the stage layout must keep intact.
     rows = [("and/the x y", 3, 1), ('" a b', 0, 2), ("a:b c d", 5, 0), (" lead", 1, 1), ("é Z a", 2, 2)]

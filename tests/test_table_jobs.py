@@ -6,7 +6,8 @@ import tempfile
 import pytest
 
 from tests.conftest import sf_dir
-from twofold.plans import jobs, table_jobs, tables
+from twofold.plans import jobs, stage_queries, table_jobs, tables
+from twofold.plans.run_store import RunStore
 from twofold.sources.records import RECORD_SCHEMA
 from twofold.streaming.versioned import VersionedTable
 
@@ -65,3 +66,26 @@ def test_a_resumed_held_out_run_keeps_its_estimator(spark):
         assert sorted(tuple(r) for r in jobs.read_model_text(spark, run).collect()) == before
     with pytest.raises(FileExistsError):
         jobs.run_records_job(spark, source, run)
+
+
+def test_a_model_comes_out_of_sequencefiles(spark):
+    # Made-up counted lines; the third has no readable count but still takes a position.
+    lines = ["a b c\t1990\t3\t1", "a b c\t1991\t2\t1", "a b d\t1990\tmany\t1", "a b d\t1990\t4\t1", "a b e\t1990\t2\t1"]
+    base = fresh()
+    spark.sparkContext.parallelize(list(enumerate(lines)), 1).saveAsSequenceFile(f"{base}/seq")
+    with pytest.raises(Exception, match="unparsable line 2"):
+        jobs.run_sequencefiles_job(spark, f"{base}/seq", f"{base}/strict")
+    report = jobs.run_sequencefiles_job(spark, f"{base}/seq", f"{base}/run", "drop", "held_out", 0)
+    assert (report.n_total, report.rejected) == (11, 1)
+    halves = spark.read.parquet(RunStore(spark, f"{base}/run").complete("half_counts"))
+    assert sorted(tuple(r) for r in halves.collect()) == [("a b c", 3, 2), ("a b d", 0, 4), ("a b e", 2, 0)]
+    assert jobs.read_model_text(spark, f"{base}/run").count() == 3
+
+
+def test_unwritable_ngrams_are_stored_beside_the_text(spark):
+    base = fresh()
+    # The second n-gram is made up to hold a TAB, which a text line cannot keep.
+    rows = [(1, "s", 1, "a b c", 1990, 3, 1, None), (2, "s", 2, "x\ty z", 1990, 5, 1, None)]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{base}/ngram_records.parquet")
+    assert stage_queries.write_model_tsv(spark, base, f"{base}/model").count() == 1
+    assert [r.ngram for r in spark.read.parquet(f"{base}/model-rejected").collect()] == ["x\ty z"]

@@ -215,16 +215,19 @@ def normalized_next_word(model: DataFrame) -> DataFrame:
 def context_entropy(model: DataFrame) -> DataFrame:
     """``(w1, w2, n_next, entropy_bits)``; null entropy when the context's p sum is 0.
 
-    The rows are normalised first, then ``-sum(q log2 q)`` is taken per
-    context by a grouped sum, which Spark combines in each task before the
-    shuffle.
+    With ``q = p / S`` and S the context's sum of p, ``-sum(q log2 q)`` equals
+    ``log2 S - sum(p log2 p) / S``: one grouped aggregate, which Spark combines in
+    each task before the shuffle. Rounding is kept within 0 and ``log2 n_next``.
     """
-    q = normalized_next_word(model)
-    term = F.when(F.col("q") > 0, F.col("q") * F.log2(F.col("q"))).otherwise(F.lit(0.0))
-    return q.groupBy(*CONTEXT).agg(
+    positive = F.col("p") > 0
+    sums = model.groupBy(*CONTEXT).agg(
         F.count(F.lit(1)).alias("n_next"),
-        F.when(F.max("q").isNotNull(), F.greatest(-F.sum(term), F.lit(0.0))).alias("entropy_bits"),
+        F.count(F.when(positive, F.lit(1))).alias("_n"),
+        F.sum("p").alias("_s"),
+        F.sum(F.when(positive, F.col("p") * F.log2("p"))).alias("_plogp"),
     )
+    bits = F.greatest(F.lit(0.0), F.least(F.log2("_n"), F.log2("_s") - F.try_divide("_plogp", "_s")))
+    return sums.select(*CONTEXT, "n_next", F.when(F.col("_s") > 0, bits).alias("entropy_bits"))
 
 
 def hot_contexts(model: DataFrame, freq: DataFrame | None = None, top: int = 20) -> DataFrame:

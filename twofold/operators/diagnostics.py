@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twofold.operators.context import extract_context
+from twofold.operators.estimate import attach_probability
 
 
 def zero() -> F.Column:
@@ -18,16 +19,18 @@ def model_summary(scored: DataFrame, probs: DataFrame, n_total: int) -> DataFram
 
     ``scored`` is ``(ngram, r, p)`` for every n-gram; the model rows are
     those of two or more words.  A row is unclassed when no class has its r.
+    The rows are summed up per r first, so that the join has one row per class
+    on either side.
     """
     classes = probs.select("r", F.col("p").alias("_cp"), F.lit(True).alias("_has"))
-    rows = extract_context(scored).select("ngram", "r", "p").join(F.broadcast(classes), "r", "left")
-    agg = rows.agg(
-        F.count(F.lit(1)).alias("model_rows"),
-        F.count(F.when(F.col("r") == 1, F.lit(1))).alias("rows_r1"),
+    per_r = extract_context(scored).groupBy("r").agg(F.count(F.lit(1)).alias("_n"), F.sum("p").alias("_p"))
+    agg = per_r.join(classes, "r", "left").agg(
+        F.coalesce(F.sum("_n"), zero()).alias("model_rows"),
+        F.coalesce(F.sum(F.when(F.col("r") == 1, F.col("_n"))), zero()).alias("rows_r1"),
         F.max("r").alias("max_r"),
-        F.count(F.when(F.col("_has").isNull(), F.lit(1))).alias("unclassed_rows"),
-        F.count(F.when(F.col("_has") & (F.col("_cp") == 0.0), F.lit(1))).alias("zero_class_rows"),
-        F.coalesce(F.sum("p"), F.lit(0.0)).alias("p_sum"),
+        F.coalesce(F.sum(F.when(F.col("_has").isNull(), F.col("_n"))), zero()).alias("unclassed_rows"),
+        F.coalesce(F.sum(F.when(F.col("_cp") == 0.0, F.col("_n"))), zero()).alias("zero_class_rows"),
+        F.coalesce(F.sum("_p"), F.lit(0.0)).alias("p_sum"),
     )
     return agg.select(
         F.lit(int(n_total)).cast("bigint").alias("n_total"),
@@ -44,7 +47,8 @@ def model_summary(scored: DataFrame, probs: DataFrame, n_total: int) -> DataFram
 def unclassed_ngrams(halves: DataFrame, probs: DataFrame) -> DataFrame:
     """``(ngram, c0, c1, r)`` with ``r > 0`` and no pooled class equal to r."""
     freq = halves.select("ngram", "c0", "c1", (F.col("c0") + F.col("c1")).alias("r")).where(F.col("r") > 0)
-    return freq.join(F.broadcast(probs.select("r")), "r", "left_anti").select("ngram", "c0", "c1", "r")
+    marked = attach_probability(freq, probs.select("r", F.lit(1.0).alias("p")))
+    return marked.where("p = 0").select("ngram", "c0", "c1", "r")
 
 
 def frequent_ngrams_top(scored: DataFrame, top: int = 100) -> DataFrame:

@@ -33,7 +33,8 @@ def _n_total_column(n_total: DataFrame | Column | int) -> Column:
     return F.lit(int(n_total)).cast("bigint")
 
 
-def _ratio(t_r: Column, n_r: Column, n_total: Column) -> Column:
+def class_probability(t_r: Column, n_r: Column, n_total: Column) -> Column:
+    """``(t_r / n_r) / n_total`` in this order; 0.0 when a divisor is 0 or the class is missing."""
     per_class = F.try_divide(t_r.cast("double"), n_r.cast("double"))
     return F.coalesce(F.try_divide(per_class, n_total.cast("double")), F.lit(0.0))
 
@@ -45,13 +46,13 @@ def deleted_estimate(pooled: DataFrame, n_total: DataFrame | Column | int) -> Da
     column or a number.
     """
     n = _n_total_column(n_total)
-    return pooled.select("r", _ratio(F.col("t_r"), F.col("n_r"), n).alias("p"))
+    return pooled.select("r", class_probability(F.col("t_r"), F.col("n_r"), n).alias("p"))
 
 
 def held_out_estimate(stats: DataFrame, n_total: DataFrame | Column | int) -> DataFrame:
     """``(half, r, p)``: one-direction estimate for each half's own classes."""
     n = _n_total_column(n_total)
-    return stats.select("half", "r", _ratio(F.col("t_r"), F.col("n_r"), n).alias("p"))
+    return stats.select("half", "r", class_probability(F.col("t_r"), F.col("n_r"), n).alias("p"))
 
 
 def attach_probability(

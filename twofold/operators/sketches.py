@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twofold.session import materialize
+
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
@@ -51,10 +53,11 @@ def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
 
 def _partition_summary(k: int):
     def summarize(batches):
-        parts, held = [], 0
+        parts, held, total = [], 0, 0
         acc = pd.Series(dtype="int64")
         for pdf in batches:
             part = pdf.groupby("ngram", sort=False)["match_count"].sum()
+            total += int(part.sum())
             parts.append(part)
             held += len(part)
             if held > 4 * k:
@@ -63,6 +66,7 @@ def _partition_summary(k: int):
         acc = _misra_gries(pd.concat([acc, *parts]).groupby(level=0, sort=False).sum(), k)
         if len(acc):
             yield pd.DataFrame({"ngram": acc.index.astype(object), "cnt": acc.to_numpy().astype("int64")})
+        yield pd.DataFrame({"ngram": pd.Series([None], dtype=object), "cnt": [total]})
 
     return summarize
 
@@ -78,13 +82,14 @@ def approx_heavy_hitters(valid: DataFrame, share: float = 0.001, counters: int =
     the share is found, and none below 0.95 of it.  Per-batch sums are
     buffered and compacted only when they hold more than 4 x counters
     n-grams, so each row is aligned against the counters a bounded number
-    of times.  Only the summaries, not the records, are shuffled.
+    of times.  Only the summaries, not the records, are shuffled.  Each task
+    adds its share of N in a row without an n-gram, so the records are read once.
     """
     rows = valid.select("ngram", "match_count")
-    total = rows.agg(F.coalesce(F.sum("match_count"), F.lit(0).cast("bigint"))).scalar()
     summaries = rows.mapInPandas(_partition_summary(counters), "ngram string, cnt bigint")
-    merged = summaries.groupBy("ngram").agg(F.sum("cnt").alias("_est"))
-    floor = total.cast("double") * F.lit(share) - total.cast("double") / F.lit(counters + 1)
-    return merged.where((F.col("_est") >= floor) & (F.col("_est") > 0)).select(
+    merged = materialize(summaries.groupBy("ngram").agg(F.sum("cnt").alias("_est")))
+    total = merged.where("ngram is null").agg(F.coalesce(F.sum("_est"), F.lit(0))).first()[0]
+    floor = F.lit(total * share - total / (counters + 1))
+    return merged.where(F.col("ngram").isNotNull() & (F.col("_est") >= floor) & (F.col("_est") > 0)).select(
         "ngram", F.col("_est").cast("double").alias("r_estimate")
     )

@@ -2,6 +2,7 @@
 
     python -m twofold.plans.jobs records INPUT OUTPUT [--mode drop] [--estimator held_out --half 0]
     python -m twofold.plans.jobs lines INPUT OUTPUT [--mode drop]
+    python -m twofold.plans.jobs sequencefiles INPUT OUTPUT [--mode drop]
     python -m twofold.plans.jobs documents INPUT OUTPUT
     python -m twofold.plans.jobs resume RUN_DIR
 
@@ -42,8 +43,10 @@ from twofold.sources import lines as line_src
 from twofold.sources import records as record_src
 from twofold.sources.documents import extract_ngrams
 from twofold.sources.model_text import write_model_tsv
+from twofold.sources.sequence import read_sequencefile_lines
 from twofold.sources.stage import scan_stage
 
+LINES = "lines"
 HALF_COUNTS = "half_counts"
 TOTAL = "total"
 CLASS_STATS = "class_stats"
@@ -135,8 +138,24 @@ def run_lines_job(spark: SparkSession, input_path: str, output: str, mode: str =
                   estimator: str = POOLED, half: int = 0) -> JobReport:
     """Raw counted lines (parquet) in; split by the line's position in its shard."""
     store = _start_run(spark, output, estimator, half)
-    report = JobReport(output)
-    raw = line_src.read_record_lines(spark, input_path)
+    return _model_from_lines(spark, store, line_src.read_record_lines(spark, input_path), mode, estimator, half)
+
+
+def run_sequencefiles_job(spark: SparkSession, input_path: str, output: str, mode: str = record_src.STRICT,
+                          estimator: str = POOLED, half: int = 0) -> JobReport:
+    """SequenceFiles of counted lines in; split by the value's position in its file.
+
+    The values are stored once as Parquet in the run folder (``lines``), which all
+    later steps read.
+    """
+    store = _start_run(spark, output, estimator, half)
+    path = store.next_attempt(LINES)
+    read_sequencefile_lines(spark, input_path).write.mode("error").parquet(path)
+    return _model_from_lines(spark, store, spark.read.parquet(path), mode, estimator, half)
+
+
+def _model_from_lines(spark: SparkSession, store: RunStore, raw: DataFrame, mode: str, estimator: str, half: int) -> JobReport:
+    report = JobReport(store.root)
     if mode == record_src.DROP:
         report.rejected = _store_rejected(spark, store, line_src.quarantine_bad_lines(raw))
     if mode == record_src.DROP:
@@ -212,7 +231,7 @@ def read_run_model(spark: SparkSession, run: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m twofold.plans.jobs", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=["records", "lines", "documents", "resume"])
+    parser.add_argument("job", choices=["records", "lines", "sequencefiles", "documents", "resume"])
     parser.add_argument("paths", nargs="+", help="INPUT OUTPUT, or RUN_DIR for resume")
     parser.add_argument("--mode", choices=[record_src.STRICT, record_src.DROP], default=record_src.STRICT)
     parser.add_argument("--estimator", choices=[POOLED, HELD_OUT], default=POOLED, help="how classes get their probability")
@@ -225,6 +244,8 @@ def main(argv: list[str] | None = None) -> int:
         report = run_records_job(spark, args.paths[0], args.paths[1], args.mode, args.estimator, args.half)
     elif args.job == "lines":
         report = run_lines_job(spark, args.paths[0], args.paths[1], args.mode, args.estimator, args.half)
+    elif args.job == "sequencefiles":
+        report = run_sequencefiles_job(spark, args.paths[0], args.paths[1], args.mode, args.estimator, args.half)
     else:
         report = run_documents_job(spark, args.paths[0], args.paths[1], estimator=args.estimator, half=args.half)
     print(report.as_json())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from twofold.operators import compat, counts, estimate
 from twofold.operators import context as ctx_ops
 from twofold.operators import split as split_ops
+from twofold.operators.cross_validation import cross_validate
 from twofold.plans import tables
 from twofold.plans.model import HELD_OUT, POOLED, build_stages, keep, stages_from_halves
 from twofold.sources.documents import extract_ngrams
@@ -137,6 +138,42 @@ FREQUENCY_OF_FREQUENCIES_SQL = (
     RECORD_CHAIN_SQL
     + "\nSELECT r, CAST(COUNT(*) AS BIGINT) AS n_r, CAST(r * COUNT(*) AS BIGINT) AS mass FROM freq WHERE r > 0 GROUP BY r"
 )
+CROSS_VALIDATE_SQL = (
+    "WITH "
+    + TRIGRAM_RECORDS_SQL
+    + r""",
+folds AS (SELECT CAST(unnest(range(5)) AS INTEGER) AS fold),
+folded AS (SELECT ngram, half, (((doc_id >> 1) % 5) + 5) % 5 AS fold FROM valid),
+halves AS (
+  SELECT f.fold, v.ngram, COUNT(*) FILTER (WHERE half = 0) AS c0, COUNT(*) FILTER (WHERE half = 1) AS c1
+  FROM folds f JOIN folded v ON v.fold <> f.fold GROUP BY f.fold, v.ngram
+),
+sides AS (
+  SELECT fold, 0 AS half, c0 AS r, c1 AS other FROM halves WHERE c0 > 0
+  UNION ALL SELECT fold, 1, c1, c0 FROM halves WHERE c1 > 0
+),
+totals AS (SELECT fold, CAST(SUM(r) AS DOUBLE) AS n FROM sides GROUP BY fold),
+classes AS (
+  SELECT 'pooled' AS estimator, fold, r, SUM(other) / COUNT(*) AS mean FROM sides GROUP BY fold, r
+  UNION ALL SELECT 'half' || half, fold, r, SUM(other) / COUNT(*) FROM sides GROUP BY half, fold, r
+),
+estimators AS (SELECT unnest(['pooled', 'half0', 'half1']) AS estimator),
+scored AS (
+  SELECT e.estimator, h.fold, h.ngram, COALESCE(c.mean / t.n, 0.0) AS p
+  FROM halves h CROSS JOIN estimators e JOIN totals t ON t.fold = h.fold
+  LEFT JOIN classes c ON c.estimator = e.estimator AND c.fold = h.fold AND c.r = h.c0 + h.c1
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY estimator, fold, string_split(ngram, ' ')[1], string_split(ngram, ' ')[2] ORDER BY p DESC, ngram) AS rank
+  FROM scored
+)
+SELECT f.fold, e.estimator, COUNT(v.ngram) AS test_trigrams, COUNT(*) FILTER (WHERE p > 0) AS covered,
+       COALESCE(SUM(ln(p)) FILTER (WHERE p > 0), 0.0) AS log_likelihood, COUNT(*) FILTER (WHERE rank = 1) AS top_hits
+FROM folds f CROSS JOIN estimators e LEFT JOIN folded v ON v.fold = f.fold
+LEFT JOIN ranked m ON m.estimator = e.estimator AND m.fold = f.fold AND m.ngram = v.ngram
+GROUP BY f.fold, e.estimator"""
+)
 EXTRACT_TRIGRAMS_SQL = "WITH " + TRIGRAM_RECORDS_SQL + "\nSELECT doc_id, position, ngram, cnt, half FROM valid"
 ESTIMATOR_COMPARISON_SQL = (
     RECORD_CHAIN_SQL
@@ -248,6 +285,11 @@ def build_model_from_documents(spark: SparkSession, root: str) -> DataFrame:
     return build_stages(extract_ngrams(tables.documents(spark, root), 3)).model()
 
 
+def cross_validate_estimators(spark: SparkSession, root: str) -> DataFrame:
+    """Five-fold cross-validation of the pooled and both held-out estimators on the documents' trigrams."""
+    return cross_validate(extract_ngrams(tables.documents(spark, root), 3))
+
+
 def build_model_from_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw counted lines in (drop mode, split by line position), ordered model out."""
     halves = counts.half_counts_of_marked(marked_line_split(tables.lines(spark, root)))

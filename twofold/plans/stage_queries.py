@@ -266,9 +266,13 @@ def incremental_half_counts_merge(spark: SparkSession, root: str, run_id: str |
 
 
 def write_stage_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Half counts written as a text stage to a new folder and read back."""
+    """Half counts written as a text stage to a new folder and read back.
+
+    N-grams that a text line cannot hold are stored as Parquet in ``<folder>-refused``.
+    """
     path = scratch_path(spark, "half-counts-stage")
-    stage_src.write_stage(_record_halves(spark, root), path, stage_src.HALF_COUNTS)
+    refused = stage_src.write_stage(_record_halves(spark, root), path, stage_src.HALF_COUNTS)
+    refused.write.parquet(f"{path}-refused")
     return stage_src.read_stage_text(spark, path, stage_src.HALF_COUNTS)
 
 
@@ -276,10 +280,13 @@ def write_model_tsv(spark: SparkSession, root: str, path: str | None = None) ->
     """Write the model as text lines to a new folder; return the lines with their 1-based positions.
 
     ``path`` defaults to a new folder under the checkpoint folder.  N-grams
-    that a text line cannot hold are left out (see ``ModelText.rejected``).
+    that a text line cannot hold are left out and stored as Parquet in ``<path>-rejected``.
     """
     model = build_stages(split_halves_by_id(valid_records(tables.records(spark, root))), POOLED).model()
-    return write_model_text(model, path or scratch_path(spark, "model-tsv")).lines
+    path = path or scratch_path(spark, "model-tsv")
+    text = write_model_text(model, path)
+    text.rejected.write.parquet(f"{path}-rejected")
+    return text.lines
 
 
 def model_diff_runs(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
