@@ -8,6 +8,7 @@
 
 Each job writes a run folder (see :mod:`twofold.plans.run_store`):
 
+    lines         parquet copy of the values of SequenceFiles
     half_counts   parquet (ngram, c0, c1)         the reusable first stage
     total         json, one row (n_total)
     class_stats   parquet (half, r, t_r, n_r)
