@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.operators import counts, stage_model
+from twofold.operators.snapshots import utc_day
 from twofold.operators.split import split_halves_by_id
 from twofold.plans import table_jobs, tables
 from twofold.plans.model import POOLED, build_stages, stages_from_halves
@@ -255,7 +256,7 @@ def incremental_half_counts_merge(spark: SparkSession, root: str, run_id: str |
     run = run_id if run_id is not None else stage_model.first_run(lines)
     records = tables.records(spark, root)
     if cutoff is None:
-        cut = records.agg(F.date_trunc("day", F.max("loaded_at"))).scalar()
+        cut = records.agg(F.timestamp_seconds(F.unix_date(utc_day(F.max("loaded_at"))).cast("bigint") * 86400)).scalar()
     else:
         cut = F.lit(cutoff).cast("timestamp")
     new = counts.half_counts(split_halves_by_id(valid_records(records.where(F.col("loaded_at") >= cut))))

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from twofold.operators import counts
 from twofold.operators.context import join_requests, rank_in_context
 from twofold.operators.split import split_halves_by_id
-from twofold.operators.stage_model import merge_half_counts
 from twofold.plans.model import stages_from_halves
+from twofold.plans.table_jobs import merge_half_counts_batch
 from twofold.session import materialize
 from twofold.sources import lines as line_src
 from twofold.sources import records as record_src
@@ -145,14 +145,7 @@ def start_model_refresh(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         bad_table.publish(record_src.validate_records(batch), batch_id)
         delta = counts.half_counts(split_halves_by_id(record_src.valid_records(batch)))
-        if halves_table.complete_path(batch_id) is None:
-            prev_version = halves_table.latest()
-            if prev_version is not None and prev_version < batch_id:
-                merged = merge_half_counts(halves_table.read(prev_version), delta)
-            else:
-                merged = delta
-            halves_table.publish(merged, batch_id)
-        halves = halves_table.read(batch_id)
+        halves = merge_half_counts_batch(halves_table, batch_id, delta)
         if model_table.complete_path(batch_id) is None:
             model = stages_from_halves(halves, halves_stored=True).model()
             model_table.publish(model, batch_id)
