@@ -1,8 +1,10 @@
 """Benchmark passages in training documents, also when they were edited.
 
-Runs of ``WIDTH`` words of the test items are seeds. Those that the corpus itself
-rarely holds tie documents to items; around each such place, Smith-Waterman
-alignment of the words measures how much of the item is there.
+Runs of ``WIDTH`` words of the test items are seeds, which tie documents to items.
+Around each such place, Smith-Waterman alignment of the words measures how much of
+the item is there. Frequent seeds count like rare ones, as an item may have leaked
+into much of the corpus. Places that hold too few of the item's words to reach the
+wanted share are not aligned.
 """
 
 from __future__ import annotations
@@ -16,13 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.llm.text import LOWER, Words, chunks, gather, utf8, words
+from twofold.llm.text import LOWER, Words, chunks, gather, mix, utf8, words
 
 WIDTH = 4
-RARE = 0.01  # a seed is rare in up to this share of the documents, or in RARE_DOCS of them
-RARE_DOCS = 100
-LEAST_SEEDS = 3  # an item keeps so many of its rarest seeds even if none is rare
 SLACK = 16
+HITS = 1 << 18  # places where a seed ties a text to an item are handled in parts of about so many
 BLOCK_BYTES = 32 << 20
 CELLS = 2_000_000
 #: Letter case and ASCII punctuation don't count.
@@ -37,7 +37,10 @@ def _words(column: pa.Array) -> Words:
 
 @dataclass
 class Items:
-    """A block of test items: their words, and each seed with its item and place, sorted by hash."""
+    """A block of test items: their words, and each seed with its item and place, sorted by hash.
+
+    ``held`` has a sorted hash of each item with each of its words.
+    """
 
     ids: np.ndarray
     first: np.ndarray
@@ -45,22 +48,19 @@ class Items:
     seeds: np.ndarray
     owner: np.ndarray
     place: np.ndarray
+    held: np.ndarray
 
     @classmethod
     def read(cls, table: pa.Table) -> Items:
         found = _words(table["text"].combine_chunks())
         rows, at, seeds = found.windows(WIDTH)
         order = np.argsort(seeds, kind="stable")
-        return cls(table["item_id"].to_numpy(), found.first, found.hashes, seeds[order], rows[order], (at - found.first[rows])[order])
+        held = np.unique(_with_item(np.repeat(np.arange(len(found.counts)), found.counts), found.hashes))
+        return cls(table["item_id"].to_numpy(), found.first, found.hashes, seeds[order], rows[order], (at - found.first[rows])[order], held)
+
 
-    def keep_rare(self, times: dict[int, int], docs: int) -> None:
-        """Drop seeds that many documents hold, but leave every item its rarest ones."""
-        count = np.array([times.get(x, 0) for x in self.seeds.view(np.int64).tolist()], np.int64)
-        order = np.lexsort((count, self.owner))
-        rank = np.zeros(len(order), np.int64)
-        rank[order] = np.arange(len(order)) - np.searchsorted(self.owner[order], self.owner[order])
-        kept = (count <= max(RARE_DOCS, RARE * docs)) | (rank < LEAST_SEEDS)
-        self.seeds, self.owner, self.place = self.seeds[kept], self.owner[kept], self.place[kept]
+def _with_item(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return mix(hashes + mix(owner.astype(np.uint64) + np.uint64(1)))
 
 
 def align(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -85,54 +85,56 @@ def _padded(hashes: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarr
     return held
 
 
-def _matches(found: Words, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, item and share of the item's words aligned, for each place where a seed ties the two."""
+def _shared_words(found: Words, items: Items, owner: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """How many words of each stretch of text its item holds: no alignment scores higher."""
+    count = np.zeros(len(owner), np.int64)
+    step = max(1, CELLS // int(size.max(initial=1)))
+    for at in range(0, len(owner), step):
+        part = slice(at, at + step)
+        keys = _with_item(np.repeat(owner[part], size[part]), found.hashes[gather(start[part], size[part])])
+        same = items.held[np.minimum(np.searchsorted(items.held, keys), len(items.held) - 1)] == keys
+        count[part] = np.add.reduceat(same.astype(np.int64), np.cumsum(size[part]) - size[part])
+    return count
+
+
+def _matches(found: Words, items: Items, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, item and share of the item's words aligned, for places with at least the share ``least``."""
     rows, at, seeds = found.windows(WIDTH)
     first, last = np.searchsorted(items.seeds, seeds), np.searchsorted(items.seeds, seeds, "right")
-    hits = np.repeat(np.arange(len(rows)), last - first)
-    seed = gather(first, last - first)
-    owner, begins = items.owner[seed], at[hits] - items.place[seed]
+    tied = np.flatnonzero(last > first)
+    rows, at, first, times = rows[tied], at[tied], first[tied], (last - first)[tied]
+    cuts = np.flatnonzero(np.diff(np.cumsum(times) // HITS, prepend=-1)).tolist()
+    for a, b in zip(cuts, [*cuts[1:], len(tied)]):
+        hits, seed = np.repeat(np.arange(a, b), times[a:b]), gather(first[a:b], times[a:b])
+        yield _aligned(found, items, rows[hits], items.owner[seed], at[hits] - items.place[seed], least)
+
+
+def _aligned(found: Words, items: Items, row: np.ndarray, owner: np.ndarray, begins: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # Seeds of one copy lie on nearly the same diagonal: they share an alignment.
-    keys = np.unique(np.stack([rows[hits], owner, begins // SLACK]), axis=1)
+    keys = np.unique(np.stack([row, owner, begins // SLACK]), axis=1)
     row, owner, begins = keys[0], keys[1], keys[2] * SLACK
     length = np.diff(items.first)[owner]
     start = np.maximum(begins - SLACK, found.first[row])
     size = np.minimum(begins + length + 2 * SLACK, found.first[row + 1]) - start
+    able = _shared_words(found, items, owner, start, size) / length >= least
+    row, owner, length, start, size = (x[able] for x in (row, owner, length, start, size))
     score = np.zeros(len(row))
     order, at = np.argsort(length * size), 0
     while at < len(order):
         part = order[at : at + max(1, CELLS // int(size[order[min(at + 1000, len(order) - 1)]]))][:1000]
         score[part] = align(_padded(items.hashes, items.first[owner[part]], length[part]), _padded(found.hashes, start[part], size[part]))
         at += len(part)
-    return row, owner, score / np.maximum(length, 1)
+    near = score / length >= least
+    return row[near], owner[near], (score / length)[near]
 
 
 def _scan(docs: DataFrame, items: Items, least: float) -> DataFrame:
-    spark = docs.sparkSession
-    seeds = spark.sparkContext.broadcast(np.unique(items.seeds))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times, docs_read = np.zeros(len(seeds.value) + 1, np.int64), 0
-        for batch in chunks(batches):
-            docs_read += batch.num_rows
-            rows, _, found = _words(batch["text"]).windows(WIDTH)
-            at = np.searchsorted(seeds.value, found)
-            held = np.flatnonzero(np.append(seeds.value, np.uint64(0))[at] == found)
-            times += np.bincount(np.unique(np.stack([rows[held], at[held]]), axis=1)[1], minlength=len(times))
-        seen = np.flatnonzero(times)
-        yield pa.record_batch({"seed": pa.array(seeds.value[seen].view(np.int64)), "times": times[seen]})
-        yield pa.record_batch({"seed": pa.nulls(1, pa.int64()), "times": [docs_read]})
-
-    counted = docs.select("text").mapInArrow(count, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times"))
-    times = {x.seed: x.times for x in counted.collect()}  # at most one row per seed of the block
-    items.keep_rare(times, times.get(None, 0))
-    shared = spark.sparkContext.broadcast(items)
+    shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            row, owner, share = _matches(_words(batch["text"]), shared.value)
-            near = share >= least
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(row[near])), "item_id": shared.value.ids[owner[near]], "share": share[near]})
+            for row, owner, share in _matches(_words(batch["text"]), shared.value, least):
+                yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(row)), "item_id": shared.value.ids[owner], "share": share})
 
     return docs.select("doc_id", "text").mapInArrow(match, "doc_id long, item_id long, share double")
 
@@ -142,7 +144,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
 
     An alignment's score is the matching words minus those changed, added or
     left out. Items go through the driver in blocks of ``BLOCK_BYTES``; each
-    block is compared with all documents. Items without words match nothing,
+    block is compared with all documents. A copy is found if some run of
+    ``WIDTH`` words is unchanged. Items without words match nothing,
     and null texts hold nothing. Needs doc_id and text, and item_id and text;
     other columns are ignored. Returns doc_id, item_id, share: the best of each pair.
     """
