@@ -28,3 +28,8 @@ def texts(n):
 def test_repeated_rows_stay_once_and_shared_ids_keep_all_texts(corpus):
     a, b, c, d = texts(4)
     assert corpus([(1, a), (1, a), (2, b), (2, c), (2, c), (3, d), (4, d)]) == [1, 2, 2, 3]
+
+
+def test_rows_without_an_id_are_judged_like_others(corpus):
+    a, b, c = texts(3)
+    assert corpus([(None, a), (None, b), (None, b), (None, "too short"), (5, c)]) == [5, None, None]
