@@ -79,6 +79,19 @@ def test_page_layout():
     assert html_text.render(html_text.build_tree(page)) == expected
 
 
+def page_text(page):
+    return html_text.render(html_text.build_tree(page))
+
+
+def test_visible_text_stays():
+    assert page_text("<head><meta charset=utf-8><title>no</title><noscript><img></noscript><style>no</style><p>One<p>two") == "One\n\ntwo"
+    assert page_text("<head><title>no</title> One <b>two</b>") == "One two"
+    seen = ['title="The hidden truth"', 'class="nav hidden md:flex"', 'aria-hidden="true"', "data-x='a style=\"display:none\"'", 'style="color:red"']
+    assert page_text("".join(f"<p {x}>{i}" for i, x in enumerate(seen))) == "0\n\n1\n\n2\n\n3\n\n4"
+    unseen = ["hidden", 'class=a HIDDEN=""', "style='color:red; Display : none !important'", "style=visibility:hidden", 'id="a"hidden']
+    assert page_text("".join(f"<p {x}>{i}" for i, x in enumerate(unseen))) == ""
+
+
 def test_pages_of_any_kind(spark):
     pages = [None, "", "plain", "<div>" * 3000 + "deep", "<p>a</b></p></p>b", "<table><tr></table>", "<textarea>x < y"]
     rows = spark.createDataFrame([(i, x, "t") for i, x in enumerate(pages)], "page_id long, html string, text string")

@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame
 from twofold.llm.text import chunks
 
 TAGS = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=]|$)|aria-hidden\s*=\s*[\"']?true|style\s*=\s*(?:\"[^\"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?")
+MAY_HIDE = re.compile("hidden|style", re.I)
+STYLE = re.compile(r"([\w-]+)\s*:\s*([\w-]*)")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = set("head script style noscript template iframe object svg canvas audio video datalist".split())
 RAW = {x: re.compile(rf"</{x}\s*>", re.I) for x in ("script", "style", "textarea", "title")}
+#: Any other tag, and any text, ends an open head.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 BLOCKS = SPACED | set("html body address article aside dd details dialog div dt fieldset figcaption footer form header hr li main nav section summary caption tr".split())
 #: An opening tag ends these elements if they are open, up to the element that holds them.
@@ -49,6 +53,17 @@ class Node:
     children: list[Node | str] = field(default_factory=list)
 
 
+def _hides(attributes: str) -> bool:
+    """Whether attributes keep an element from being seen. What only screen readers skip is seen."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), "".join(values))
+    style = dict(STYLE.findall(html.unescape(found.get("style", "")).lower()))
+    return "hidden" in found or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 def build_tree(page: str) -> Node:
     """Parse a page; every element ends somewhere, whatever tags are missing."""
     root = Node("html")
@@ -66,6 +81,8 @@ def build_tree(page: str) -> Node:
         found = TAGS.search(page, at)
         end = found.start() if found else len(page)
         if end > at:
+            if open_[-1].tag == "head" and page[at:end].strip():
+                open_.pop()
             open_[-1].children.append(html.unescape(page[at:end]))
         if not found:
             break
@@ -75,11 +92,13 @@ def build_tree(page: str) -> Node:
         if ends:
             close({tag}, {"table"} - {tag} if tag not in ("body",) else set())
             continue
+        if open_[-1].tag == "head" and tag not in IN_HEAD:
+            open_.pop()
         if tag in BLOCKS:
             close({"p"}, {"td", "th", "table", "li", "div", "button"})
         if tag in IMPLIED:
             close(*IMPLIED[tag])
-        node = Node(tag, tag in UNSEEN or bool(HIDDEN.search(rest)))
+        node = Node(tag, tag in UNSEEN or _hides(rest))
         open_[-1].children.append(node)
         if tag in RAW:
             stop = RAW[tag].search(page, at)
