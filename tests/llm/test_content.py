@@ -92,6 +92,13 @@ def test_visible_text_stays():
     assert page_text("".join(f"<p {x}>{i}" for i, x in enumerate(unseen))) == ""
 
 
+def test_all_text_of_a_table_stays():
+    assert page_text("<table><tr><form><td>a<td>b</form></tr><tbody><td>ccc<td>d<tr><td>e</table>") == "a    b\nccc  d\ne"
+    loose = "<table><caption>Name<tr>one <b>two</b><td>a</td>three<td>b</tr>four<tbody>five<tr hidden><td>no</table>end"
+    assert page_text(loose) == "a  b\nName\none two\nthree\nfour\nfive\n\nend"
+    assert page_text("<table><colgroup><col><tr><td>a</table><td>b") == "a\n\nb"
+
+
 def test_pages_of_any_kind(spark):
     pages = [None, "", "plain", "<div>" * 3000 + "deep", "<p>a</b></p></p>b", "<table><tr></table>", "<textarea>x < y"]
     rows = spark.createDataFrame([(i, x, "t") for i, x in enumerate(pages)], "page_id long, html string, text string")

@@ -2,7 +2,8 @@
 
 A page becomes a tree in which missing end tags are supplied. Rendering walks the
 tree: hidden parts are skipped, blocks stand on lines of their own, list items get
-markers, and the cells of a table are aligned in columns.
+markers, and the cells of a table are aligned in columns. Whatever else a table holds
+follows its cells.
 """
 
 from __future__ import annotations
@@ -36,9 +37,8 @@ IMPLIED = {
     "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
-    "tr": ({"tr", "td", "th"}, {"table"}),
-    "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}),
-    "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
+    "tr": ({"tr", "td", "th", "caption", "colgroup"}, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption", "colgroup"}, {"table"})),
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, set()),
 }
@@ -46,12 +46,20 @@ IMPLIED = {
 
 @dataclass
 class Node:
-    """An element with its children: elements and pieces of text."""
+    """An element with its children: elements and pieces of text.
+
+    ``in_grid`` tells that rows or cells of the table around it lie inside.
+    """
 
     tag: str
     hidden: bool = False
+    in_grid: bool = False
     children: list[Node | str] = field(default_factory=list)
 
+    def add(self, tag: str, hidden: bool = False) -> Node:
+        self.children.append(Node(tag, hidden))
+        return self.children[-1]
+
 
 def _hides(attributes: str) -> bool:
     """Whether attributes keep an element from being seen. What only screen readers skip is seen."""
@@ -77,6 +85,17 @@ def build_tree(page: str) -> Node:
                 del open_[depth:]
                 tags = tags - {"p"}
 
+    def place_in_grid(tag: str) -> None:
+        """Supply the row of a cell, and mark what lies between the table and its row or cell."""
+        inner = next((x.tag for x in reversed(open_) if x.tag in ("tr", "table")), "")
+        if tag != "tr" and inner == "table":
+            place_in_grid("tr")
+            open_.append(open_[-1].add("tr"))
+        for node in reversed(open_ if inner else []):
+            if node.tag == "table" or node.in_grid:
+                break
+            node.in_grid = True
+
     while at < len(page):
         found = TAGS.search(page, at)
         end = found.start() if found else len(page)
@@ -98,8 +117,9 @@ def build_tree(page: str) -> Node:
             close({"p"}, {"td", "th", "table", "li", "div", "button"})
         if tag in IMPLIED:
             close(*IMPLIED[tag])
-        node = Node(tag, tag in UNSEEN or _hides(rest))
-        open_[-1].children.append(node)
+        if tag in ("tr", "td", "th"):
+            place_in_grid(tag)
+        node = open_[-1].add(tag, tag in UNSEEN or _hides(rest))
         if tag in RAW:
             stop = RAW[tag].search(page, at)
             node.children.append(html.unescape(page[at : stop.start() if stop else len(page)]) if tag == "textarea" else "")
@@ -136,14 +156,29 @@ class Page:
         return "".join(self.parts)
 
 
-def _cells(table: Node) -> Iterator[list[str]]:
-    """The rendered cells of each row of a table, without those of tables inside."""
-    for child in table.children:
-        if isinstance(child, Node) and not child.hidden:
-            if child.tag == "tr":
-                yield [render(x).replace("\n", " ") for x in child.children if isinstance(x, Node) and x.tag in ("td", "th") and not x.hidden]
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                yield from _cells(child)
+def _grid(table: Node) -> tuple[list[list[str]], list[Node]]:
+    """The rendered cells of each row of a table, and runs of whatever lies between them."""
+    rows: list[list[str]] = []
+    beside: list[Node] = []
+    todo, within = list(reversed(table.children)), False
+    while todo:
+        node = todo.pop()
+        if isinstance(node, Node) and node.hidden:
+            continue
+        if isinstance(node, Node) and (node.tag in ("tr", "td", "th") or node.in_grid):
+            within = False
+            if node.tag in ("td", "th"):
+                rows[-1].append(render(node).replace("\n", " "))
+                continue
+            if node.tag == "tr":
+                rows.append([])
+            todo.extend(reversed(node.children))
+        elif within:
+            beside[-1].children.append(node)
+        elif isinstance(node, Node) or node.strip():
+            beside.append(Node("div", children=[node]))
+            within = True
+    return rows, beside
 
 
 def render(root: Node) -> str:
@@ -171,11 +206,11 @@ def render(root: Node) -> str:
                 page.space = True
             children = node.children
             if node.tag == "table":
-                rows = list(_cells(node))
+                rows, children = _grid(node)
                 widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
                 grid = "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows)
                 page.write(grid.strip("\n"), True)
-                children = [x for x in children if isinstance(x, str) or x.tag not in ("tr", "thead", "tbody", "tfoot")]
+                page.block(1)
             items = iter(range(1, len(children) + 1))
             marks = ["" if isinstance(x, str) or x.tag != "li" else f"{next(items)}." if node.tag == "ol" else "-" for x in children]
             todo.extend((x, mark, kept or node.tag == "pre") for x, mark in zip(reversed(children), reversed(marks)))
