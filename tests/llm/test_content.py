@@ -99,6 +99,12 @@ def test_all_text_of_a_table_stays():
     assert page_text("<table><colgroup><col><tr><td>a</table><td>b") == "a\n\nb"
 
 
+def test_an_end_tag_ends_one_element():
+    assert page_text("<table><tr><td><table><tr><td>in</table></td><td>b<tr><td>c<td>d</table>") == "in  b\nc   d"
+    assert page_text("<ol><li>a<ol><li>b</ol><li>c</ol>") == "1. a\n\n1. b\n\n2. c"
+    assert page_text("<div hidden>no<div>no</div>no</div>yes") == "yes"
+
+
 def test_pages_of_any_kind(spark):
     pages = [None, "", "plain", "<div>" * 3000 + "deep", "<p>a</b></p></p>b", "<table><tr></table>", "<textarea>x < y"]
     rows = spark.createDataFrame([(i, x, "t") for i, x in enumerate(pages)], "page_id long, html string, text string")

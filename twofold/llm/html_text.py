@@ -77,12 +77,15 @@ def build_tree(page: str) -> Node:
     root = Node("html")
     open_, at = [root], 0
 
-    def close(tags: set[str], within: set[str]) -> None:
+    def close(tags: set[str], within: set[str], implied: bool = True) -> None:
+        """End open elements: an end tag the innermost one only, an implied end all of them."""
         for depth in range(len(open_) - 1, 0, -1):
             if open_[depth].tag in within:
                 return
             if open_[depth].tag in tags:
                 del open_[depth:]
+                if not implied:
+                    return
                 tags = tags - {"p"}
 
     def place_in_grid(tag: str) -> None:
@@ -109,7 +112,7 @@ def build_tree(page: str) -> Node:
         if not tag or tag == "html":
             continue
         if ends:
-            close({tag}, {"table"} - {tag} if tag not in ("body",) else set())
+            close({tag}, {"table"} - {tag} if tag not in ("body",) else set(), implied=False)
             continue
         if open_[-1].tag == "head" and tag not in IN_HEAD:
             open_.pop()
