@@ -31,6 +31,14 @@ def test_quality_counts_and_verdicts(spark):
     assert found[len(clean)].failed == ["symbols"] and found[len(texts) - 1].base_failed
 
 
+def test_verdicts_do_not_switch_with_the_size_of_a_source(spark):
+    draw = random.Random(7)
+    make = lambda mark: " ".join(f"w{draw.randrange(1000, 10000)}{mark if i % 4 == 0 else ''}" for i in range(80))
+    rows = [(i, make(""), "en", "large") for i in range(400)] + [(i, make("#"), "en", "small") for i in range(400, 490)]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert judged.where("kept").count() == len(rows)
+
+
 def test_leaks_are_found_when_edited_and_clean_documents_are_not(spark):
     draw = random.Random(4)
     make = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]

@@ -83,8 +83,9 @@ def adaptive_limits(counted: DataFrame) -> DataFrame:
     A limit is the median plus six times the distance from the 10 % quantile to
     the median, plus the rule's slack. It depends only on the lower half of a
     group, so a source may be up to half junk without raising its limits. The
-    quantiles come from KLL sketches: tasks merge them before the shuffle, and a
-    source with fewer than ``SMALL_GROUP`` documents uses its whole language's.
+    quantiles come from KLL sketches, which tasks merge before the shuffle. Those of
+    a source with fewer than ``SMALL_GROUP`` documents are blended with its whole
+    language's: each document adds the same weight to the source's own.
     """
     sketches = [F.kll_sketch_agg_double(F.expr(share)).alias(rule) for rule, (share, _) in RULES.items()]
     groups = counted.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("size"), *sketches)
@@ -92,8 +93,9 @@ def adaptive_limits(counted: DataFrame) -> DataFrame:
     languages = groups.groupBy(F.col("lang").alias("same_lang")).agg(*merged)
 
     def limit(rule: str, slack: float) -> Column:
-        sketch = F.when(F.col("size") < SMALL_GROUP, F.col(f"{rule}_all")).otherwise(F.col(rule))
-        middle, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.1))
+        own = F.least(F.lit(1.0), F.col("size") / SMALL_GROUP)
+        quantile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        middle, low = (own * quantile(rule, q) + (1 - own) * quantile(f"{rule}_all", q) for q in (0.5, 0.1))
         return (middle + 6 * (middle - low) + slack).alias(f"max_{rule}")
 
     joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("same_lang")))
