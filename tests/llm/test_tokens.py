@@ -3,11 +3,13 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
 from twofold.llm import sentence_pieces, simple8b, token_counts, token_files
-from twofold.llm.tokenizers import tokenizer_file
+from twofold.llm.text import utf8
+from twofold.llm.tokenizers import JsonEncoder, tokenizer_file
 
 TEXTS = [
     None, "", " ", "  two  spaces\n\nand lines ", "It's THE end<|endoftext|> x", "a\xa0b \x1c c", "naïve 😀 ﬁ", "w" * 20_000,
@@ -64,3 +66,18 @@ def test_pieces_equal_the_library_and_decode(spark):
     rows = sentence_pieces.encode_documents(frame(spark), tokenizer_file("piece_bpe_32k.model")).collect()
     assert {r.doc_id: r.ids for r in rows} == {i: model.encode(t or "") for i, t in enumerate(TEXTS)}
     assert all(r.restored and r.n_pieces == len(r.ids) for r in rows)
+
+
+def test_ids_do_not_depend_on_the_texts_around():
+    draw = np.random.default_rng(3)
+    parts = ["foo", "\n", "\n\n", " ", "  ", "\t", "Bar's", "x;", "é", "<|endoftext|>", "12", "\r\n", " foo"]
+    texts = ["".join(parts[i] for i in draw.integers(0, len(parts), draw.integers(0, 7))) for _ in range(6000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        content = tokenizer_file(name)
+        expected = Tokenizer.from_str(content.decode()).encode_batch(texts, add_special_tokens=False)
+        for size in (3, 2000):
+            model, found = JsonEncoder(content), []
+            for at in range(0, len(texts) if size > 3 else 600, size):
+                ids, sizes = model.encode(*utf8(pa.array(texts[at : at + size])))
+                found += [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])]
+            assert found == [x.ids for x in expected[: len(found)]]

@@ -10,6 +10,7 @@ from twofold.llm import (
     decontamination,
     html_text,
     jaccard_join,
+    packing,
     quality_model,
     quality_rules,
     sentence_pieces,
@@ -78,3 +79,12 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items, exact or edited."""
     return decontamination.find_leaks(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 4,096 tokens, with a checksum of the stored ids."""
+    path = scratch_path(spark, "pieces")
+    packing.write_pieces(documents(spark, root), path, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096)
+    stored = spark.read.parquet(path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    placed = packing.pack_pieces(stored, 4096)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -92,6 +92,9 @@ class JsonEncoder(UnitEncoder):
             names = self._model.get_vocab(with_added_tokens=True)
             self._widths = np.zeros(max(names.values()) + 1, np.int64)
             self._widths[list(names.values())] = [len(x) for x in names]
+        # A special token that text around it can't change; it stands for itself wherever it occurs.
+        fixed = [x for x in settings["added_tokens"] if x["special"] and not (x["normalized"] or x["single_word"] or x["lstrip"] or x["rstrip"])]
+        self._between = (fixed[0]["content"].encode(), fixed[0]["id"]) if fixed else None
         super().__init__()
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,16 +106,25 @@ class JsonEncoder(UnitEncoder):
         return np.concatenate(ids), np.concatenate(sizes)
 
     def _encode_units(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of single units. Where token widths are known, units that start with white space share calls."""
+        """Ids of single units; many share a call, which is much faster than one call each."""
         if self._widths is None:
-            return self._plain([u.decode() for u in units])
-        # A unit without leading white space would join the one before it, so it starts a call.
-        cuts = [i for i, u in enumerate(units) if not SPACE[u[0]] or i % 200 == 0] + [len(units)]
+            return self._separated(units)
+        # A unit without leading white space, or after one of white space only, would join the one before it: it starts a call.
+        cuts = [i for i, u in enumerate(units) if i % 200 == 0 or not SPACE[u[0]] or units[i - 1].isspace()] + [len(units)]
         ids, _ = self._plain([b"".join(units[a:b]).decode() for a, b in zip(cuts, cuts[1:])])
         ends = np.cumsum(np.fromiter(map(len, units), np.int64, len(units)))
         last = np.searchsorted(np.cumsum(self._widths[ids]), ends) + 1
         return ids, np.diff(np.concatenate([[0], last]))
 
+    def _separated(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of units that share calls with a special token after each of them."""
+        mark, mark_id = self._between or (b"", 0)
+        if not mark or any(mark in u for u in units):
+            return self._plain([u.decode() for u in units])
+        ids, _ = self._plain([mark.join([*units[at : at + 200], b""]).decode() for at in range(0, len(units), 200)])
+        ends = np.flatnonzero(ids == mark_id)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         raw = data.tobytes()
         if UNCLEAR.search(raw):
