@@ -81,3 +81,16 @@ def test_ids_do_not_depend_on_the_texts_around():
                 ids, sizes = model.encode(*utf8(pa.array(texts[at : at + size])))
                 found += [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])]
             assert found == [x.ids for x in expected[: len(found)]]
+
+
+def test_pieces_of_random_texts_equal_the_library(monkeypatch):
+    draw = np.random.default_rng(4)
+    parts = ["the", "a", "in", "tion", " ", "  ", "▁", "\n", "é", "😀", "\0", "er", "s", "1", "xyzzy", ".", "internationalisation"]
+    texts = ["".join(parts[i] for i in draw.integers(0, len(parts), draw.integers(0, 30))) for _ in range(5000)]
+    content = tokenizer_file("piece_bpe_32k.model")
+    expected = sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts, num_threads=1)
+    for long in (48, 0, 5):
+        monkeypatch.setattr(sentence_pieces, "LONG", long)
+        ids, sizes = sentence_pieces.SuffixEncoder(content).encode(*utf8(pa.array(texts)))
+        found = [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert [(t, a, b) for t, a, b in zip(texts, found, expected) if a != b][:3] == []
