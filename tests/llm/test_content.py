@@ -65,6 +65,41 @@ def test_edited_items_in_much_of_the_corpus_are_found(spark, monkeypatch):
     assert {r.share for r in found} == {38 / 40}
 
 
+def best_share(item, text):
+    """Smith-Waterman score over the item's length, cell by cell: match 1, mismatch and gap -1."""
+    above, best = [0] * (len(text) + 1), 0
+    for word in item:
+        here = [0]
+        for i, other in enumerate(text):
+            here.append(max(0, above[i] + (1 if word == other else -1), above[i + 1] - 1, here[i] - 1))
+        above, best = here, max(best, *here)
+    return best / len(item)
+
+
+def test_leaks_equal_a_full_alignment_of_every_pair(spark):
+    draw = random.Random(9)
+    make = lambda n: [f"w{draw.randrange(400)}" for _ in range(n)]
+    items = [make(n) for n in (200, 120, 60, 30, 12, 5, 4, 3, 2, 1)]
+    texts = []
+    for i in range(240):
+        item = list(draw.choice(items))
+        for _ in range(draw.randrange(5)):  # insertions, cuts and changed words of any length
+            at, size = draw.randrange(len(item) + 1), draw.randrange(1 + len(item) // 4)
+            item[at : at + draw.choice([0, size])] = make(draw.choice([0, size]))
+        texts.append(make(draw.randrange(80)) + item + make(draw.randrange(80)))
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            width = min(4, len(item))
+            seeds = {tuple(item[k : k + width]) for k in range(len(item) - width + 1)}
+            if any(tuple(text[k : k + width]) in seeds for k in range(len(text))) and (share := best_share(item, text)) >= 0.5:
+                expected[d, i] = share
+    docs, tests = ([(i, " ".join(t)) for i, t in enumerate(x)] for x in (texts, items))
+    leaks = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(tests, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.share for r in leaks.collect()} == expected
+    assert len(expected) > 200
+
+
 def test_classifier_on_held_out_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{root}/{x}.parquet") for x in ("documents", "labels"))

@@ -1,6 +1,7 @@
 """Benchmark passages in training documents, also when they were edited.
 
-Runs of ``WIDTH`` words of the test items are seeds, which tie documents to items.
+Runs of ``WIDTH`` words of the test items are seeds, which tie documents to items; an
+item with fewer words is a single seed.
 Around each such place, Smith-Waterman alignment of the words measures how much of
 the item is there. Frequent seeds count like rare ones, as an item may have leaked
 into much of the corpus. Places that hold too few of the item's words to reach the
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from twofold.llm.text import LOWER, Words, chunks, gather, mix, utf8, words
 
 WIDTH = 4
-SLACK = 16
 HITS = 1 << 18  # places where a seed ties a text to an item are handled in parts of about so many
 BLOCK_BYTES = 32 << 20
 CELLS = 2_000_000
@@ -39,7 +39,8 @@ def _words(column: pa.Array) -> Words:
 class Items:
     """A block of test items: their words, and each seed with its item and place, sorted by hash.
 
-    ``held`` has a sorted hash of each item with each of its words.
+    ``widths`` has the numbers of words that seeds have. ``held`` has a sorted hash of each
+    item with each of its words.
     """
 
     ids: np.ndarray
@@ -48,6 +49,7 @@ class Items:
     seeds: np.ndarray
     owner: np.ndarray
     place: np.ndarray
+    widths: list[int]
     held: np.ndarray
 
     @classmethod
@@ -56,7 +58,7 @@ class Items:
         rows, at, seeds = found.windows(WIDTH)
         order = np.argsort(seeds, kind="stable")
         held = np.unique(_with_item(np.repeat(np.arange(len(found.counts)), found.counts), found.hashes))
-        return cls(table["item_id"].to_numpy(), found.first, found.hashes, seeds[order], rows[order], (at - found.first[rows])[order], held)
+        return cls(table["item_id"].to_numpy(), found.first, found.hashes, seeds[order], rows[order], (at - found.first[rows])[order], np.unique(np.minimum(found.counts[found.counts > 0], WIDTH)).tolist(), held)
 
 
 def _with_item(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -99,23 +101,30 @@ def _shared_words(found: Words, items: Items, owner: np.ndarray, start: np.ndarr
 
 def _matches(found: Words, items: Items, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Row, item and share of the item's words aligned, for places with at least the share ``least``."""
-    rows, at, seeds = found.windows(WIDTH)
-    first, last = np.searchsorted(items.seeds, seeds), np.searchsorted(items.seeds, seeds, "right")
-    tied = np.flatnonzero(last > first)
-    rows, at, first, times = rows[tied], at[tied], first[tied], (last - first)[tied]
-    cuts = np.flatnonzero(np.diff(np.cumsum(times) // HITS, prepend=-1)).tolist()
-    for a, b in zip(cuts, [*cuts[1:], len(tied)]):
-        hits, seed = np.repeat(np.arange(a, b), times[a:b]), gather(first[a:b], times[a:b])
-        yield _aligned(found, items, rows[hits], items.owner[seed], at[hits] - items.place[seed], least)
+    for width in items.widths:
+        rows, at, seeds = found.windows(width)
+        first, last = np.searchsorted(items.seeds, seeds), np.searchsorted(items.seeds, seeds, "right")
+        tied = np.flatnonzero(last > first)
+        rows, at, first, times = rows[tied], at[tied], first[tied], (last - first)[tied]
+        cuts = np.flatnonzero(np.diff(np.cumsum(times) // HITS, prepend=-1)).tolist()
+        for a, b in zip(cuts, [*cuts[1:], len(tied)]):
+            hits, seed = np.repeat(np.arange(a, b), times[a:b]), gather(first[a:b], times[a:b])
+            yield _aligned(found, items, rows[hits], items.owner[seed], at[hits] - items.place[seed], least)
 
 
 def _aligned(found: Words, items: Items, row: np.ndarray, owner: np.ndarray, begins: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Align items with the text around their seeds; ``begins`` is where an unedited item would begin.
+
+    Each added word costs one, so an item that reaches its share has at most ``spare`` of them.
+    """
+    spare = (np.diff(items.first) * (1 - least)).astype(np.int64) + 1
     # Seeds of one copy lie on nearly the same diagonal: they share an alignment.
-    keys = np.unique(np.stack([row, owner, begins // SLACK]), axis=1)
-    row, owner, begins = keys[0], keys[1], keys[2] * SLACK
+    keys = np.unique(np.stack([row, owner, begins // spare[owner]]), axis=1)
+    row, owner, spare = keys[0], keys[1], spare[keys[1]]
+    begins = keys[2] * spare
     length = np.diff(items.first)[owner]
-    start = np.maximum(begins - SLACK, found.first[row])
-    size = np.minimum(begins + length + 2 * SLACK, found.first[row + 1]) - start
+    start = np.maximum(begins - spare, found.first[row])
+    size = np.minimum(begins + length + 2 * spare, found.first[row + 1]) - start
     able = _shared_words(found, items, owner, start, size) / length >= least
     row, owner, length, start, size = (x[able] for x in (row, owner, length, start, size))
     score = np.zeros(len(row))
@@ -144,8 +153,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
 
     An alignment's score is the matching words minus those changed, added or
     left out. Items go through the driver in blocks of ``BLOCK_BYTES``; each
-    block is compared with all documents. A copy is found if some run of
-    ``WIDTH`` words is unchanged. Items without words match nothing,
+    block is compared with all documents. Every copy with this share is found in which
+    some run of ``WIDTH`` words, or the whole of a shorter item, is unchanged. Items
+    without words match nothing,
     and null texts hold nothing. Needs doc_id and text, and item_id and text;
     other columns are ignored. Returns doc_id, item_id, share: the best of each pair.
     """
