@@ -1,7 +1,9 @@
 import os
 import random
 import re
+import time
 from collections import Counter
+from html.parser import HTMLParser
 
 from twofold.llm import chat, decontamination, html_text, quality_model, quality_rules
 
@@ -147,6 +149,62 @@ def test_an_end_tag_ends_one_element():
     assert page_text("<div hidden>no<div>no</div>no</div>yes") == "yes"
 
 
+def test_quotes_count_only_around_values():
+    assert page_text("<p title=don't>lost</p><p>it's kept</p>") == "lost\n\nit's kept"
+    assert page_text('<p class="a"">one</p><p title = "a>b" id=\'c>d\' hidden>no</p><a " \' ">two</a>') == "one\n\ntwo"
+    assert page_text("a<!-->b<!-- > -- -->c<!doctype x>d</ >e<3<p") == "abcde<3"
+
+
+def test_time_grows_with_the_page():
+    """Pages that are hard on a parser: each takes well under a second at this size."""
+    n = 40_000
+    nested = "<table><tr><td>a" * 600
+    assert page_text(nested + "</table>" * 600).split() == ["a"] * 600
+    began = time.process_time()
+    hard = ["<a " + "\"'" * n, "<p>" + "<a \"" * n, "<b>" * n + "<li>x" * n, "<table><tr>" + "<b>" * n + "<td>x" * n, "<i>" * n + "</b>" * n, "<" * n, "<!--" * n]
+    sizes = [len(page_text(page).split()) for page in hard]
+    assert sizes[2] == 2 * n and sizes[3] == n and time.process_time() - began < 20
+
+
+class PlainText(HTMLParser):
+    """Words outside of hidden elements, by the standard library's parser; for pages with all end tags."""
+
+    def __init__(self):
+        super().__init__()
+        self.open, self.words = [], []
+
+    def handle_starttag(self, tag, attrs):
+        if tag not in html_text.VOID:
+            self.open.append((tag, tag in html_text.UNSEEN or "hidden" in dict(attrs)))
+
+    def handle_endtag(self, tag):
+        while self.open and self.open.pop()[0] != tag:
+            pass
+
+    def handle_data(self, data):
+        if not any(hidden for _, hidden in self.open):
+            self.words += data.split()
+
+
+def test_all_words_of_random_pages_stay_in_order():
+    draw, tags = random.Random(1), "div p b span ul li table tr td h1 section script".split()
+    inside = {"ul": ["li"], "table": ["tr"], "tr": ["td"]}
+
+    def element(depth):
+        def grow(tag, depth):
+            allowed = inside.get(tag, [x for x in tags if x not in ("li", "tr", "td")] if tag not in ("p", "b", "span", "h1") else ["b", "span"])
+            parts = [] if tag in inside else [f"w{draw.randrange(999)} "]
+            for _ in range(draw.randrange(1, 4) if depth and tag != "script" else 0):
+                parts += [grow(draw.choice(allowed), depth - 1)] + ([] if tag in inside else [f" v{draw.randrange(999)} &amp; "])
+            return f"<{tag}{draw.choice(['', '', ' hidden', ' title=it&#39;s'])}>{''.join(parts)}</{tag}>"
+        return grow("div", depth)
+
+    for _ in range(300):
+        page, plain = element(5), PlainText()
+        plain.feed(page)
+        assert [x for x in page_text(page).split() if x != "-"] == plain.words, page
+
+
 def test_pages_of_any_kind(spark):
     pages = [None, "", "plain", "<div>" * 3000 + "deep", "<p>a</b></p></p>b", "<table><tr></table>", "<textarea>x < y"]
     rows = spark.createDataFrame([(i, x, "t") for i, x in enumerate(pages)], "page_id long, html string, text string")

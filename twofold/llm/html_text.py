@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -18,8 +19,11 @@ from pyspark.sql import DataFrame
 
 from twofold.llm.text import chunks
 
-TAGS = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?")
+#: What can follow "<" to make a tag, a comment or a declaration.
+MARKUP = re.compile(r"<(?:(!--)|([!?]|/(?![a-zA-Z]))|(/?)([a-zA-Z][^\s/>]*))")
+#: Attributes up to the end of their tag. Quotes count only around a value, as in browsers; each character is read once.
+ATTRIBUTES = re.compile(r"((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^\s\"'>][^\s>]*+)?+)*+)>")
+ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"'][^\s>]*)))?")
 MAY_HIDE = re.compile("hidden|style", re.I)
 STYLE = re.compile(r"([\w-]+)\s*:\s*([\w-]*)")
 SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -48,16 +52,20 @@ IMPLIED = {
 class Node:
     """An element with its children: elements and pieces of text.
 
-    ``in_grid`` tells that rows or cells of the table around it lie inside.
+    ``in_grid`` tells that rows or cells of the table around it lie inside, ``inner``
+    which of "tr" and "table" is the nearest from here upwards, and ``shown`` is the text
+    of a cell.
     """
 
     tag: str
     hidden: bool = False
     in_grid: bool = False
+    inner: str = ""
+    shown: str = ""
     children: list[Node | str] = field(default_factory=list)
 
     def add(self, tag: str, hidden: bool = False) -> Node:
-        self.children.append(Node(tag, hidden))
+        self.children.append(Node(tag, hidden, inner=tag if tag in ("tr", "table") else self.inner))
         return self.children[-1]
 
 
@@ -72,64 +80,91 @@ def _hides(attributes: str) -> bool:
     return "hidden" in found or style.get("display") == "none" or style.get("visibility") == "hidden"
 
 
-def build_tree(page: str) -> Node:
-    """Parse a page; every element ends somewhere, whatever tags are missing."""
-    root = Node("html")
-    open_, at = [root], 0
+class Tree:
+    """The tree under construction, with the open elements and how many there are of each tag."""
+
+    def __init__(self):
+        self.root = Node("html")
+        self.open = [self.root]
+        self.count: Counter[str] = Counter()
+
+    def add(self, tag: str, hidden: bool = False, stays: bool = True) -> Node:
+        node = self.open[-1].add(tag, hidden)
+        if stays:
+            self.open.append(node)
+            self.count[tag] += 1
+        return node
 
-    def close(tags: set[str], within: set[str], implied: bool = True) -> None:
+    def pop(self) -> None:
+        self.count[self.open.pop().tag] -= 1
+
+    def close(self, tags: set[str], within: set[str], implied: bool = True) -> None:
         """End open elements: an end tag the innermost one only, an implied end all of them."""
-        for depth in range(len(open_) - 1, 0, -1):
-            if open_[depth].tag in within:
-                return
-            if open_[depth].tag in tags:
-                del open_[depth:]
+        depth = len(self.open) - 1
+        while any(self.count[x] for x in tags) and self.open[depth].tag not in within:
+            if self.open[depth].tag in tags:
+                while len(self.open) > depth:
+                    self.pop()
                 if not implied:
                     return
                 tags = tags - {"p"}
+            depth -= 1
 
-    def place_in_grid(tag: str) -> None:
+    def place_in_grid(self, tag: str) -> None:
         """Supply the row of a cell, and mark what lies between the table and its row or cell."""
-        inner = next((x.tag for x in reversed(open_) if x.tag in ("tr", "table")), "")
+        inner = self.open[-1].inner
         if tag != "tr" and inner == "table":
-            place_in_grid("tr")
-            open_.append(open_[-1].add("tr"))
-        for node in reversed(open_ if inner else []):
+            self.place_in_grid("tr")
+            self.add("tr")
+        for node in reversed(self.open if inner else []):
             if node.tag == "table" or node.in_grid:
                 break
             node.in_grid = True
 
+
+def build_tree(page: str) -> Node:
+    """Parse a page; every element ends somewhere, whatever tags are missing.
+
+    Each character is read once. As in browsers, a tag that never ends hides the rest of the page.
+    """
+    tree, at = Tree(), 0
     while at < len(page):
-        found = TAGS.search(page, at)
+        found = MARKUP.search(page, at)
         end = found.start() if found else len(page)
         if end > at:
-            if open_[-1].tag == "head" and page[at:end].strip():
-                open_.pop()
-            open_[-1].children.append(html.unescape(page[at:end]))
+            if tree.open[-1].tag == "head" and page[at:end].strip():
+                tree.pop()
+            tree.open[-1].children.append(html.unescape(page[at:end]))
         if not found:
             break
-        at, (ends, tag, rest) = found.end(), (found[1], (found[2] or "").lower(), found[3] or "")
-        if not tag or tag == "html":
+        comment, other, ends, tag = found.groups()
+        if comment or other:
+            stop = page.find("-->", end + 2) if comment else page.find(">", end)
+            at = len(page) if stop < 0 else stop + (3 if comment else 1)
+            continue
+        attributes = ATTRIBUTES.match(page, found.end())
+        if not attributes:
+            break
+        at, tag, rest = attributes.end(), tag.lower(), attributes[1]
+        if tag == "html":
             continue
         if ends:
-            close({tag}, {"table"} - {tag} if tag not in ("body",) else set(), implied=False)
+            tree.close({tag}, {"table"} - {tag} if tag != "body" else set(), implied=False)
             continue
-        if open_[-1].tag == "head" and tag not in IN_HEAD:
-            open_.pop()
+        if tree.open[-1].tag == "head" and tag not in IN_HEAD:
+            tree.pop()
         if tag in BLOCKS:
-            close({"p"}, {"td", "th", "table", "li", "div", "button"})
+            tree.close({"p"}, {"td", "th", "table", "li", "div", "button"})
         if tag in IMPLIED:
-            close(*IMPLIED[tag])
+            tree.close(*IMPLIED[tag])
         if tag in ("tr", "td", "th"):
-            place_in_grid(tag)
-        node = open_[-1].add(tag, tag in UNSEEN or _hides(rest))
+            tree.place_in_grid(tag)
+        node = tree.add(tag, tag in UNSEEN or _hides(rest), stays=not (tag in RAW or tag in VOID or rest.endswith("/")))
         if tag in RAW:
             stop = RAW[tag].search(page, at)
             node.children.append(html.unescape(page[at : stop.start() if stop else len(page)]) if tag == "textarea" else "")
             at = stop.end() if stop else len(page)
-        elif tag not in VOID and not rest.endswith("/"):
-            open_.append(node)
-    return root
+    return tree.root
 
 
 class Page:
@@ -171,7 +206,7 @@ def _grid(table: Node) -> tuple[list[list[str]], list[Node]]:
         if isinstance(node, Node) and (node.tag in ("tr", "td", "th") or node.in_grid):
             within = False
             if node.tag in ("td", "th"):
-                rows[-1].append(render(node).replace("\n", " "))
+                rows[-1].append(node.shown)
                 continue
             if node.tag == "tr":
                 rows.append([])
@@ -185,7 +220,20 @@ def _grid(table: Node) -> tuple[list[list[str]], list[Node]]:
 
 
 def render(root: Node) -> str:
-    """The visible text below a node."""
+    """The visible text below a node. Cells are rendered first, the innermost before those around them."""
+    cells, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        if node.tag in ("td", "th"):
+            cells.append(node)
+        todo.extend(x for x in node.children if isinstance(x, Node) and not x.hidden)
+    for cell in reversed(cells):
+        cell.shown = _text(cell).replace("\n", " ")
+    return _text(root)
+
+
+def _text(root: Node) -> str:
+    """The visible text below a node whose inner cells are rendered."""
     page = Page()
     # Each entry is a node to enter, or a number of line breaks owed at the end of a block.
     todo: list[tuple[Node | str | int, str, bool]] = [(x, "", False) for x in reversed(root.children)]
