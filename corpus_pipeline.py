@@ -1,7 +1,8 @@
 """A training corpus from raw documents: filter, deduplicate, decontaminate, encode.
 
-Raw documents may occur twice, share a doc_id or have none. The first stage gives
-each different row a ``row_key``, by which the later ones tell documents apart.
+The documents need doc_id, text, lang, source and n_chars; other columns are kept up to
+the encoding. Raw documents may occur twice, share a doc_id or have none. The first
+stage gives each different row a key, by which the later ones tell documents apart.
 """
 
 from __future__ import annotations
@@ -19,33 +20,37 @@ from twofold.llm.suffix_dedup import remove_repeats
 from twofold.llm.tokenizers import tokenizer_file
 from twofold.session import scratch_path
 
+#: Columns that the stages add; documents that have columns of these names lose them.
+KEY, HASH = "corpus_row_key", "corpus_row_hash"
+
 
 def _by_row(docs: DataFrame) -> DataFrame:
-    """The documents with their row_key in place of the doc_id."""
-    return docs.withColumn("doc_id", F.col("row_key"))
+    """The documents with their row's key in place of the doc_id."""
+    return docs.withColumn("doc_id", F.col(KEY))
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, with a row_key.
+    """Documents that pass the quality rules, with a key for each row.
 
     It is the doc_id, so that documents keep their order. Rows without a doc_id,
     and all but one of different rows that share one, get a hash of 2**62 or more.
     Only equal rows have equal keys.
     """
+    docs = docs.drop(KEY, HASH)
     parts = ("doc_id", "text", "lang", "source")
-    hashed = docs.withColumn("row_hash", F.xxhash64(*parts, *(F.isnull(x) for x in parts)))
-    named = hashed.where("doc_id is not null").groupBy("doc_id").agg(F.min("row_hash").alias("row_hash"))
-    judged = judge_documents(hashed.withColumn("doc_id", F.col("row_hash")))
-    kept = judged.where("kept").select(F.col("doc_id").alias("row_hash")).distinct()
-    late = F.shiftrightunsigned("row_hash", 2).bitwiseOR(F.lit(1 << 62))
-    keys = kept.join(named, "row_hash", "left").select("row_hash", F.coalesce("doc_id", late).alias("row_key"))
-    return hashed.join(keys, "row_hash").select(*docs.columns, "row_key")
+    hashed = docs.withColumn(HASH, F.xxhash64(*parts, *(F.isnull(x) for x in parts)))
+    named = hashed.where("doc_id is not null").groupBy("doc_id").agg(F.min(HASH).alias(HASH))
+    judged = judge_documents(hashed.withColumn("doc_id", F.col(HASH)))
+    kept = judged.where("kept").select(F.col("doc_id").alias(HASH)).distinct()
+    late = F.shiftrightunsigned(HASH, 2).bitwiseOR(F.lit(1 << 62))
+    keys = kept.join(named, HASH, "left").select(HASH, F.coalesce("doc_id", late).alias(KEY))
+    return hashed.join(keys, HASH).select(*docs.columns, KEY)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest row_key of each group of near copies, once if its row is repeated."""
-    firsts = near_duplicates(_by_row(docs)).where("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
-    return docs.join(firsts, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    """The document with the smallest key of each group of near copies, once if its row is repeated."""
+    firsts = near_duplicates(_by_row(docs)).where("doc_id = component_id").select(F.col("doc_id").alias(KEY))
+    return docs.join(firsts, KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,16 +58,16 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A cut can fall inside a character, whose remaining bytes are dropped.
     """
-    left = remove_repeats(_by_row(docs)).select(F.col("doc_id").alias("row_key"), F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), "kept")
+    left = remove_repeats(_by_row(docs)).select(F.col("doc_id").alias(KEY), F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), "kept")
     text = F.coalesce("whole", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    texts = left.select("row_key", text.alias("text")).where(F.trim("text") != "")
-    return docs.drop("text").join(texts, "row_key").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    texts = left.select(KEY, text.alias("text")).where(F.trim("text") != "")
+    return docs.drop("text").join(texts, KEY).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = find_leaks(_by_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
+    return docs.join(leaks.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
