@@ -59,23 +59,16 @@ def wrap(x):
     return (x + 2**31) % 2**32 - 2**31
 
 
-def brute_force(lines, last_half=1):
-    """``[(sort_key, ngram, line)]`` in output order from ``[(line_no, line)]``."""
+def brute_force(lines):
+    """``[(position, ngram, p)]`` from ``[(line_no, line)]``."""
     halves = {}
     for line_no, line in lines:
         row = java_split(line, "\t")
-        if len(row) < 3:
+        count = java_int(row[2]) if len(row) >= 3 else None
+        if count is None or "\n" in row[0] or "\r" in row[0]:
             continue
-        ngram, count = row[0], row[2]
-        packed = f"{count}:0" if line_no % 2 == 0 else f"0:{count}"
-        parts = java_split(packed, ":")
-        if len(parts) < 2 or "\n" in ngram or "\r" in ngram:
-            continue
-        a, b = java_int(parts[0]), java_int(parts[1])
-        if a is None or b is None:
-            continue
-        c0, c1 = halves.get(ngram, (0, 0))
-        halves[ngram] = (wrap(c0 + a), wrap(c1 + b))
+        both = halves.setdefault(row[0], [0, 0])
+        both[line_no % 2] = wrap(both[line_no % 2] + count)
     n_total = sum(wrap(c0 + c1) for c0, c1 in halves.values())
     stats = {}
     for c0, c1 in halves.values():
@@ -83,40 +76,16 @@ def brute_force(lines, last_half=1):
             if r != 0:
                 t, n = stats.get((half, r), (0, 0))
                 stats[(half, r)] = (wrap(t + other), wrap(n + 1))
-    probs = {}
-    for r in {r for _, r in stats}:
-        entries = [stats[(h, r)] for h in (0, 1) if (h, r) in stats]
-        t_last, n_last = stats.get((last_half, r), entries[-1])
-        k = len(entries)
-        t, n = float(k * t_last), float(k * n_last)
-        if n == 0:
-            p = 0.0
-        elif n_total == 0:
-            q = t / n
-            p = math.inf if q > 0 else (-math.inf if q < 0 else math.nan)
-        else:
-            p = (t / n) / float(n_total)
-        probs[r] = java_double(p)
     out = []
     for ngram, (c0, c1) in halves.items():
         r = c0 + c1
-        p_text = probs[r] if -128 <= r <= 127 and r in probs else "0.0"
+        t, n = stats.get((1, r)) or stats.get((0, r)) or (0, 1)
+        p_text = java_double(t / n / n_total) if -128 <= r <= 127 else "0.0"
         words = java_split(ngram, " ")
-        if len(words) < 2:
-            continue
-        key = f"{words[0]} {words[1]} {java_double(1 - float(p_text))}"
-        kv = java_split(f"{ngram}/t{p_text}", "/t")
-        out.append((key, ngram, f"{kv[0]}\t{kv[1]}"))
-    return sorted(out, key=lambda x: (x[0].encode(), x[2].encode(), x[1].encode()))
-
-
-def spark_lines(spark, rows):
-    df = spark.createDataFrame(rows, "line_no bigint, line string")
-    halves = compat.wrapped_half_counts(compat.packed_counts(df))
-    n_total = halves.agg(F.coalesce(F.sum("n_part"), F.lit(0).cast("bigint"))).scalar()
-    probs = compat.last_half_probs(compat.wrapped_class_stats(halves), n_total)
-    out = compat.sorted_output_lines(compat.join_by_boxed_key(halves, probs))
-    return [(r.sort_key, r.ngram, r.line) for r in out.collect()]
+        if len(words) >= 2:
+            key = f"{words[0]} {words[1]} {java_double(1 - float(p_text))}"
+            out.append((key.encode(), ngram.encode(), *f"{ngram}/t{p_text}".split("/t")[:2]))
+    return [(i + 1, ngram, p) for i, (_, _, ngram, p) in enumerate(sorted(out))]
 
 
 # Made-up counted lines, each exercising one behaviour of the legacy job.
@@ -137,7 +106,8 @@ ODD_LINES = [
     "wide x y\t2001\t100\t1",  # whole count 200, outside the boxed cache
     "wide x z\t2000\t100\t1",
     "wide x z\t2001\t100\t1",
-    "colon x y\t2000\t4:3\t1",  # the packed count text is split on ':'
+    "colon x y\t2000\t4:3\t1",  # not a number, nor is the next one
+    "return x y\t2000\t5\r\t1",
     "broken\nx y\t2000\t1\t1",  # a line break the text stages cannot hold
     "short\t2000",  # too few fields
     "bad x y\t2000\t5.0\t1",
@@ -149,13 +119,16 @@ ODD_LINES = [
 ]
 
 
-def test_compat_matches_brute_force_on_odd_lines(spark):
+def test_compat_matches_brute_force_on_odd_lines(spark, tmp_path):
     rows = list(enumerate(ODD_LINES))
-    got = spark_lines(spark, rows)
+    out = mq.legacy_output(spark.createDataFrame(rows, "line_no bigint, line string"))
+    got = [tuple(r) for r in out.collect()]
     assert got == brute_force(rows)
-    lines = {ngram: line for _, ngram, line in got}
-    assert lines["and/the x y"] == "and\the x y"
-    assert lines["wide x y"] == "wide x y\t0.0"
+    scores = {ngram: p for _, ngram, p in got}
+    assert scores["and"] == "he x y" and scores["wide x y"] == "0.0" and not {"colon x y", "return x y"} & scores.keys()
+    compat.write_output(out, f"{tmp_path}/out")
+    written = "".join(x.read_text() for x in sorted((tmp_path / "out").glob("part-*")))
+    assert written == "".join(f"{ngram}\t{p}\n" for _, ngram, p in got)
 
 
 def test_java_double_text_matches_java_format(spark):
@@ -169,5 +142,4 @@ def test_compat_query_matches_brute_force(spark, folder):
     root = sf_dir(folder)
     table = pq.read_table(f"{root}/record_lines.parquet", columns=["shard", "line_no", "line"]).to_pylist()
     want = brute_force([(r["line_no"], r["line"]) for r in table])
-    got = [(r.sort_key, r.ngram, r.line) for r in mq.legacy_compatible_model(spark, root).collect()]
-    assert got == want
+    assert [tuple(r) for r in mq.legacy_compatible_model(spark, root).orderBy("position").collect()] == want

@@ -17,6 +17,7 @@ from twofold.plans import stage_queries as sq
 CASES = {
     "run_stage_status": (rq.run_stage_status, rq.RUN_STAGE_STATUS_SQL),
     "model_text_scan": (rq.model_text_scan, rq.MODEL_TEXT_SCAN_SQL),
+    "model_text_report": (rq.model_text_report, rq.MODEL_TEXT_REPORT_SQL),
     "merge_runs_into_model": (rq.merge_runs_into_model, rq.MERGE_RUNS_SQL),
     "build_model": (mq.build_model, mq.BUILD_MODEL_SQL),
     "build_model_from_documents": (mq.build_model_from_documents, mq.BUILD_MODEL_FROM_DOCUMENTS_SQL),

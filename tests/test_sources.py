@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 from twofold.sources import records, stage
 from twofold.sources.lines import parse_ngram_records, read_record_lines
+from twofold.sources.model_text import read_model_folder, report_model_lines, scan_model_lines, write_model_tsv
 from twofold.sources.sequence import read_sequencefile_lines, read_sequencefile_values
 from twofold.sources.stage import read_stage_text, write_stage
 
@@ -76,3 +77,21 @@ def test_strict_record_checks_fail_on_a_count(spark):
     for check in (records.valid_records, records.validate_records):
         with pytest.raises(Exception, match="invalid record 1"):
             check(rows, "strict").count()
+
+
+def test_model_folders_are_read_back_in_order(spark, tmp_path):
+    rows = [(f"a b w{i:04}", "a", "b", i / 5000) for i in range(1, 3000)] + [("x", None, None, 0.5), (' "q/t  x ', "", '"q/t', 1e-9)]
+    model = spark.createDataFrame(rows, "ngram string, w1 string, w2 string, p double").repartitionByRange(3, "ngram").sortWithinPartitions("ngram")
+    write_model_tsv(model, f"{tmp_path}/model")
+    # Made-up faults: no score, an extra field and no number.
+    (tmp_path / "model" / "part-99999.txt").write_text("\na b\na\tb\t0.1\na b c\tNaN\na b d\t0.25\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        lines = read_model_folder(spark, f"{tmp_path}/model", "today")
+        found = scan_model_lines(lines).orderBy("position").collect()
+        report = report_model_lines(lines).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r) for r in found] == [("today", i + 1, *r) for i, r in enumerate(sorted(rows))] + [("today", 3006, "a b d", "a", "b", 0.25)]
+    assert [tuple(r) for r in report] == [("today", 3006, 2, 1, 1)]

@@ -6,17 +6,15 @@ for users who must match files the legacy job produced:
 * counts are parsed as Java ``int`` (an optional sign, ASCII digits, 32-bit
   range), so negative counts pass and every per-n-gram and per-class sum
   wraps at 32 bits; N adds the wrapped per-n-gram totals as a long;
-* the half of a line is its position in its shard, and the count text is
-  packed as ``count:0`` or ``0:count`` and split on ``:`` again, so a colon
-  inside the count field moves counts between the halves;
+* the half of a line is its position in its shard;
 * pooling is defeated: a class found in both halves takes one half's
   ``T/N_r`` (``last_half``; the later line of the sorted class file);
 * the join on the whole count only works for counts in the boxed-``Long``
   cache, -128 to 127; outside it the probability row is taken to arrive
   after the n-grams, so they score 0.0;
 * the final order is the byte order of the text key ``w1 w2 (1-p)``, with
-  ``1-p`` printed the Java way, and each output line is the n-gram and its
-  score text re-split on the two characters ``/t``.
+  ``1-p`` printed the Java way, then of the n-gram; each output line is the
+  n-gram and its score text re-split on the two characters ``/t``.
 
 Lines the legacy job cannot get through (fewer than three fields, a count
 that is not a Java int, an n-gram holding a line break that would split the
@@ -30,9 +28,10 @@ from pyspark.sql import functions as F
 
 from twofold.functions.text import context_parts, has_line_break, java_double_text, tab_fields
 from twofold.operators.estimate import attach_probability
+from twofold.sources.model_text import number_rows
 
 # Java's Integer.parseInt on ASCII input: an optional sign, then digits.
-JAVA_INT_PATTERN = r"^[+-]?[0-9]+$"
+JAVA_INT_PATTERN = r"\A[+-]?[0-9]+\z"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 # Long.valueOf returns one shared object for each value in this range, so
 # only these counts compare equal by reference in the join's key.
@@ -51,37 +50,33 @@ def wrap_int32(x: Column) -> Column:
     return F.pmod(x + F.lit(2**31), F.lit(2**32)) - F.lit(2**31)
 
 
-def packed_counts(lines: DataFrame) -> DataFrame:
+def counts_by_half(lines: DataFrame) -> DataFrame:
     """``(ngram, a, b)`` per line: its contribution to half 0 and half 1.
 
-    The count text is packed with a zero for the other half and re-split on
-    ``:`` exactly as the legacy mapper and reducer do.  ``a`` and ``b`` are
-    null on a line the legacy job cannot read.  Such lines are marked, not
-    filtered, so that the parsing expressions are evaluated once per line:
-    a filter here would be pushed below the projection and repeat them.
+    ``a`` and ``b`` are null on a line the legacy job cannot read.  Such lines
+    are marked, not filtered, so that the parsing expressions are evaluated
+    once per line: a filter here would be pushed below the projection and
+    repeat them.
     """
     f = tab_fields("line")
-    packed = F.when(
-        F.pmod(F.col("line_no"), F.lit(2)) == 0, F.concat(F.get(f, 2), F.lit(":0"))
-    ).otherwise(F.concat(F.lit("0:"), F.get(f, 2)))
-    parts = F.split(packed, ":", -1)
     fields = lines.select(
         F.get(f, 0).alias("ngram"),
-        java_int(F.get(parts, 0)).alias("_a"),
-        java_int(F.get(parts, 1)).alias("_b"),
-        (F.size(f) >= 3).alias("_fields_ok"),
+        F.when(F.size(f) >= 3, java_int(F.get(f, 2))).alias("_cnt"),
+        (F.pmod(F.col("line_no"), F.lit(2)) == 0).alias("_even"),
     )
-    usable = F.col("_fields_ok") & F.col("_a").isNotNull() & F.col("_b").isNotNull() & ~has_line_break("ngram")
-    return fields.select("ngram", F.when(usable, F.col("_a")).alias("a"), F.when(usable, F.col("_b")).alias("b"))
+    cnt, zero = F.when(~has_line_break("ngram"), F.col("_cnt")), F.lit(0).cast("bigint")
+    a, b = F.when(F.col("_even"), cnt), F.when(~F.col("_even"), cnt)
+    known = cnt.isNotNull()
+    return fields.select("ngram", F.when(known, F.coalesce(a, zero)).alias("a"), F.when(known, F.coalesce(b, zero)).alias("b"))
 
 
-def wrapped_half_counts(packed: DataFrame) -> DataFrame:
+def wrapped_half_counts(by_half: DataFrame) -> DataFrame:
     """``(ngram, c0, c1, n_part)``: 32-bit wrapped half sums and the n-gram's share of N.
 
     N-grams with no readable line are dropped after the aggregation.
     """
     sums = (
-        packed.groupBy("ngram")
+        by_half.groupBy("ngram")
         .agg(F.sum("a").alias("s0"), F.sum("b").alias("s1"), F.count("a").alias("_used"))
         .where(F.col("_used") > 0)
     )
@@ -130,23 +125,23 @@ def join_by_boxed_key(halves: DataFrame, probs: DataFrame) -> DataFrame:
     return scored.select("ngram", java_double_text(p).alias("p_text"))
 
 
-def sorted_output_lines(scored: DataFrame) -> DataFrame:
-    """``(sort_key, ngram, p, line)`` of n-grams with two or more words, in output order.
+def output_rows(scored: DataFrame) -> DataFrame:
+    """``(position, ngram, p)`` of n-grams with two or more words, as the legacy job writes them.
 
-    ``line`` is what the legacy job writes: the scored line re-split on ``/t``,
-    the first piece, TAB, the second piece.
+    ``ngram`` and ``p`` are the first two pieces of the scored line re-split on
+    ``/t``, so an n-gram that holds these characters loses its score.
     """
     w = context_parts("ngram")
-    p = F.col("p_text").cast("double")
-    key = F.concat_ws(" ", F.get(w, 0), F.get(w, 1), java_double_text(F.lit(1.0) - p))
+    key = F.concat_ws(" ", F.get(w, 0), F.get(w, 1), java_double_text(F.lit(1.0) - F.col("p_text").cast("double")))
     pieces = F.split(F.concat(F.col("ngram"), F.lit("/t"), F.col("p_text")), "/t", -1)
-    return (
-        scored.where(F.size(w) >= 2)
-        .select(
-            key.alias("sort_key"),
-            "ngram",
-            p.alias("p"),
-            F.concat(F.get(pieces, 0), F.lit("\t"), F.get(pieces, 1)).alias("line"),
-        )
-        .orderBy("sort_key", "line", "ngram")
-    )
+    written = scored.where(F.size(w) >= 2).select(key.alias("_key"), F.col("ngram").alias("_whole"), F.get(pieces, 0).alias("ngram"), F.get(pieces, 1).alias("p"))
+    return number_rows(written.orderBy("_key", "_whole")).select("position", "ngram", "p")
+
+
+def write_output(rows: DataFrame, path: str) -> None:
+    """Write :func:`output_rows` as ``ngram<TAB>p`` text; the files in name order hold the lines in order.
+
+    ``path`` must not exist. No n-gram holds a TAB or line break: the lines they
+    come from could not be read otherwise.
+    """
+    rows.select(F.concat_ws("\t", "ngram", "p").alias("value")).write.mode("error").text(path)

@@ -15,6 +15,7 @@ from twofold.operators import split as split_ops
 from twofold.operators.cross_validation import cross_validate
 from twofold.plans import tables
 from twofold.plans.model import HELD_OUT, POOLED, build_stages, keep, stages_from_halves
+from twofold.session import scratch_path
 from twofold.sources.documents import extract_ngrams
 from twofold.sources.lines import marked_line_split, parse_ngram_records
 from twofold.sources.records import valid_records
@@ -298,12 +299,18 @@ def build_model_from_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_compatible_model(spark: SparkSession, root: str, last_half: int = 1) -> DataFrame:
-    """The legacy job's output lines from raw counted lines, quirks included.
+    """The legacy job's output from raw counted lines, quirks included, also written as its text files.
 
-    ``(sort_key, ngram, p, line)`` in the legacy job's output order; ``line``
-    is the text it writes.  See :mod:`twofold.operators.compat`.
+    ``(position, ngram, p)``, all as text but the position.  See :mod:`twofold.operators.compat`.
     """
-    halves = keep(compat.wrapped_half_counts(compat.packed_counts(tables.lines(spark, root))))
+    rows = legacy_output(tables.lines(spark, root), last_half)
+    compat.write_output(rows, scratch_path(spark, "legacy-output"))
+    return rows
+
+
+def legacy_output(lines: DataFrame, last_half: int = 1) -> DataFrame:
+    """The rows of :func:`legacy_compatible_model` for raw lines ``(line_no, line)``."""
+    halves = keep(compat.wrapped_half_counts(compat.counts_by_half(lines)))
     n_total = halves.agg(F.coalesce(F.sum("n_part"), F.lit(0).cast("bigint"))).scalar()
     probs = compat.last_half_probs(compat.wrapped_class_stats(halves), n_total, last_half)
-    return compat.sorted_output_lines(compat.join_by_boxed_key(halves, probs))
+    return compat.output_rows(compat.join_by_boxed_key(halves, probs))

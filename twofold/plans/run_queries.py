@@ -4,19 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from twofold.functions.text import context_parts
 from twofold.plans.jobs import read_run_model, run_merge_job
 from twofold.plans.model_queries import MODEL_ORDER_SQL, SCORING_SQL
 from twofold.plans.stage_queries import SCAN_HALF_COUNTS_SQL
 from twofold.session import scratch_path
+from twofold.sources.model_text import report_model_lines, scan_model_lines
 
 RUN_STAGES = ["half_counts", "class_stats", "class_probs", "scored", "model"]
 
-# A finite probability as Java prints it.
-SCORE_PATTERN = r"\A[0-9]+\.[0-9]+(E-?[0-9]+)?\z"
-
 RUN_STAGE_STATUS_SQL = f"""
 WITH stages AS (SELECT unnest({RUN_STAGES}) AS stage),
 done AS (SELECT run_id, stage, max(attempt) AS attempt FROM run_files WHERE file_name = '_SUCCESS' GROUP BY ALL)
@@ -37,6 +33,12 @@ good AS (
 SELECT run_id, position, ngram, CASE WHEN len(w) > 1 THEN w[1] END AS w1, CASE WHEN len(w) > 1 THEN w[2] END AS w2, p
 FROM good WHERE isfinite(p)"""
 
+MODEL_TEXT_REPORT_SQL = r"""
+WITH f AS (SELECT run_id, string_split(line, chr(9)) AS f FROM model_lines)
+SELECT run_id, COUNT(*) AS lines, COUNT(*) FILTER (WHERE len(f) < 2) AS no_score, COUNT(*) FILTER (WHERE len(f) > 2) AS extra_fields,
+       COUNT(*) FILTER (WHERE len(f) = 2 AND NOT (regexp_full_match(f[2], '[0-9]+\.[0-9]+(E-?[0-9]+)?') AND isfinite(TRY_CAST(f[2] AS DOUBLE)))) AS bad_score
+FROM f GROUP BY run_id"""
+
 MERGE_RUNS_SQL = f"""
 WITH entries AS ({SCAN_HALF_COUNTS_SQL}),
 valid AS (SELECT ngram, c0 AS cnt, 0 AS half FROM entries UNION ALL SELECT ngram, c1, 1 FROM entries),{SCORING_SQL}{MODEL_ORDER_SQL}"""
@@ -53,23 +55,13 @@ def run_stage_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_text_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rows of models kept as text, with each line's place in its run.
-
-    Lines are numbered within their file, and files by the lines before them, so
-    no task holds a whole run.
-    """
-    lines = spark.read.parquet(f"{root}/model_lines.parquet")
-    earlier = Window.partitionBy("run_id").orderBy("part_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = lines.groupBy("run_id", "part_file").agg(F.count(F.lit(1)).alias("lines"))
-    files = files.select("run_id", "part_file", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
-    in_file = F.row_number().over(Window.partitionBy("run_id", "part_file").orderBy("line_no", "line_id"))
-    placed = lines.withColumn("in_file", in_file).join(files, ["run_id", "part_file"])
-    fields = F.split("line", "\t", -1)
-    score = F.when((F.size(fields) == 2) & F.get(fields, 1).rlike(SCORE_PATTERN), F.get(fields, 1).try_cast("double"))
-    rows = placed.select("run_id", (F.col("before") + F.col("in_file")).alias("position"), F.get(fields, 0).alias("ngram"), score.alias("p"))
-    words = context_parts("ngram")
-    w1, w2 = (F.when(F.size(words) > 1, F.get(words, i)).alias(f"w{i + 1}") for i in (0, 1))
-    return rows.where(F.col("p") < float("inf")).select("run_id", "position", "ngram", w1, w2, "p")
+    """Typed rows of models kept as text, with each line's place in its run."""
+    return scan_model_lines(spark.read.parquet(f"{root}/model_lines.parquet"))
+
+
+def model_text_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of each stored model are malformed, and why."""
+    return report_model_lines(spark.read.parquet(f"{root}/model_lines.parquet"))
 
 
 def merge_runs_into_model(spark: SparkSession, root: str, run_ids: list[str] | None = None) -> DataFrame:

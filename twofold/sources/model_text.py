@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twofold.functions.text import java_double_text
+from twofold.functions.text import context_parts, java_double_text
 from twofold.session import materialize
 from twofold.sources.stage import text_unsafe
 
@@ -69,3 +69,64 @@ def write_model_tsv(model: DataFrame, path: str) -> ModelText:
     # in model order without another sort.
     text.lines.select(F.col("line").alias("value")).write.mode("error").text(path)
     return text
+
+
+#: A finite probability as Java prints it.
+SCORE_PATTERN = r"\A[0-9]+\.[0-9]+(E-?[0-9]+)?\z"
+
+
+def read_model_folder(spark: SparkSession, path: str, run_id: str) -> DataFrame:
+    """The lines ``(run_id, part_file, line_no, line)`` of a model's text files, all malformed ones included.
+
+    Large files are read in blocks; a line's number follows from its block and its place there.
+    """
+    lines = spark.read.text(path).select(
+        F.lit(run_id).alias("run_id"),
+        F.col("_metadata.file_name").alias("part_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.col("value").alias("line"),
+    )
+    number = F.row_number().over(Window.partitionBy("part_file").orderBy("_block", "_place")) - 1
+    return lines.select("run_id", "part_file", number.cast("bigint").alias("line_no"), "line")
+
+
+def _fault() -> Column:
+    """Why a line is no model row: ``no_score``, ``extra_fields``, ``bad_score``, or null for a good line."""
+    fields = F.split("line", "\t", -1)
+    score = F.get(fields, 1)
+    finite = score.rlike(SCORE_PATTERN) & (score.try_cast("double") < float("inf"))
+    return (
+        F.when(F.size(fields) < 2, "no_score")
+        .when(F.size(fields) > 2, "extra_fields")
+        .when(~F.coalesce(finite, F.lit(False)), "bad_score")
+    )
+
+
+def scan_model_lines(lines: DataFrame) -> DataFrame:
+    """``(run_id, position, ngram, w1, w2, p)`` of the well-formed lines of stored models.
+
+    ``position`` is the line's 1-based place in its run: files in name order, then
+    ``line_no``, then ``line_id`` if there is one. Lines are numbered within their
+    file, and files by the lines before them, so no task holds a whole run.
+    """
+    earlier = Window.partitionBy("run_id").orderBy("part_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = lines.groupBy("run_id", "part_file").agg(F.count(F.lit(1)).alias("_lines"))
+    files = files.select("run_id", "part_file", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    order = [x for x in ("line_no", "line_id") if x in lines.columns]
+    in_file = F.row_number().over(Window.partitionBy("run_id", "part_file").orderBy(*order))
+    placed = lines.withColumn("_in_file", in_file).join(files, ["run_id", "part_file"]).withColumn("_fault", _fault())
+    fields = F.split("line", "\t", -1)
+    rows = placed.where("_fault is null").select(
+        "run_id", (F.col("_before") + F.col("_in_file")).alias("position"), F.get(fields, 0).alias("ngram"), F.get(fields, 1).cast("double").alias("p")
+    )
+    words = context_parts("ngram")
+    w1, w2 = (F.when(F.size(words) > 1, F.get(words, i)).alias(f"w{i + 1}") for i in (0, 1))
+    return rows.select("run_id", "position", "ngram", w1, w2, "p")
+
+
+def report_model_lines(lines: DataFrame) -> DataFrame:
+    """``(run_id, lines, no_score, extra_fields, bad_score)``: how many lines each run has, and the malformed ones."""
+    faults = [F.count_if(F.col("_fault") == x).alias(x) for x in ("no_score", "extra_fields", "bad_score")]
+    marked = lines.select("run_id", F.coalesce(_fault(), F.lit("")).alias("_fault"))
+    return marked.groupBy("run_id").agg(F.count(F.lit(1)).alias("lines"), *faults)
