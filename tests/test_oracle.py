@@ -8,11 +8,13 @@ with doubles compared to 11 significant digits.
 import pytest
 
 from tests.conftest import _norm, assert_same_rows, sf_dir, sql_rows
+from twofold.operators import trends
 from twofold.plans import context_queries as cq
 from twofold.plans import model_queries as mq
 from twofold.plans import quality_queries as qq
 from twofold.plans import run_queries as rq
 from twofold.plans import stage_queries as sq
+from twofold.sources.records import RECORD_SCHEMA
 
 CASES = {
     "run_stage_status": (rq.run_stage_status, rq.RUN_STAGE_STATUS_SQL),
@@ -49,6 +51,8 @@ CASES = {
     "text_unsafe_ngrams": (qq.text_unsafe_ngrams, qq.TEXT_UNSAFE_NGRAMS_SQL),
     "yearly_totals": (qq.yearly_totals, qq.YEARLY_TOTALS_SQL),
     "ngram_year_counts": (qq.ngram_year_counts, qq.NGRAM_YEAR_COUNTS_SQL),
+    "ngram_year_trends": (qq.ngram_year_trends, qq.NGRAM_YEAR_TRENDS_SQL),
+    "corpus_cube": (qq.corpus_cube, qq.CORPUS_CUBE_SQL),
     "read_record_values": (qq.read_record_values, qq.READ_RECORD_VALUES_SQL),
     "parse_ngram_records": (qq.parse_ngram_records, qq.PARSE_NGRAM_RECORDS_SQL),
     "quarantine_bad_lines": (qq.quarantine_bad_lines, qq.QUARANTINE_BAD_LINES_SQL),
@@ -110,3 +114,8 @@ def test_daily_snapshots_use_utc_days_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     want = sql_rows(root, cq.DAILY_MODEL_SNAPSHOTS_SQL)
     assert sorted((tuple(_norm(v) for v in r) for r in got), key=repr) == want
+
+
+def test_cube_of_no_records_has_a_grand_total(spark):
+    found = trends.corpus_cube(spark.createDataFrame([], RECORD_SCHEMA)).collect()
+    assert [tuple(r) for r in found] == [(False, False, False, None, None, None, 0, 0, 0)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twofold.operators import counts, quality
+from twofold.operators import counts, quality, trends
 from twofold.operators.split import split_halves_by_id
 from twofold.plans import table_jobs, tables
 from twofold.plans.model_queries import PARSED_LINES_SQL, RECORD_CHAIN_SQL
@@ -70,6 +70,24 @@ NGRAM_YEAR_COUNTS_SQL = rf"""
 SELECT ngram, year, CAST(SUM(match_count) AS BIGINT) AS match_total, CAST(COUNT(*) AS BIGINT) AS records
 FROM ({VALID_ROWS_SQL}) GROUP BY ngram, year"""
 
+NGRAM_YEAR_TRENDS_SQL = f"""
+WITH c AS ({NGRAM_YEAR_COUNTS_SQL}), dated AS (SELECT * FROM c WHERE year IS NOT NULL),
+years AS (SELECT year, SUM(match_total) AS total FROM dated GROUP BY year),
+moving AS (
+  SELECT a.ngram, a.year, CAST(SUM(b.match_total) AS BIGINT) AS occurrences
+  FROM dated a JOIN dated b ON b.ngram = a.ngram AND b.year BETWEEN a.year - 3 AND a.year + 3 GROUP BY ALL
+)
+SELECT m.ngram, m.year, m.occurrences, CAST(SUM(y.total) AS BIGINT) AS corpus,
+       CASE WHEN SUM(y.total) > 0 THEN m.occurrences / CAST(SUM(y.total) AS DOUBLE) END AS share
+FROM moving m JOIN years y ON y.year BETWEEN m.year - 3 AND m.year + 3 GROUP BY m.ngram, m.year, m.occurrences"""
+
+CORPUS_CUBE_SQL = f"""
+SELECT grouping(year) = 0 AS by_year, grouping(shard) = 0 AS by_shard, grouping(words) = 0 AS by_words, year, shard, words,
+       COUNT(*) AS records, CAST(COALESCE(SUM(match_count), 0) AS BIGINT) AS occurrences, COUNT(DISTINCT ngram) AS ngrams
+FROM (SELECT *, CAST(CASE WHEN rtrim(ngram, ' ') = '' THEN 0 ELSE len(string_split(rtrim(ngram, ' '), ' ')) END AS INTEGER) AS words
+      FROM ngram_records WHERE ngram IS NOT NULL AND match_count >= 0)
+GROUP BY CUBE (year, shard, words)"""
+
 READ_RECORD_VALUES_SQL = "SELECT line_id, line FROM record_lines"
 
 PARSE_NGRAM_RECORDS_SQL = "WITH " + PARSED_LINES_SQL + "\nSELECT line_id, shard, line_no, ngram, cnt FROM parsed"
@@ -130,3 +148,13 @@ def parse_ngram_records(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Unparsable raw lines with their reason, stored as a table of their own and read back."""
     return table_jobs.quarantine_lines_job(tables.lines(spark, root), scratch_path(spark, "quarantine"))
+
+
+def ngram_year_trends(spark: SparkSession, root: str, span: int = 3) -> DataFrame:
+    """Each n-gram's share of the corpus in the years around each year it occurs in."""
+    return trends.year_trends(ngram_year_counts(spark, root), span)
+
+
+def corpus_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Corpus totals by year, shard and n-gram length, and by every subset of these."""
+    return trends.corpus_cube(record_src.valid_records(tables.records(spark, root)))
