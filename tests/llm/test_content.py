@@ -225,3 +225,18 @@ def test_conversations_that_longer_ones_contain_collapse(spark):
         5: (1, 1, "<|im_start|>unknown\n<|im_end|>\n"),
         6: (1, 1, "<|im_start|>user\na< |im_end| >b<|im_end|>\n"),
     }
+
+
+def test_limits_are_the_same_in_every_run_and_near_the_exact_quantiles(spark):
+    draw = random.Random(4)
+    rows = [(i, "x" * 100, "en", None if i % 3 == 0 else "web", 60, 1000, draw.randrange(60), 0, 0, 5, draw.randrange(300)) for i in range(3000)]
+    names = "doc_id long, text string, lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_upper long"
+    table = spark.createDataFrame(rows, names)
+    found = [{r.source: tuple(r)[2:] for r in quality_rules.adaptive_limits(x).collect()} for x in (table, table.repartition(7))]
+    assert found[0] == found[1] and found[0].keys() == {None, "web"}
+    for source, (symbols, capitals, lines) in found[0].items():
+        for place, limit, slack in ((6, symbols, 0.02), (10, capitals, 0.05)):
+            shares = sorted(r[place] / 1000 for r in rows if r[3] == source)
+            low, middle = shares[-(-len(shares) // 10) - 1], shares[-(-len(shares) // 2) - 1]
+            assert abs(limit - (middle + 6 * (middle - low) + slack)) < 0.08 * middle
+        assert lines == 0.35

@@ -207,32 +207,42 @@ def _link_islands(members: DataFrame) -> DataFrame:
 
     An island up to ``BLOCK_BYTES`` is one block. A larger one is dealt into
     blocks that all hold its pivots. If that leaves more than one component,
-    every document outside the largest then joins all blocks, so each pair of
-    documents that could still connect two components is compared.
+    the documents outside the largest, the strays, are dealt into blocks of their
+    own, and each of these is compared with each block of the island. So every pair
+    that could still connect two components meets, and no task holds more than two
+    blocks.
     """
     sized = members.groupBy("island").agg(F.sum(F.length("members")).alias("bytes"))
     dealt = sized.select("island", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
     placed = members.join(dealt, "island")
-    own = F.array(F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
 
-    def link(rows: DataFrame, everywhere: Column) -> DataFrame:
-        spread = rows.select("island", "class", "members", F.explode(F.when(everywhere, every).otherwise(own)).alias("block"))
+    def link(rows: DataFrame, blocks: Column) -> DataFrame:
+        spread = rows.select("island", "class", "members", F.explode(blocks).alias("block"))
         return spread.groupBy("island", "block").applyInArrow(_link_block, "a long, b long")
 
-    single = link(placed.where("blocks = 1"), F.lit(False))
+    single = link(placed.where("blocks = 1"), every)
     large = placed.where("blocks > 1")
     if large.isEmpty():
         return materialize(single)
     # One in blocks * size / PIVOTS documents is a pivot: about PIVOTS an island.
     counts = large.groupBy("island").agg(F.count(F.lit(1)).alias("size"))
     large = materialize(large.join(counts, "island"))
-    first = materialize(link(large, F.pmod(F.xxhash64("class", F.lit(1)), F.greatest(F.lit(1), F.col("size") / PIVOTS).cast("long")) == 0))
+    pivot = F.pmod(F.xxhash64("class", F.lit(1)), F.greatest(F.lit(1), F.col("size") / PIVOTS).cast("long")) == 0
+    first = materialize(link(large, F.when(pivot, every).otherwise(F.array(own))))
     heads = components(first)
     grouped = large.join(heads.withColumnRenamed("node", "class"), "class", "left").withColumn("head", F.coalesce("head", "class"))
     largest = grouped.groupBy("island", "head").count().groupBy("island").agg(F.max_by("head", F.struct("count", "head")).alias("main"))
-    strays = grouped.join(largest, "island")
-    return materialize(single.unionByName(first).unionByName(link(strays, F.col("head") != F.col("main"))))
+    marked = grouped.join(largest, "island").withColumn("stray", F.col("head") != F.col("main"))
+    stray_bytes = F.coalesce(F.sum(F.when(F.col("stray"), F.length("members"))), F.lit(0))
+    dealt = marked.groupBy("island").agg(F.ceil(stray_bytes / BLOCK_BYTES).cast("int").alias("stray_blocks")).where("stray_blocks > 0")
+    # A pair of blocks has the number block * stray_blocks + stray block.
+    among = F.pmod(F.xxhash64("class", F.lit(2)), F.col("stray_blocks")).cast("int")
+    as_member = F.transform(F.sequence(F.lit(0), F.col("stray_blocks") - 1), lambda i: own * F.col("stray_blocks") + i)
+    as_stray = F.transform(every, lambda i: i * F.col("stray_blocks") + among)
+    second = link(marked.join(dealt, "island"), F.when(F.col("stray"), F.array_union(as_member, as_stray)).otherwise(as_member))
+    return materialize(single.unionByName(first).unionByName(second))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twofold.llm.text import SPACE, chunks, mix, row_sums, segment_hashes, utf8, words
@@ -75,6 +76,19 @@ RULES = {
     "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.35),
 }
 SMALL_GROUP = 100
+#: Shares are counted in buckets, each of which reaches this much further than the one before.
+GROWTH = 1.01
+ZERO = -100_000  # the bucket of shares of 0
+
+
+def _quantiles(buckets: DataFrame, groups: list[str]) -> DataFrame:
+    """Median and 10 % quantile of each group and rule, and the group's ``size``."""
+    whole = Window.partitionBy(*groups, "rule")
+    so_far = F.sum("times").over(whole.orderBy("bucket"))
+    placed = buckets.select(*groups, "rule", "bucket", so_far.alias("so_far"), F.sum("times").over(whole).alias("size"))
+    at = lambda q: F.min(F.when(F.col("so_far") >= q * F.col("size"), F.col("bucket")))
+    value = lambda bucket: F.when(bucket == ZERO, 0.0).otherwise(F.pow(F.lit(GROWTH), bucket))
+    return placed.groupBy(*groups, "rule").agg(value(at(0.5)).alias("middle"), value(at(0.1)).alias("low"), F.first("size").alias("size"))
 
 
 def adaptive_limits(counted: DataFrame) -> DataFrame:
@@ -83,23 +97,23 @@ def adaptive_limits(counted: DataFrame) -> DataFrame:
     A limit is the median plus six times the distance from the 10 % quantile to
     the median, plus the rule's slack. It depends only on the lower half of a
     group, so a source may be up to half junk without raising its limits. The
-    quantiles come from KLL sketches, which tasks merge before the shuffle. Those of
-    a source with fewer than ``SMALL_GROUP`` documents are blended with its whole
-    language's: each document adds the same weight to the source's own.
+    quantiles come from counts in fixed logarithmic buckets, exact to one percent.
+    Counts add up to the same in any order, so every run finds the same limits. The
+    quantiles of a source with fewer than ``SMALL_GROUP`` documents are blended with its
+    whole language's: each document adds the same weight to the source's own.
     """
-    sketches = [F.kll_sketch_agg_double(F.expr(share)).alias(rule) for rule, (share, _) in RULES.items()]
-    groups = counted.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("size"), *sketches)
-    merged = [F.kll_merge_agg_double(rule).alias(f"{rule}_all") for rule in RULES]
-    languages = groups.groupBy(F.col("lang").alias("same_lang")).agg(*merged)
-
-    def limit(rule: str, slack: float) -> Column:
-        own = F.least(F.lit(1.0), F.col("size") / SMALL_GROUP)
-        quantile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-        middle, low = (own * quantile(rule, q) + (1 - own) * quantile(f"{rule}_all", q) for q in (0.5, 0.1))
-        return (middle + 6 * (middle - low) + slack).alias(f"max_{rule}")
-
-    joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("same_lang")))
-    return joined.select("lang", "source", *(limit(rule, slack) for rule, (_, slack) in RULES.items()))
+    shares = [(rule, F.expr(share)) for rule, (share, _) in RULES.items()]
+    bucket = lambda x: F.when(x > 0, F.ceil(F.ln(x) / F.lit(math.log(GROWTH)))).otherwise(ZERO).cast("int")
+    listed = counted.select("lang", "source", F.inline(F.array(*(F.struct(F.lit(rule).alias("rule"), bucket(x).alias("bucket")) for rule, x in shares))))
+    sketches = listed.groupBy("lang", "source", "rule", "bucket").agg(F.count(F.lit(1)).alias("times"))
+    languages = sketches.groupBy("lang", "rule", "bucket").agg(F.sum("times").alias("times"))
+    all_ = _quantiles(languages, ["lang"]).select(F.col("lang").alias("same_lang"), F.col("rule").alias("same_rule"), F.col("middle").alias("all_middle"), F.col("low").alias("all_low"))
+    joined = _quantiles(sketches, ["lang", "source"]).join(all_, F.col("lang").eqNullSafe(F.col("same_lang")) & (F.col("rule") == F.col("same_rule")))
+
+    own = F.least(F.lit(1.0), F.col("size") / SMALL_GROUP)
+    middle, low = (own * F.col(x) + (1 - own) * F.col(f"all_{x}") for x in ("middle", "low"))
+    limit = lambda rule, slack: F.max(F.when(F.col("rule") == rule, middle + 6 * (middle - low) + slack)).alias(f"max_{rule}")
+    return joined.groupBy("lang", "source").agg(*(limit(rule, slack) for rule, (_, slack) in RULES.items()))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
