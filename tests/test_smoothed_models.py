@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, sf_dir
 from twofold.operators import good_turing, kneser_ney
-from twofold.plans import smoothed_jobs, smoothed_queries
+from twofold.plans import jobs, smoothed_jobs, smoothed_queries
 from twofold.sources.records import RECORD_SCHEMA
 
 
@@ -82,3 +82,11 @@ def test_scores_of_all_known_words_sum_to_one_in_every_context(spark, tmp_path):
 def test_models_of_no_records(spark, tmp_path):
     assert smoothed_jobs.good_turing_job(records(spark, []), f"{tmp_path}/a").collect() == []
     assert smoothed_jobs.kneser_ney_job(records(spark, []), f"{tmp_path}/b").collect() == []
+
+
+def test_jobs_run_from_the_command_line(spark, tmp_path):
+    records(spark, [("a b c", 1), ("a b d", 3), ("a b d", 2)]).write.parquet(f"{tmp_path}/in")
+    for job in ("good_turing", "kneser_ney"):
+        assert jobs.main([job, f"{tmp_path}/in", f"{tmp_path}/{job}"]) == 0
+    assert smoothed_jobs.read_backoff_model(spark, f"{tmp_path}/kneser_ney").model.count() == 2
+    assert (tmp_path / "good_turing" / "model" / "_SUCCESS").exists()

@@ -171,13 +171,15 @@ def answer_context_requests(requests: DataFrame, model: DataFrame, max_k: int |
 
     Contexts match byte for byte.  A request with no ``w2``, ``k = 0`` or an
     unknown context gives one row with null rank, n-gram and p.  The model
-    is first cut to its ``max_k`` best rows per context (the largest ``k``
-    asked, looked up when not given), so the join sees at most ``max_k``
-    rows per context however many continuations it has.
+    is first cut to the requested contexts, then to their ``max_k`` best rows
+    (the largest ``k`` asked, looked up when not given), so only these
+    contexts are ranked, and the join sees at most ``max_k`` rows of each.
     """
     if max_k is None:
         max_k = requests.agg(F.max("k")).first()[0] or 0
-    return join_requests(requests, top_k_continuations(model, int(max_k)), int(max_k))
+    asked = requests.where((F.col("k") > 0) & F.col("w2").isNotNull()).select(*CONTEXT).distinct()
+    known = model.join(asked, CONTEXT, "left_semi")
+    return join_requests(requests, top_k_continuations(known, int(max_k)), int(max_k))
 
 
 def context_summary(model: DataFrame) -> DataFrame:

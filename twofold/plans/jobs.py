@@ -4,9 +4,13 @@
     python -m twofold.plans.jobs lines INPUT OUTPUT [--mode drop]
     python -m twofold.plans.jobs sequencefiles INPUT OUTPUT [--mode drop]
     python -m twofold.plans.jobs documents INPUT OUTPUT
+    python -m twofold.plans.jobs merge STAGE_LINES OUTPUT
     python -m twofold.plans.jobs resume RUN_DIR
+    python -m twofold.plans.jobs good_turing INPUT OUTPUT [--mode drop]
+    python -m twofold.plans.jobs kneser_ney INPUT OUTPUT [--mode drop]
 
-Each job writes a run folder (see :mod:`twofold.plans.run_store`):
+The last two build other models; see :mod:`twofold.plans.smoothed_jobs` for
+what they store.  Each of the others writes a run folder (see :mod:`twofold.plans.run_store`):
 
     lines         parquet copy of the values of SequenceFiles
     half_counts   parquet (ngram, c0, c1)         the reusable first stage
@@ -38,6 +42,7 @@ from twofold.operators import counts
 from twofold.operators.split import split_halves_by_id, split_halves_positional
 from twofold.plans.model import HELD_OUT, POOLED, ModelStages, class_probabilities
 from twofold.plans.run_store import RunStore, path_exists, read_text, write_text
+from twofold.plans.smoothed_jobs import good_turing_job, kneser_ney_job
 from twofold.operators.context import extract_context, sort_model
 from twofold.operators.estimate import attach_probability
 from twofold.sources import lines as line_src
@@ -55,6 +60,7 @@ CLASS_PROBS = "class_probs"
 MODEL = "model"
 REJECTED = "rejected"
 UNWRITABLE = "unwritable"
+SMOOTHED_JOBS = {"good_turing": good_turing_job, "kneser_ney": kneser_ney_job}
 STAGES = [HALF_COUNTS, TOTAL, CLASS_STATS, CLASS_PROBS, MODEL]
 
 
@@ -232,15 +238,21 @@ def read_run_model(spark: SparkSession, run: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m twofold.plans.jobs", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=["records", "lines", "sequencefiles", "documents", "resume"])
+    parser.add_argument("job", choices=["records", "lines", "sequencefiles", "documents", "merge", "resume", *SMOOTHED_JOBS])
     parser.add_argument("paths", nargs="+", help="INPUT OUTPUT, or RUN_DIR for resume")
     parser.add_argument("--mode", choices=[record_src.STRICT, record_src.DROP], default=record_src.STRICT)
     parser.add_argument("--estimator", choices=[POOLED, HELD_OUT], default=POOLED, help="how classes get their probability")
     parser.add_argument("--half", type=int, choices=[0, 1], default=0, help="half trained on by the held-out estimator")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("twofold").getOrCreate()
+    if args.job in SMOOTHED_JOBS:
+        SMOOTHED_JOBS[args.job](record_src.read_ngram_records(spark, args.paths[0]), args.paths[1], args.mode)
+        print(json.dumps({"output": args.paths[1]}))
+        return 0
     if args.job == "resume":
         report = resume_run(spark, args.paths[0])
+    elif args.job == "merge":
+        report = run_merge_job(spark, args.paths[0], args.paths[1])
     elif args.job == "records":
         report = run_records_job(spark, args.paths[0], args.paths[1], args.mode, args.estimator, args.half)
     elif args.job == "lines":
