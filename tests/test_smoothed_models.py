@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tests.conftest import assert_same_rows, sf_dir
-from twofold.operators import good_turing, kneser_ney
+from twofold.operators import good_turing, kneser_ney, phrases
 from twofold.plans import jobs, smoothed_jobs, smoothed_queries
 from twofold.sources.records import RECORD_SCHEMA
 
@@ -90,3 +90,29 @@ def test_jobs_run_from_the_command_line(spark, tmp_path):
         assert jobs.main([job, f"{tmp_path}/in", f"{tmp_path}/{job}"]) == 0
     assert smoothed_jobs.read_backoff_model(spark, f"{tmp_path}/kneser_ney").model.count() == 2
     assert (tmp_path / "good_turing" / "model" / "_SUCCESS").exists()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_phrases_match_sql(spark, folder):
+    root = sf_dir(folder)
+    assert_same_rows(smoothed_queries.complete_phrases(spark, root).drop("phrase"), root, smoothed_queries.COMPLETE_PHRASES_SQL)
+
+
+def test_phrases_equal_trying_every_path(spark):
+    draw = random.Random(6)
+    model = {(a, b, c): draw.random() for a in "abcde" for b in "abcde" for c in "abcdez" if draw.random() < 0.15}
+    contexts = [(a, b) for a in "abcdez" for b in "abcdez"]
+    requests = spark.createDataFrame([(i, *x) for i, x in enumerate([*contexts, ("a", None)])], "request_id long, w1 string, w2 string")
+    rows = spark.createDataFrame([(*k, p) for k, p in model.items()], "w1 string, w2 string, w3 string, p double")
+    found = {r.request_id: r for r in phrases.complete_phrases(requests, rows).collect()}
+    for i, (a, b) in enumerate(contexts):
+        paths = [((a, b), 1.0)]
+        for size in range(4):
+            longer = [((*path, c), p * q) for path, p in paths for (x, y, c), q in model.items() if (x, y) == path[-2:]]
+            if not longer or size == 3:
+                break
+            paths = longer
+        best = max(paths, key=lambda x: x[1])
+        expected = (size, " ".join(best[0][2:]) or None, pytest.approx(best[1]) if size else None)
+        assert (found[i].words, found[i].phrase, found[i].p) == expected
+    assert tuple(found[len(contexts)])[1:] == (0, None, None)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twofold.operators.phrases import complete_phrases as complete
 from twofold.plans import smoothed_jobs, tables
 from twofold.session import scratch_path
 
@@ -38,6 +39,15 @@ two AS (SELECT w2, w3, (greatest(n - d2, 0) + d2 * k * p1) / total AS p2 FROM pa
 ctx AS (SELECT w1, w2, COUNT(*) AS k, SUM(c) AS total FROM tri GROUP BY ALL)
 SELECT w1, w2, w3, (greatest(c - d3, 0) + d3 * k * p2) / total AS p FROM tri JOIN two USING (w2, w3) JOIN ctx USING (w1, w2), d3"""
 
+# The phrase itself is left out: of several equally good ones, any is right.
+COMPLETE_PHRASES_SQL = f"""
+WITH kn AS ({KNESER_NEY_MODEL_SQL}),
+one_ AS (SELECT w1, w2, max(p) AS p FROM kn GROUP BY ALL),
+two_ AS (SELECT k.w1, k.w2, max(k.p * f.p) AS p FROM kn k JOIN one_ f ON f.w1 = k.w2 AND f.w2 = k.w3 GROUP BY ALL),
+three_ AS (SELECT k.w1, k.w2, max(k.p * f.p) AS p FROM kn k JOIN two_ f ON f.w1 = k.w2 AND f.w2 = k.w3 GROUP BY ALL)
+SELECT request_id, CASE WHEN c.p > 0 THEN 3 WHEN b.p > 0 THEN 2 WHEN a.p > 0 THEN 1 ELSE 0 END AS words, COALESCE(c.p, b.p, a.p) AS p
+FROM context_requests q LEFT JOIN one_ a USING (w1, w2) LEFT JOIN two_ b USING (w1, w2) LEFT JOIN three_ c USING (w1, w2)"""
+
 
 def good_turing_model(spark: SparkSession, root: str) -> DataFrame:
     """The stored model in which every n-gram that occurs has a positive score."""
@@ -47,3 +57,8 @@ def good_turing_model(spark: SparkSession, root: str) -> DataFrame:
 def kneser_ney_model(spark: SparkSession, root: str) -> DataFrame:
     """The stored next-word model whose scores sum to 1 in every context."""
     return smoothed_jobs.kneser_ney_job(tables.records(spark, root), scratch_path(spark, "kneser-ney"))
+
+
+def complete_phrases(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """The most probable next words of each request, up to ``n`` of them, as one phrase."""
+    return complete(tables.requests(spark, root), kneser_ney_model(spark, root), n)
