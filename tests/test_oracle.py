@@ -64,7 +64,6 @@ CASES = {
     "count_halves_job": (sq.count_halves_job, sq.COUNT_HALVES_JOB_SQL),
     "estimate_classes_job": (sq.estimate_classes_job, sq.ESTIMATE_CLASSES_JOB_SQL),
     "score_and_order_job": (sq.score_and_order_job, sq.SCORE_AND_ORDER_JOB_SQL),
-    "resume_model_from_stage": (sq.resume_model_from_stage, sq.RESUME_MODEL_FROM_STAGE_SQL),
     "incremental_half_counts_merge": (sq.incremental_half_counts_merge, sq.INCREMENTAL_HALF_COUNTS_MERGE_SQL),
     "write_stage_round_trip": (sq.write_stage_round_trip, sq.WRITE_STAGE_ROUND_TRIP_SQL),
     "model_diff_runs": (sq.model_diff_runs, sq.MODEL_DIFF_RUNS_SQL),

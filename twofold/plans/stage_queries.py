@@ -236,14 +236,6 @@ def score_and_order_job(spark: SparkSession, root: str, run_id: str | None = Non
     return table_jobs.score_and_order_stage(entries, probs, scratch_path(spark, "score-and-order"))
 
 
-def resume_model_from_stage(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    lines = tables.stage_lines(spark, root)
-    run = run_id if run_id is not None else stage_model.first_run(lines)
-    entries = stage_model.run_entries(lines, run)
-    _, classes = stage_model.estimate_classes(entries)
-    return stage_model.ordered_entries(stage_model.score_entries(entries, classes.select("r", "p")))
-
-
 def incremental_half_counts_merge(spark: SparkSession, root: str, run_id: str | None = None, cutoff=None) -> DataFrame:
     """A run's stored half counts plus the records loaded since ``cutoff``.
 
