@@ -25,6 +25,7 @@ CASES = {
     "build_model_from_documents": (mq.build_model_from_documents, mq.BUILD_MODEL_FROM_DOCUMENTS_SQL),
     "build_model_from_lines": (mq.build_model_from_lines, mq.BUILD_MODEL_FROM_LINES_SQL),
     "cross_validate_estimators": (mq.cross_validate_estimators, mq.CROSS_VALIDATE_SQL),
+    "typing_savings": (mq.typing_savings, mq.TYPING_SAVINGS_SQL),
     "build_model_held_out": (mq.build_model_held_out, mq.HELD_OUT_MODEL_SQL),
     "split_halves_by_id": (mq.split_halves_by_id, mq.SPLIT_HALVES_BY_ID_SQL),
     "split_halves_positional": (mq.split_halves_by_position, mq.SPLIT_HALVES_POSITIONAL_SQL),

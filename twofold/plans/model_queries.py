@@ -13,6 +13,7 @@ from twofold.operators import compat, counts, estimate
 from twofold.operators import context as ctx_ops
 from twofold.operators import split as split_ops
 from twofold.operators.cross_validation import cross_validate
+from twofold.operators.typing_savings import typing_savings as measure_typing
 from twofold.plans import tables
 from twofold.plans.model import HELD_OUT, POOLED, build_stages, keep, stages_from_halves
 from twofold.session import scratch_path
@@ -139,7 +140,8 @@ FREQUENCY_OF_FREQUENCIES_SQL = (
     RECORD_CHAIN_SQL
     + "\nSELECT r, CAST(COUNT(*) AS BIGINT) AS n_r, CAST(r * COUNT(*) AS BIGINT) AS mass FROM freq WHERE r > 0 GROUP BY r"
 )
-CROSS_VALIDATE_SQL = (
+# The scores of every fold's models, each built without the fold.
+FOLD_SCORES_SQL = (
     "WITH "
     + TRIGRAM_RECORDS_SQL
     + r""",
@@ -163,7 +165,11 @@ scored AS (
   SELECT e.estimator, h.fold, h.ngram, COALESCE(c.mean / t.n, 0.0) AS p
   FROM halves h CROSS JOIN estimators e JOIN totals t ON t.fold = h.fold
   LEFT JOIN classes c ON c.estimator = e.estimator AND c.fold = h.fold AND c.r = h.c0 + h.c1
-),
+)"""
+)
+CROSS_VALIDATE_SQL = (
+    FOLD_SCORES_SQL
+    + r""",
 ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY estimator, fold, string_split(ngram, ' ')[1], string_split(ngram, ' ')[2] ORDER BY p DESC, ngram) AS rank
@@ -175,6 +181,25 @@ FROM folds f CROSS JOIN estimators e LEFT JOIN folded v ON v.fold = f.fold
 LEFT JOIN ranked m ON m.estimator = e.estimator AND m.fold = f.fold AND m.ngram = v.ngram
 GROUP BY f.fold, e.estimator"""
 )
+TYPING_SAVINGS_SQL = (
+    FOLD_SCORES_SQL
+    + r""",
+begun AS (
+  SELECT fold, ngram, p, w, unnest(range(length(w[3]) + 1)) AS typed
+  FROM (SELECT *, string_split(ngram, ' ') AS w FROM scored WHERE estimator = 'pooled')
+),
+listed AS (
+  SELECT *, row_number() OVER (PARTITION BY fold, w[1], w[2], left(w[3], typed), typed ORDER BY p DESC, ngram) AS place FROM begun
+),
+seen AS (SELECT fold, ngram, MIN(typed) AS typed FROM listed WHERE place <= 3 GROUP BY fold, ngram),
+written AS (
+  SELECT lang, ngram, (((doc_id >> 1) % 5) + 5) % 5 AS fold, length(string_split(ngram, ' ')[3]) AS size
+  FROM valid JOIN documents USING (doc_id)
+)
+SELECT lang, COUNT(*) AS words, CAST(SUM(size) AS BIGINT) AS characters, CAST(SUM(COALESCE(typed, size)) AS BIGINT) AS typed,
+       COUNT(*) FILTER (WHERE typed = 0) AS offered
+FROM written LEFT JOIN seen USING (fold, ngram) GROUP BY lang"""
+)
 EXTRACT_TRIGRAMS_SQL = "WITH " + TRIGRAM_RECORDS_SQL + "\nSELECT doc_id, position, ngram, cnt, half FROM valid"
 ESTIMATOR_COMPARISON_SQL = (
     RECORD_CHAIN_SQL
@@ -291,6 +316,11 @@ def cross_validate_estimators(spark: SparkSession, root: str) -> DataFrame:
     return cross_validate(extract_ngrams(tables.documents(spark, root), 3))
 
 
+def typing_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, the characters that a writer still types when three suggestions are shown, on text the model hasn't seen."""
+    return measure_typing(extract_ngrams(tables.documents(spark, root, "lang"), 3, carry=("lang",)))
+
+
 def build_model_from_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw counted lines in (drop mode, split by line position), ordered model out."""
     halves = counts.half_counts_of_marked(marked_line_split(tables.lines(spark, root)))

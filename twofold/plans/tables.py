@@ -20,8 +20,8 @@ def stage_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/stage_lines.parquet")
 
 
-def documents(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+def documents(spark: SparkSession, root: str, *more: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", *more)
 
 
 def requests(spark: SparkSession, root: str) -> DataFrame:
