@@ -18,10 +18,26 @@ def window_rank(model):
     return {r.ngram: r.rank for r in model.withColumn("rank", F.row_number().over(w)).collect()}
 
 
-def test_rank_from_positions_equals_window_rank(spark):
+def test_rank_with_a_hot_context_equals_window_rank(spark):
     model = skewed_model(spark)
-    got = {r.ngram: r.rank for r in ctx.rank_in_context(model).collect()}
-    assert got == window_rank(model)
+    rows = ctx.rank_in_context(model).collect()
+    assert {r.ngram: r.rank for r in rows} == window_rank(model)
+    keys = [(r.w1, r.w2, r["rank"]) for r in rows]
+    assert keys == sorted(keys)
+
+
+def test_rank_without_rows_or_hot_contexts(spark):
+    model = skewed_model(spark)
+    assert ctx.rank_in_context(model.limit(0)).collect() == []
+    # Made-up contexts of two rows each: none is hot.
+    even = spark.createDataFrame([(f"a{i // 2} b {i}", f"a{i // 2}", "b", 0.5) for i in range(400)], model.schema)
+    assert {r.ngram: r.rank for r in ctx.rank_in_context(even).collect()} == window_rank(even)
+
+
+def test_ranks_come_from_one_shuffle_of_all_rows(spark):
+    plan = ctx.rank_in_context(skewed_model(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert "Exchange" not in plan.split("Exchange rangepartitioning")[0] and "SortMergeJoin" not in plan
 
 
 def test_order_model_is_in_model_order(spark):

@@ -7,8 +7,8 @@ to least probable.  Order is by bytes (Spark's binary collation): ``w1``,
 A single context may hold a large share of all rows, so no operator here
 gathers a whole context into one task.  Per-context totals (counts, sums,
 best row) are grouped aggregates, pre-aggregated in each map task.  Totals
-are joined back to the rows with hot contexts broadcast.  Full ranks come
-from global positions in the range-partitioned sort.  Top-k lookups filter
+are joined back to the rows with hot contexts broadcast.  Full ranks are
+counted in ranges of contexts, with hot contexts cut up.  Top-k lookups filter
 a ``row_number`` window, which Spark turns into a group limit applied
 before the shuffle as well as after it, so a context reaches its final
 task as at most k rows per map task.
@@ -83,24 +83,33 @@ def join_per_context(rows: DataFrame, per_context: DataFrame, count_col: str, ho
 
 
 def rank_in_context(model: DataFrame) -> DataFrame:
-    """``model`` plus ``rank`` (1-based place inside its context) and ``position`` (in the whole model).
+    """``model`` in model order, plus ``rank``, each row's 1-based place inside its context.
 
-    The model is sorted once by the range partitioner, which cuts even the
-    largest context across tasks, and every row is numbered by its global
-    position.  A row's rank is its position minus its context's first
-    position, plus one; the first positions are a grouped minimum joined
-    back by :func:`join_per_context`.  No task ever holds a whole context.
+    All rows are shuffled and sorted once, by ranges of contexts. Before that, hot
+    contexts (see ``HOT_FACTOR``) are cut into cells no larger than an ordinary context,
+    so that no task ever holds a whole one. Only their rows are sorted twice.
     """
-    numbered = number_rows(sort_model(model))
-    starts = numbered.groupBy(*CONTEXT).agg(F.min("position").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    joined = join_per_context(numbered, starts, "_n")
-    return joined.withColumn("rank", (F.col("position") - F.col("_start") + 1).cast("bigint")).drop("_start", "_n")
+    shares = HOT_FACTOR * int(model.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stored = materialize(model)
+    total = stored.count()
+    sizes = stored.groupBy(*CONTEXT).agg(F.count(F.lit(1)).alias("_n"))
+    hot = materialize(sizes.where(F.col("_n") * shares > total).select(*CONTEXT, F.lit(True).alias("_hot")))
+    marked = stored.join(F.broadcast(hot), CONTEXT, "left")
+    numbered = number_rows(sort_model(marked.where("_hot")))
+    starts = numbered.groupBy(*CONTEXT).agg(F.min("position").alias("_start"))
+    placed = numbered.join(F.broadcast(starts), CONTEXT).withColumn("_place", F.col("position") - F.col("_start"))
+    rows = marked.where("_hot IS NULL").unionByName(placed.drop("position", "_start"), allowMissingColumns=True)
+    cell = F.coalesce(F.floor(F.col("_place") * shares / F.lit(max(total, 1))), F.lit(0))
+    by_range = rows.withColumn("_cell", cell).repartitionByRange(*CONTEXT, "_cell")
+    w = Window.partitionBy(*CONTEXT, "_cell").orderBy(*_context_order())
+    ranked = by_range.withColumn("rank", F.coalesce(F.col("_place") + 1, F.row_number().over(w)).cast("bigint"))
+    # The rows already lie in this order, so Spark adds neither a shuffle nor a sort.
+    return ranked.orderBy(*CONTEXT, "_cell", *_context_order()).select(*model.columns, "rank")
 
 
 def order_model(scored: DataFrame) -> DataFrame:
     """``(ngram, w1, w2, p, rank)`` for every n-gram of two or more words, in model order."""
-    ranked = rank_in_context(extract_context(scored).select("ngram", "w1", "w2", "p"))
-    return ranked.orderBy("position").select("ngram", "w1", "w2", "p", "rank")
+    return rank_in_context(extract_context(scored).select("ngram", "w1", "w2", "p"))
 
 
 def top_k_continuations(model: DataFrame, k: int = 5) -> DataFrame:
