@@ -5,15 +5,14 @@ up to the end of that day is summarised as :func:`model_summary` does.
 
 Nothing is rebuilt per day.  Each n-gram's half counts are carried from
 day to day by a running sum over its per-day totals; every day on which an
-n-gram's counts change moves it from one class (and one whole-count bucket)
-to another.  Those moves are tiny signed rows, summed per class and per
-whole count into day-by-day running totals.  Only the per-day class and
-bucket tables are spread over the days, and they have at most one row per
-distinct count per day.
+n-gram's counts change moves it from one count to another.  Those moves are
+summed per count and day.  A day's summary then follows from the day before
+and from the counts that changed, so the work grows with the changes, not
+with the number of days that a count stays as it is.
 
 Shuffles: one on ``(ngram, day)`` with map-side combining (a hot n-gram
 arrives as one partial row per task and day), one on ``ngram`` over the
-per-day rows for the running sum, and small ones over the class moves.
+per-day rows for the running sum, and small ones over the moves.
 The per-day states are checkpointed once, since both kinds of moves read
 them.
 """
@@ -35,12 +34,11 @@ def utc_day(ts: Column) -> Column:
 
 
 def daily_states(split: DataFrame) -> DataFrame:
-    """``(ngram, day, c0, c1, p0, p1, first, multi, until)`` per n-gram and day it changed.
+    """``(ngram, day, c0, c1, p0, p1, first, multi)`` per n-gram and day it changed.
 
     ``c0, c1`` are its half counts at the end of ``day``, ``p0, p1`` before
-    it, ``first`` marks its first day, and ``until`` is the day before its
-    next change (null for its last change).  ``split`` is
-    ``(ngram, cnt, half, day)``.
+    it, ``first`` marks its first day, and ``multi`` n-grams of two or more
+    words.  ``split`` is ``(ngram, cnt, half, day)``.
     """
     per_day = split.groupBy("ngram", "day").agg(
         F.coalesce(F.sum(F.when(F.col("half") == 0, F.col("cnt"))), F.lit(0).cast("bigint")).alias("a0"),
@@ -56,7 +54,6 @@ def daily_states(split: DataFrame) -> DataFrame:
         "a0",
         "a1",
         F.lag("day").over(w).isNull().alias("first"),
-        F.date_sub(F.lead("day").over(w), 1).alias("until"),
     ).select(
         "ngram",
         "day",
@@ -66,7 +63,6 @@ def daily_states(split: DataFrame) -> DataFrame:
         (F.col("c1") - F.col("a1")).alias("p1"),
         "first",
         (word_count("ngram") >= 2).alias("multi"),
-        "until",
     )
 
 
@@ -77,17 +73,17 @@ def _moves(states: DataFrame, entries: list[tuple[Column, ...]], names: list[str
 
 
 def class_moves(states: DataFrame) -> DataFrame:
-    """``(day, half, r, dn, dt)``: per-day change of each half's class size and held-out mass."""
+    """``(day, r, dn, dt)``: per-day change of each class's size and held-out mass, both halves pooled."""
     entries = []
-    for h, (cur, cur_o, prev, prev_o) in enumerate([("c0", "c1", "p0", "p1"), ("c1", "c0", "p1", "p0")]):
-        entries.append((F.when(F.col(cur) != 0, F.lit(h)), F.col(cur), F.lit(1).cast("bigint"), F.col(cur_o)))
+    for cur, cur_o, prev, prev_o in [("c0", "c1", "p0", "p1"), ("c1", "c0", "p1", "p0")]:
+        entries.append((F.when(F.col(cur) != 0, F.col(cur)), F.lit(1).cast("bigint"), F.col(cur_o)))
         entries.append(
-            (F.when(~F.col("first") & (F.col(prev) != 0), F.lit(h)), F.col(prev), F.lit(-1).cast("bigint"), -F.col(prev_o))
+            (F.when(~F.col("first") & (F.col(prev) != 0), F.col(prev)), F.lit(-1).cast("bigint"), -F.col(prev_o))
         )
     moved = states.where(F.col("first") | (F.col("c0") != F.col("p0")) | (F.col("c1") != F.col("p1")))
     return (
-        _moves(moved, entries, ["half", "r", "dn", "dt"])
-        .groupBy("day", "half", "r")
+        _moves(moved, entries, ["r", "dn", "dt"])
+        .groupBy("day", "r")
         .agg(F.sum("dn").alias("dn"), F.sum("dt").alias("dt"))
     )
 
@@ -104,19 +100,28 @@ def bucket_moves(states: DataFrame) -> DataFrame:
     return _moves(moved, entries, ["r", "dm"]).groupBy("day", "r").agg(F.sum("dm").alias("dm"))
 
 
-def _spread(moves: DataFrame, keys: list[str], sums: dict[str, str], last_day: Column) -> DataFrame:
-    """Running totals of ``moves`` per key, one row per key and calendar day it holds."""
-    w = Window.partitionBy(*keys).orderBy("day")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = moves.select(
-        *keys,
+def count_shares(moves: DataFrame) -> DataFrame:
+    """What each count r adds to the summary, at the end of every day on which it changed.
+
+    ``moves`` is ``(day, r, dn, dt, dm)``. Every column but ``day``, ``r`` and ``top_r``
+    adds up over the counts; ``mass`` is the sum of p times the corpus total.
+    """
+    running = Window.partitionBy("r").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = moves.select("day", "r", *[F.sum(f"d{c}").over(running).alias(c) for c in ("n", "t", "m")])
+    r, n, t, m = (F.col(c) for c in ("r", "n", "t", "m"))
+    zero = F.lit(0).cast("bigint")
+    return totals.select(
         "day",
-        *[F.sum(src).over(running).alias(dst) for dst, src in sums.items()],
-        F.coalesce(F.date_sub(F.lead("day").over(w), 1), last_day).alias("until"),
-    )
-    first_sum = next(iter(sums))
-    return totals.where(F.col(first_sum) != 0).select(
-        *keys, F.explode(F.sequence(F.col("day"), F.col("until"))).alias("day"), *sums
+        "r",
+        F.when(m > 0, r).alias("top_r"),
+        (r * n).alias("n_total"),
+        m.alias("model_rows"),
+        F.when(r == 1, m).otherwise(zero).alias("rows_r1"),
+        (n > 0).cast("bigint").alias("classes"),
+        F.when(n == 0, m).otherwise(zero).alias("unclassed_rows"),
+        F.when((n > 0) & (t == 0), m).otherwise(zero).alias("zero_class_rows"),
+        ((m > 0) & (t > 0)).cast("bigint").alias("scored_classes"),
+        F.coalesce(F.try_divide(m.cast("double") * t.cast("double"), n.cast("double")), F.lit(0.0)).alias("mass"),
     )
 
 
@@ -124,45 +129,33 @@ def daily_model_summaries(records: DataFrame, split: DataFrame) -> DataFrame:
     """``(day, n_total, model_rows, rows_r1, classes, max_r, unclassed_rows, zero_class_rows, p_sum)``.
 
     ``records`` gives the days (every UTC day of ``loaded_at`` with rows);
-    ``split`` is the valid records as ``(ngram, cnt, half, day)``.
+    ``split`` is the valid records as ``(ngram, cnt, half, day)``. Records
+    without a load time belong to no day and are left out.
     """
-    days = records.select(utc_day(F.col("loaded_at")).alias("day")).distinct()
-    last_day = days.agg(F.max("day")).scalar()
+    days = records.select(utc_day(F.col("loaded_at")).alias("day")).where("day IS NOT NULL").distinct()
     # The per-day states feed both kinds of moves; keep them once in shared storage.
-    states = materialize(daily_states(split))
-    classes = _spread(class_moves(states), ["half", "r"], {"n": "dn", "t": "dt"}, last_day)
-    buckets = _spread(bucket_moves(states), ["r"], {"m": "dm"}, last_day)
-
-    n_by_day = classes.groupBy("day").agg(F.sum(F.col("r") * F.col("n")).alias("n_total"))
-    pooled = classes.groupBy("day", "r").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
-    per_class = F.try_divide(F.col("t").cast("double"), F.col("n").cast("double"))
-    probs = pooled.join(n_by_day, "day").select(
-        "day", "r", F.coalesce(F.try_divide(per_class, F.col("n_total").cast("double")), F.lit(0.0)).alias("cp")
+    states = materialize(daily_states(split.where("day IS NOT NULL")))
+    moves = class_moves(states).unionByName(bucket_moves(states), allowMissingColumns=True)
+    shares = count_shares(
+        moves.groupBy("day", "r").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("dn", "dt", "dm")])
     )
-    class_count = probs.groupBy("day").agg(F.count(F.lit(1)).alias("classes"))
-    rows = buckets.join(probs, ["day", "r"], "left")
-    zero = F.lit(0).cast("bigint")
-    row_stats = rows.groupBy("day").agg(
-        F.sum("m").alias("model_rows"),
-        F.coalesce(F.sum(F.when(F.col("r") == 1, F.col("m"))), zero).alias("rows_r1"),
-        F.max("r").alias("max_r"),
-        F.coalesce(F.sum(F.when(F.col("cp").isNull(), F.col("m"))), zero).alias("unclassed_rows"),
-        F.coalesce(F.sum(F.when(F.col("cp") == 0.0, F.col("m"))), zero).alias("zero_class_rows"),
-        F.sum(F.col("m") * F.col("cp")).alias("p_sum"),
+    added = [c for c in shares.columns if c not in ("day", "r", "top_r")]
+    before = Window.partitionBy("r").orderBy("day")
+    changes = shares.select("day", "top_r", *[(F.col(c) - F.coalesce(F.lag(c).over(before), F.lit(0))).alias(c) for c in added])
+    per_day = changes.groupBy("day").agg(F.max("top_r").alias("top_r"), *[F.sum(c).alias(c) for c in added])
+    # One row a day. An n-gram's count never falls, so neither does the largest.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summary = days.join(per_day, "day", "left").select(
+        "day", F.max("top_r").over(so_far).alias("max_r"), *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in added]
     )
-    return (
-        days.join(n_by_day, "day", "left")
-        .join(class_count, "day", "left")
-        .join(row_stats, "day", "left")
-        .select(
-            "day",
-            F.coalesce("n_total", zero).alias("n_total"),
-            F.coalesce("model_rows", zero).alias("model_rows"),
-            F.coalesce("rows_r1", zero).alias("rows_r1"),
-            F.coalesce("classes", zero).alias("classes"),
-            "max_r",
-            F.coalesce("unclassed_rows", zero).alias("unclassed_rows"),
-            F.coalesce("zero_class_rows", zero).alias("zero_class_rows"),
-            F.coalesce("p_sum", F.lit(0.0)).alias("p_sum"),
-        )
+    return summary.select(
+        "day",
+        "n_total",
+        "model_rows",
+        "rows_r1",
+        "classes",
+        "max_r",
+        "unclassed_rows",
+        "zero_class_rows",
+        F.when(F.col("scored_classes") > 0, F.col("mass") / F.col("n_total")).otherwise(F.lit(0.0)).alias("p_sum"),
     )
