@@ -4,6 +4,7 @@ from tests.conftest import sf_dir
 from twofold.operators.counts import half_counts
 from twofold.operators.split import split_halves_by_id
 from twofold.plans import model_queries as mq
+from twofold.plans import quality_queries as qq
 from twofold.plans import tables
 from twofold.plans.model import build_stages
 from twofold.sources.records import valid_records
@@ -63,3 +64,10 @@ def test_split_class_join_equals_broadcast_join_on_odd_rows(spark):
     broadcast = sorted(tuple(r) for r in attach_probability(freq, stages.probs).collect())
     split = sorted(tuple(r) for r in attach_probability(freq, stages.probs, broadcast_rows=0).collect())
     assert split == broadcast
+
+
+def test_corpus_cube_moves_each_ngram_once_for_all_groupings(spark):
+    text = plan_text(qq.corpus_cube(spark, sf_dir("sf0.001")))
+    assert "Expand" not in text
+    # By year, shard and n-gram, by n-gram, and twice the small totals.
+    assert text.count("Exchange hashpartitioning") == 4

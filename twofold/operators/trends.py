@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,18 +29,24 @@ def corpus_cube(records: DataFrame) -> DataFrame:
     """Records, occurrences and distinct n-grams by year, shard and number of words, and by every subset of these.
 
     ``by_year``, ``by_shard`` and ``by_words`` tell which columns a row is grouped by; the
-    others are null. The records are first summed per n-gram, year and shard, so that each
-    of the eight groupings handles an n-gram once however many records it has. There is
-    always a grand total.
+    others are null. There is always a grand total.
+
+    The records are first summed per n-gram, year and shard. These sums are then brought
+    together by n-gram, so that all groupings are counted where they lie. An n-gram has one
+    number of words, so groupings by words add up to those without.
     """
-    parts = records.groupBy("year", "shard", "ngram").agg(F.count(F.lit(1)).alias("n"), F.sum("match_count").alias("m"))
-    parts = parts.withColumn("words", word_count("ngram").cast("int"))
-    columns = ["year", "shard", "words"]
-    flags = [f"by_{x}" for x in columns]
+    parts = records.groupBy("year", "shard", "ngram").agg(F.count(F.lit(1)).alias("n"), F.sum("match_count").alias("m")).repartition("ngram")
+    wide = ["by_year", "by_shard", "year", "shard"]
+    sets = [
+        F.struct(*(F.lit(use).alias(f"by_{x}") for x, use in used.items()), *((F.col(x) if use else F.lit(None)).cast(kind).alias(x) for (x, use), kind in zip(used.items(), ("int", "string"))))
+        for used in ({"year": year, "shard": shard} for year in (False, True) for shard in (False, True))
+    ]
     # Each n-gram gets one row per group, so that counting rows counts different n-grams.
-    sets = [[*some, "ngram"] for size in range(4) for some in combinations(columns, size)]
-    used = [(F.grouping(x) == 0).alias(flag) for x, flag in zip(columns, flags)]
-    rows = parts.groupingSets(sets, *columns, "ngram").agg(*used, F.sum("n").alias("n"), F.sum("m").alias("m"), F.lit(1).alias("one"))
-    nothing = records.sparkSession.range(1).select(*(F.lit(False).alias(x) for x in flags), *(F.lit(0).cast("long").alias(x) for x in ("n", "m")), F.lit(0).alias("one"))
-    every = rows.drop("ngram").unionByName(nothing, allowMissingColumns=True)
-    return every.groupBy(*flags, *columns).agg(F.sum("n").alias("records"), F.sum("m").alias("occurrences"), F.sum("one").alias("ngrams"))
+    rows = parts.select("ngram", "n", "m", F.inline(F.array(*sets))).groupBy("ngram", *wide).agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
+    by_words = rows.groupBy(*wide, word_count("ngram").cast("int").alias("words")).agg(F.sum("n").alias("n"), F.sum("m").alias("m"), F.count(F.lit(1)).alias("ngrams"))
+    either = F.array(*(F.struct(F.lit(use).alias("by_words"), (F.col("words") if use else F.lit(None).cast("int")).alias("words")) for use in (False, True)))
+    both = by_words.select(*wide, "n", "m", "ngrams", F.inline(either))
+    flags = ["by_year", "by_shard", "by_words"]
+    nothing = records.sparkSession.range(1).select(*(F.lit(False).alias(x) for x in flags), *(F.lit(0).cast("long").alias(x) for x in ("n", "m", "ngrams")))
+    every = both.unionByName(nothing, allowMissingColumns=True)
+    return every.groupBy(*flags, "year", "shard", "words").agg(F.sum("n").alias("records"), F.sum("m").alias("occurrences"), F.sum("ngrams").alias("ngrams"))
