@@ -66,6 +66,12 @@ def test_split_class_join_equals_broadcast_join_on_odd_rows(spark):
     assert split == broadcast
 
 
+def test_half_counts_are_kept_as_compressed_files(spark):
+    stages = build_stages(split_halves_by_id(valid_records(tables.records(spark, sf_dir("sf0.001")))))
+    files = stages.halves.inputFiles()
+    assert files and all(name.endswith(".parquet") for name in files)
+
+
 def test_corpus_cube_moves_each_ngram_once_for_all_groupings(spark):
     text = plan_text(qq.corpus_cube(spark, sf_dir("sf0.001")))
     assert "Expand" not in text

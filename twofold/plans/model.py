@@ -28,7 +28,7 @@ from twofold.operators.counts import (
     unpivot_halves,
 )
 from twofold.operators.estimate import attach_probability, deleted_estimate, held_out_estimate
-from twofold.session import materialize
+from twofold.session import materialize, store
 
 POOLED = "pooled"
 HELD_OUT = "held_out"
@@ -95,7 +95,7 @@ def stages_from_halves(
     from files), so they are not kept a second time.
     """
     if not halves_stored:
-        halves = keep(halves, keep_mode)
+        halves = store(halves) if keep_mode == "checkpoint" else keep(halves, keep_mode)
     stats = keep(class_stats(unpivot_halves(halves)), keep_mode)
     # N, and the class-table size for the join, in one pass over the small class table.
     summary = stats.agg(
