@@ -1,5 +1,9 @@
 """Lookups against SQL over the small tables, and their laws."""
 
+import datetime
+import random
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from tests.conftest import assert_same_rows, rows_of, sf_dir
 from twofold.operators import as_of, typing_help
 from twofold.plans import context_queries, lookup_queries, tables
 from twofold.sources import model_index
-from twofold.sources.records import valid_records
+from twofold.sources.records import RECORD_SCHEMA, valid_records
 
 CASES = {
     "answer_requests_as_of": (lookup_queries.answer_requests_as_of, lookup_queries.ANSWER_REQUESTS_AS_OF_SQL),
@@ -63,3 +67,27 @@ def test_started_words(spark):
         (0, 1, "bed", 3), (0, 2, "bee", 3), (1, 1, "b", 9), (1, 2, "bed", 3), (2, 1, "été", 1),
         (3, None, None, None), (4, None, None, None), (5, None, None, None), (6, 1, "b", 9), (6, 2, "bed", 3),
     ]
+
+
+def test_busy_contexts_are_answered_from_few_continuations(spark, tmp_path):
+    # Made-up loads and requests within six hours, nearly all of one context, with many equal and changing counts.
+    start, draw = datetime.datetime(2026, 5, 1), random.Random(5)
+    times = [start + datetime.timedelta(seconds=draw.randrange(21_600)) for _ in range(4000)]
+    rows = [(i, "s", i, f"{draw.choice('aaaab')} b {int(draw.paretovariate(0.6)) % 700}", 2000, draw.choice([0, 1, 1, 1, 2, 3, 50]), 1, t) for i, t in enumerate(times)]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{tmp_path}/ngram_records.parquet")
+    asked = [(i, draw.choice("aaab"), "b", draw.choice([0, 1, 3, 5]), start + datetime.timedelta(seconds=60 * i)) for i in range(360)]
+    spark.createDataFrame(asked, "request_id long, w1 string, w2 string, k int, requested_at timestamp").write.parquet(f"{tmp_path}/context_requests.parquet")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for table in ("ngram_records", "context_requests"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{tmp_path}/{table}.parquet/*.parquet')")
+    want = con.execute(lookup_queries.ANSWER_REQUESTS_AS_OF_SQL).fetchall()
+    assert rows_of(lookup_queries.answer_requests_as_of(spark, str(tmp_path))) == rows_of(spark.createDataFrame(want, "request_id long, rank long, ngram string, p double"))
+
+
+def test_hours_keep_only_continuations_that_can_be_best(spark):
+    hour = as_of.HOUR
+    changes = spark.createDataFrame([(f"a b {i:03}", i, 1 + i % 3, 1 + i % 2) for i in range(300)] + [("a b new", hour + 5, 1, 0)], "ngram string, at long, d0 long, d1 long")
+    wanted = spark.createDataFrame([("a", "b", hour + i, 2) for i in range(100)], "w1 string, w2 string, at long, k int")
+    found = as_of.contenders(changes, as_of._class_changes(changes), wanted)
+    assert found.count() <= 10
