@@ -58,6 +58,12 @@ def test_typos_of_any_kind(spark):
     }
 
 
+def test_typo_variants_are_kept_as_numbers(spark):
+    known = spark.createDataFrame([("the", "cat", 1)], "w1 string, w2 string, id long")
+    keyed = typing_help._keyed(known, "found")
+    assert keyed.dtypes == [("key", "bigint"), ("found", "bigint")] and keyed.distinct().count() == 8
+
+
 def test_started_words(spark):
     known = spark.createDataFrame([("a", "bee", 3), ("a", "bed", 3), ("a", "b", 9), ("a", "", 50), ("a", "été", 1), ("z", "bee", 8)], "w1 string, w2 string, occurrences long")
     asked = [("a", "be", 5), ("a", "", 2), ("a", "é", 1), ("a", "x", 1), ("a", None, 1), ("a", "be", 0), ("a", "b", 2)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twofold.operators.context import CONTEXT, extract_context
-from twofold.session import materialize
+from twofold.session import materialize, store
 
 
 def known_contexts(records: DataFrame) -> DataFrame:
@@ -25,11 +25,15 @@ def _variants(word: Column) -> Column:
     return F.array_distinct(F.array_append(shorter, F.xxhash64(word)))
 
 
-def _keyed(contexts: DataFrame) -> DataFrame:
-    """Each context once for every variant of one of its words, beside the other word."""
-    sides = [F.struct(F.lit(i).alias("side"), F.col(same).alias("same"), _variants(F.col(other)).alias("variants")) for i, (same, other) in enumerate([("w2", "w1"), ("w1", "w2")])]
-    listed = contexts.select(*contexts.columns, F.inline(F.array(*sides)))
-    return listed.withColumn("variant", F.explode("variants")).drop("variants")
+def _keyed(contexts: DataFrame, name: str) -> DataFrame:
+    """``(key, name)``: each context's ``id``, as ``name``, once for every variant of one of its words beside the other word.
+
+    Only two numbers, as there are many times more of these rows than contexts.
+    """
+    def keys(side: int, same: str, other: str) -> Column:
+        return F.transform(_variants(F.col(other)), lambda x: F.xxhash64(F.lit(side), F.col(same), x))
+
+    return contexts.select(F.explode(F.concat(keys(0, "w2", "w1"), keys(1, "w1", "w2"))).alias("key"), F.col("id").alias(name))
 
 
 def correct_typos(requests: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -42,9 +46,11 @@ def correct_typos(requests: DataFrame, contexts: DataFrame) -> DataFrame:
     for. Requests without near contexts have 0 and nulls.
     """
     asked = requests.select("request_id", F.col("w1").alias("a1"), F.col("w2").alias("a2"))
-    keys = ["side", "same", "variant"]
-    wanted = _keyed(asked.where("a1 is not null and a2 is not null").select(F.col("a1").alias("w1"), F.col("a2").alias("w2")).distinct())
-    met = wanted.withColumnsRenamed({"w1": "a1", "w2": "a2"}).join(_keyed(contexts), keys).drop(*keys).distinct()
+    number = F.xxhash64("w1", "w2").alias("id")  # two contexts may share one, so words are compared below
+    known = store(contexts.select("w1", "w2", "occurrences", number))
+    wanted = asked.where("a1 is not null and a2 is not null").select(F.col("a1").alias("w1"), F.col("a2").alias("w2")).distinct().select("w1", "w2", number)
+    pairs = _keyed(wanted, "a").join(_keyed(known, "id"), "key").select("a", "id").distinct()
+    met = pairs.join(wanted.withColumnsRenamed({"id": "a", "w1": "a1", "w2": "a2"}), "a").join(known, "id")
     edits = F.levenshtein("a1", "w1", 1), F.levenshtein("a2", "w2", 1)  # -1 for more than one
     near = met.withColumns({"e1": edits[0], "e2": edits[1]}).where("e1 >= 0 and e2 >= 0 and e1 + e2 <= 1").withColumn("edits", F.col("e1") + F.col("e2"))
     best = F.min_by(F.struct("edits", "w1", "w2"), F.struct("edits", -F.col("occurrences"), "w1", "w2"))
