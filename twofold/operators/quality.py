@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from twofold.functions.text import has_line_break, has_tab, word_count
 from twofold.operators.counts import zero
+from twofold.session import spread
 from twofold.sources.records import invalid_reason, is_valid
 
 
@@ -63,10 +64,9 @@ def dedupe_records(records: DataFrame) -> DataFrame:
 
 def shard_completeness(records: DataFrame) -> DataFrame:
     """Per shard: distinct line positions, the largest, how many are missing, repeats."""
-    per_line = records.groupBy("shard", "line_no").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.countDistinct("record_id").alias("_ids"),
-    )
+    rows = spread(records.select("shard", "line_no", "record_id"), "shard", "line_no")
+    per_id = rows.groupBy("shard", "line_no", "record_id").agg(F.count(F.lit(1)).alias("_rows"))
+    per_line = per_id.groupBy("shard", "line_no").agg(F.sum("_rows").alias("_rows"), F.count("record_id").alias("_ids"))
     return per_line.groupBy("shard").agg(
         F.count(F.lit(1)).alias("positions"),
         F.max("line_no").alias("max_line_no"),
